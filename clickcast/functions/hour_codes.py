@@ -10,18 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def hour_start(code: Column, short_year_base: int = 2000) -> Column:
+def hour_start(code: Column) -> Column:
     """The time that the code names, or null unless it is a real date and an hour 0 to 23.
 
-    The code is padded with zeros, or cut, to ten characters. Years below 100 are counted from
-    ``short_year_base``; pass 0 to take them literally.
+    The code is padded with zeros, or cut, to ten characters. Years below 100 count from 2000.
     """
     digits = F.lpad(code, 10, "0")
     year, month, day, hour = (
         digits.substr(start, width).try_cast("int")
         for start, width in ((1, 4), (5, 2), (7, 2), (9, 2))
     )
-    full_year = year + F.when(digits.startswith("00"), short_year_base).otherwise(0)
+    full_year = year + F.when(digits.startswith("00"), 2000).otherwise(0)
     zero = F.lit(0)
     moment = F.try_make_timestamp_ntz(full_year, month, day, hour, zero, zero)
     return F.when(digits.rlike(r"\A[0-9]{10}\z"), moment)

@@ -8,7 +8,14 @@ from clickcast.jobs.training import fit_on_all
 from clickcast.jobs.tuning import Trial, TrialSettings, Tuner
 from clickcast.jobs.workflow import Workflow
 from clickcast.operators.runs import tagged
-from clickcast.operators.search import DEFAULT_SPACE, AdaptiveSearch, RandomSearch, SearchSpace
+from clickcast.operators.search import (
+    DEFAULT_SPACE,
+    AdaptiveSearch,
+    GridSearch,
+    RandomSearch,
+    SearchSpace,
+    parse_space,
+)
 from clickcast.settings import FeatureSpec, FitSettings, TrainingConfig
 from clickcast.sources.impressions import scoring_log, training_log
 from clickcast.sources.models import ModelRegistry
@@ -18,6 +25,9 @@ from clickcast.sources.workspace import new_folder
 ALL_ROWS = TrainingConfig(sample_fraction=1.0)
 TRIAL_ON_ALL_ROWS = TrialSettings(sample_fraction=1.0)
 SPARSE_FIT = FitSettings(reg_param=0.01, elastic_net_param=0.5)
+PENALTY_GRID = parse_space(
+    {"reg_param": [0.01, 0.1], "elastic_net_param": [0.0, 0.5], "sample_fraction": 1.0}
+)
 
 _TRIAL_COLUMNS = (
     "hash_bins int, reg_param double, elastic_net_param double, max_iter int, "
@@ -125,6 +135,18 @@ def bayesian_sweep(
     return _ranking(spark, tuner.sweep(search, n_trials))
 
 
+def hyperparameter_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    space: SearchSpace = PENALTY_GRID,
+) -> DataFrame:
+    """Try every point of a grid, by default of penalties on all training rows; rank the trials."""
+    search = GridSearch(space)
+    tuner = Tuner(training_log(spark, data_dir), None, output_dir or new_folder(spark, "sweep"))
+    return _ranking(spark, tuner.sweep(search, search.size))
+
+
 def _tuner(spark: SparkSession, data_dir: str, output_dir: str) -> Tuner:
     return Tuner(training_log(spark, data_dir), scoring_log(spark, data_dir), output_dir)
 

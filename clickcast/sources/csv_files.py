@@ -91,7 +91,11 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(
-    rows: DataFrame, folder: str, single_file: bool = False, order_by: str | None = None
+    rows: DataFrame,
+    folder: str,
+    single_file: bool = False,
+    order_by: str | None = None,
+    partition_by: str | None = None,
 ) -> None:
     """Replace the folder's content with header CSV files, ordered across files if asked.
 
@@ -103,7 +107,8 @@ def write_csv(
         rows = rows.sortWithinPartitions(order_by) if order_by else rows
     elif order_by:
         rows = rows.orderBy(order_by)
-    rows.write.options(**_DIALECT, lineSep="\n").csv(folder, mode="overwrite")
+    writer = rows.write.options(**_DIALECT, lineSep="\n", partitionOverwriteMode="static")
+    writer.save(folder, format="csv", mode="overwrite", partitionBy=partition_by)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:

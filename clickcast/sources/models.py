@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from clickcast.model import (
 )
 from clickcast.settings import FeatureSpec, FitSettings
 from clickcast.sources.files import SharedPath
+from clickcast.sources.mllib_models import from_mllib
 from clickcast.sources.tables import read_table, write_table
 from clickcast.sources.workspace import materialize
 
@@ -53,8 +55,10 @@ def has_model(spark: SparkSession, folder: str) -> bool:
 
 
 def load_model(spark: SparkSession, folder: str) -> ClickModel:
-    """Load what ``save_model`` wrote."""
+    """Load what ``save_model`` wrote, or a saved MLlib pipeline that computes the same."""
     if not has_model(spark, folder):
+        if SharedPath(spark, f"{folder}/stages").exists():
+            return from_mllib(PipelineModel.load(folder))
         raise ModelNotFound(f"There is no saved model in {folder}; train one first")
     description = SharedPath(spark, f"{folder}/{_DESCRIPTION}").read_json()
     features = {

@@ -19,3 +19,13 @@ def read_runs(spark: SparkSession, folder: str) -> DataFrame:
     if not SharedPath(spark, folder).exists():
         return small_frame(spark, [], RUN_SCHEMA)
     return spark.read.schema(RUN_SCHEMA).json(folder, mode="FAILFAST")
+
+
+def open_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The runs of an existing run log, or of a tracker's export as a ``.parquet`` table."""
+    location = SharedPath(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"There are no runs at {path}")
+    if str(location).endswith(".parquet"):
+        return spark.read.schema(RUN_SCHEMA).parquet(path)
+    return read_runs(spark, path)
