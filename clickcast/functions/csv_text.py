@@ -13,7 +13,6 @@ from clickcast.functions.fields import number
 # possessive so that matching needs neither backtracking nor stack, however long the line.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Column types from narrowest to widest; each holds every value of those before it.
 CSV_TYPES = ("int", "bigint", "decimal", "double", "string")
@@ -43,14 +42,19 @@ def count_fields(line: Column) -> Column:
     )
 
 
+def without_byte_order_mark(line: Column) -> Column:
+    return F.regexp_replace(line, "\\A\N{BYTE ORDER MARK}", "")
+
+
 def header_names(line: Column) -> Column:
     """A header's column names in lower case; none if the header is not well-formed."""
-    names = split_fields(F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}", ""))
+    names = split_fields(without_byte_order_mark(line))
     return F.coalesce(F.transform(names, lambda name: F.lower(name)), F.array())
 
 
-def narrowest_type(text: Column) -> Column:
-    """The index in ``CSV_TYPES`` of the first type that holds the text, outer spaces ignored."""
+def narrowest_type(name: str) -> Column:
+    """The index in ``CSV_TYPES`` of the first type that holds the field, outer spaces ignored."""
+    text = F.col(name)
     whole = text.try_cast("decimal(38,0)")
     whole_type = (
         F.when(F.octet_length(text) < 10, 0)
@@ -60,6 +64,6 @@ def narrowest_type(text: Column) -> Column:
     )
     return (
         F.when(text.rlike(r"\A *+[+-]?(?=[0-9])0*+[0-9]{0,38}+ *+\z"), whole_type)
-        .when(number(text).isNotNull(), 3)
+        .when(number(name).isNotNull(), 3)
         .otherwise(4)
     )

@@ -1,4 +1,8 @@
-"""Reading the text fields of an impression log."""
+"""Reading the text fields of an impression log.
+
+The readers take a column's name, and accept it in any type that has a text form. They are written
+as SQL because a plan holds dozens of them, and each then costs a single call into the JVM.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,37 +13,56 @@ from clickcast.schema import MISSING_LEVEL
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def is_finite(value: Column) -> Column:
-    """False for infinities and for NaN, which Spark orders above them."""
-    return F.abs(value) < float("inf")
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite."""
-    return F.when(is_finite(value), value)
+def _text(name: str) -> str:
+    return f"string({quoted(name)})"
+
+
+def _number(name: str) -> str:
+    value = f"try_cast({_text(name)} AS double)"
+    readable = f"{_text(name)} RLIKE r'{_DECIMAL_NUMBER}' AND abs({value}) < double('inf')"
+    return f"CASE WHEN {readable} THEN {value} END"
 
 
-def number(text: Column) -> Column:
-    """The text as a finite decimal number, outer spaces ignored; null for any other text."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite(value), value)
+def text(name: str) -> Column:
+    return F.expr(_text(name))
 
 
-def label(click: Column) -> Column:
-    """1 for a click, 0 for none, and null if the text reads as neither number."""
-    value = number(click)
-    return (
-        F.when(click == "0", 0)
-        .when(click == "1", 1)
-        .when(value.isin(0.0, 1.0), value.try_cast("int"))
-    )
+def number(name: str) -> Column:
+    """The field as a finite decimal number, outer spaces ignored; null for any other text."""
+    return F.expr(_number(name))
 
 
-def level(text: Column) -> Column:
+def label(name: str = "click") -> Column:
+    """1 for a click, 0 for none, and null if the field reads as neither number."""
+    parsed = f"CASE {_number(name)} WHEN 0 THEN 0 WHEN 1 THEN 1 END"
+    return F.expr(f"CASE {_text(name)} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {parsed} END")
+
+
+def level(name: str) -> Column:
     """A categorical's exact text, with one stand-in level for null and empty."""
-    return F.when(text != "", text).otherwise(MISSING_LEVEL)
+    return F.expr(f"if({_text(name)} <> '', {_text(name)}, '{MISSING_LEVEL}')")
+
+
+def content_key(names: list[str]) -> Column:
+    """A text that stands for the values of the named fields together."""
+    return F.expr(f"string(xxhash64({', '.join(map(_text, names))}))")
 
 
 def token(column_name: Column, column_level: Column) -> Column:
     """The text that is hashed for a level; the name keeps equal levels of two columns apart."""
     return F.concat(column_name, F.lit("="), column_level)
+
+
+def is_finite(value: Column) -> Column:
+    """False for infinities and for NaN, which Spark orders above them."""
+    return F.abs(value) < float("inf")
+
+
+def finite(value: Column) -> Column:
+    """The value, or null if it is NaN or infinite."""
+    return F.when(is_finite(value), value)

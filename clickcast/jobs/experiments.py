@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.draws import in_sample, in_validation
+from clickcast.functions.fields import text
 from clickcast.functions.hour_codes import code_date
 from clickcast.jobs.training import Outcome, encode, fit_and_validate
 from clickcast.operators.blocks import task_limit
 from clickcast.operators.fitting import MissingClass
 from clickcast.operators.hash_space import CANDIDATE_BINS
-from clickcast.operators.prepare import text
 from clickcast.operators.sampling import row_draw
 from clickcast.settings import DEFAULT_SEED, FeatureSpec, FitSettings
 from clickcast.sources.workspace import staged

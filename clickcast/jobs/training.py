@@ -12,7 +12,7 @@ from clickcast.functions.fields import label
 from clickcast.model import ClickModel
 from clickcast.operators.features import with_hashed
 from clickcast.operators.fitting import Fit, fit_model
-from clickcast.operators.prepare import input_columns, prepare, require_columns, text
+from clickcast.operators.prepare import input_columns, prepare, require_columns
 from clickcast.operators.ranking_quality import exact_auc, score_counts
 from clickcast.operators.sampling import row_draw, sample_rows
 from clickcast.operators.scoring import with_margin
@@ -43,7 +43,7 @@ def encode(impressions: DataFrame, specs: Sequence[FeatureSpec], *keep: Column |
     The first spec prepares the rows. The others may use fewer of its inputs or other bins.
     """
     require_columns(impressions, ["click", *input_columns(impressions, specs[0])])
-    rows = prepare(impressions, specs[0], label(text("click")).alias("label"), *keep)
+    rows = prepare(impressions, specs[0], label().alias("label"), *keep)
     for spec in specs:
         rows = with_hashed(rows, spec)
     return rows.drop(*specs[0].categoricals)

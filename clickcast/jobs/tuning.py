@@ -4,7 +4,7 @@ import hashlib
 import logging
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from itertools import batched
@@ -70,10 +70,6 @@ class Trial:
     train_pos: int
     train_neg: int
 
-    @property
-    def has_model(self) -> bool:
-        return self.train_pos > 0 and self.train_neg > 0
-
     @property
     def summary(self) -> dict[str, float | None]:
         metrics = {name: getattr(self, name) for name in ("val_auc", "train_pos", "train_neg")}
@@ -124,33 +120,33 @@ class Tuner:
         for numbers in batched(pending, search.wave or n_trials):
             proposed = search.propose(numbers, self._seed, self._runs_of(sweep_id))
             wave = dict(zip(numbers, map(TrialSettings.from_values, proposed), strict=True))
-            self._run_wave(sweep_id, wave, trials)
-        ranking = _best_first(trials)
-        write_leaderboard(read_runs(self._spark, self.run_log), f"{self._output_dir}/leaderboard")
-        self._publish_winner([trials[number] for number in ranking])
-        return {number: trials[number] for number in ranking}
-
-    def _run_wave(
-        self, sweep_id: str, wave: dict[int, TrialSettings], trials: dict[int, Trial]
-    ) -> None:
-        """Run some trials on one staged copy of the rows that they need, adding to ``trials``."""
-        rows, seed = self._impressions, self._seed
-        largest = max(settings.sample_fraction or 1.0 for settings in wave.values())
-        needed = in_validation(row_draw(rows, "split", seed)) | in_sample(
-            row_draw(rows, "sample", seed), largest
-        )
-        variants = {n: Variant.on_hold_out(s.spec, s.fit, s.sample_fraction) for n, s in wave.items()}
-        with shared_examples(rows.where(needed), [s.spec for s in wave.values()], seed) as examples:
-            for number, outcome in run_variants(examples, variants):
-                trial = trials[number] = Trial(f"{sweep_id}-{number}", wave[number], **outcome.metrics)
+            for number, outcome in self._run_together(wave):
+                trial = Trial(f"{sweep_id}-{number}", wave[number], **outcome.metrics)
+                trials[number] = trial
                 # Only a leader's model is kept, and before its run is logged: after any stop, the
                 # best logged trial has its model.
-                if _best_first({n: t for n, t in trials.items() if t.has_model})[:1] == [number]:
+                if _leader(trials) is trial:
                     save_model(self._spark, outcome.fit.model, self._model_dir(trial))
                 self._record(trial, sweep_id)
+        write_leaderboard(read_runs(self._spark, self.run_log), f"{self._output_dir}/leaderboard")
+        self._publish(_leader(trials))
+        return {number: trials[number] for number in _best_first(trials)}
 
-    def _publish_winner(self, ranking: Sequence[Trial]) -> None:
-        winner = next((trial for trial in ranking if trial.has_model), None)
+    def _run_together(self, wave: dict[int, TrialSettings]) -> Iterator[tuple[int, Outcome]]:
+        """Run some trials on one staged copy of the rows that any of them needs."""
+        rows, seed = self._impressions, self._seed
+        largest = max(settings.sample_fraction or 1.0 for settings in wave.values())
+        validates = in_validation(row_draw(rows, "split", seed))
+        needed = rows.where(validates | in_sample(row_draw(rows, "sample", seed), largest))
+        variants = {
+            number: Variant.on_hold_out(settings.spec, settings.fit, settings.sample_fraction)
+            for number, settings in wave.items()
+        }
+        specs = [variant.spec for variant in variants.values()]
+        with shared_examples(needed, specs, seed) as examples:
+            yield from run_variants(examples, variants)
+
+    def _publish(self, winner: Trial | None) -> None:
         if winner is None:
             _log.warning("No trial had both classes to train on, so there is no model to publish")
             return
@@ -198,6 +194,12 @@ class Tuner:
         return trials
 
 
+def _leader(trials: dict[int, Trial]) -> Trial | None:
+    """The best trial that had both classes to train on."""
+    ranking = (trials[number] for number in _best_first(trials))
+    return next((trial for trial in ranking if trial.train_pos and trial.train_neg), None)
+
+
 def _best_first(trials: dict[int, Trial]) -> list[int]:
     """Trial numbers by AUC, those without one last; among equals, the earlier trial wins."""
 

@@ -31,6 +31,11 @@ class LocalWeights:
         table = table.sort_by("slot")
         return cls(table["slot"].to_numpy(), table["weight"].to_numpy())
 
+    @classmethod
+    def from_dense(cls, weights: np.ndarray) -> "LocalWeights":
+        slots = np.flatnonzero(weights)
+        return cls(slots, weights[slots])
+
     @property
     def shippable(self) -> bool:
         return len(self.slots) <= MAX_SHIPPED_WEIGHTS

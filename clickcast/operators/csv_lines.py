@@ -113,7 +113,7 @@ class CsvDelivery:
             sound.select("file_name", fields)
             .where(F.col("value") != "")
             .groupBy("file_name", "at")
-            .agg(F.max(narrowest_type(F.col("value"))).alias("type"), F.count("*").alias("n"))
+            .agg(F.max(narrowest_type("value")).alias("type"), F.count("*").alias("n"))
         )
         columns = self._headers.select("file_name", F.posexplode("names").alias("at", "name"))
         type_name = F.coalesce(F.get(F.lit(list(CSV_TYPES)), "type"), F.lit("string"))

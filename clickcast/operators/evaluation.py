@@ -51,7 +51,7 @@ def auc_by_level(scores: DataFrame, impressions: DataFrame, categorical: str) ->
 
     An id that was delivered more than once takes the level of its latest delivery.
     """
-    deliveries = impressions.select("id", "received_at", level(F.col(categorical)).alias("level"))
+    deliveries = impressions.select("id", "received_at", level(categorical).alias("level"))
     current = first_of_each(deliveries, ["id"], [F.desc("received_at"), F.asc("level")])
     levels = current.select("id", F.col("level").alias(categorical))
     by = ["run_id", categorical]

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcast.functions.fields import level, number, token
+from clickcast.functions.fields import level, number, text, token
 from clickcast.functions.hour_codes import hour_start, weekday
 from clickcast.functions.probabilities import sigmoid
 from clickcast.model import ClickModel
 from clickcast.operators.features import with_token_slot
-from clickcast.operators.prepare import has_column, level_counts, prepare, text
+from clickcast.operators.prepare import has_column, level_counts, prepare
 from clickcast.operators.scoring import magnitude_terms, with_margin, with_weights
 from clickcast.sources.workspace import materialize
 
@@ -73,11 +73,11 @@ class Mismatch:
     monday_first: bool = False
     no_fill: bool = False
 
-    def categorical(self, name: str, raw: Column) -> Column:
+    def categorical(self, name: str, raw: str) -> Column:
         """What the hasher is given. It puts a number at the column name's slot, and skips nulls."""
         if self.numeric_codes and name in _CODES:
             return number(raw)
-        return F.when(raw != "", raw) if self.no_fill else level(raw)
+        return F.nullif(raw, F.lit("")) if self.no_fill else level(raw)
 
 
 MISMATCHES = {
@@ -97,9 +97,7 @@ def mismatch_shifts(rows: DataFrame, model: ClickModel) -> DataFrame:
     scored = with_margin(prepare(rows, spec, iso_day.alias("iso_day"), *raw), model, "intended")
     scored = scored.withColumn("trained_day", F.col("day_of_week"))
     for variant, mismatch in MISMATCHES.items():
-        inputs = {
-            name: mismatch.categorical(name, F.col(f"raw_{name}")) for name in spec.categoricals
-        }
+        inputs = {name: mismatch.categorical(name, f"raw_{name}") for name in spec.categoricals}
         inputs["day_of_week"] = F.col("iso_day" if mismatch.monday_first else "trained_day")
         scored = with_margin(scored.drop(spec.hashed_column).withColumns(inputs), model, variant)
     intended, actual = sigmoid(F.col("intended")), sigmoid(F.col("margin"))

@@ -41,7 +41,7 @@ class OnlineLearner:
 
     @classmethod
     def untrained(cls, first_rows: DataFrame, spec: FeatureSpec) -> "OnlineLearner":
-        """A learner without weights, which takes the scale of the magnitudes from the first rows."""
+        """A learner without weights, which takes the magnitudes' scales from the first rows."""
         if spec.size > MAX_FITTED_SLOTS:
             raise ValueError(f"Online training takes at most {MAX_FITTED_SLOTS} slots")
         values = [F.coalesce(name, F.lit(0.0)) for name in spec.magnitudes]
@@ -94,12 +94,11 @@ class OnlineLearner:
         weights = self.weights[:INTERCEPT_SLOT].copy()
         weights[self.spec.hash_bins :] /= self.spreads
         intercept = self.weights[INTERCEPT_SLOT] - weights[self.spec.hash_bins :] @ self.centres
-        slots = np.flatnonzero(weights)
         return ClickModel(
             spec=self.spec,
             fit=FitSettings(reg_param=0.0, max_iter=1),
             intercept=float(intercept),
-            weights=LocalWeights(slots, weights[slots]),
+            weights=LocalWeights.from_dense(weights),
             train_pos=self.positives,
             train_neg=self.negatives,
         )

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.functions.fields import level, number
+from clickcast.functions.fields import level, number, text
 from clickcast.functions.hour_codes import hour_start, weekday
 from clickcast.schema import CATEGORICALS
 from clickcast.settings import FeatureSpec
@@ -23,11 +23,6 @@ def has_column(rows: DataFrame, name: str) -> bool:
     return name.lower() in (column.lower() for column in rows.columns)
 
 
-def text(name: str) -> Column:
-    """A field as text, also where the source has given it another type."""
-    return F.col(name).cast("string")
-
-
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail with one error that names every absent column."""
     if missing := [name for name in names if not has_column(rows, name)]:
@@ -50,7 +45,7 @@ def prepare(rows: DataFrame, spec: FeatureSpec, *keep: Column | str) -> DataFram
     code = text("hour") if has_column(rows, "hour") else F.lit(None).cast("string")
     moment = F.col("_hour_start")
     derived = {"hour_of_day": F.hour(moment), "day_of_week": weekday(moment, spec.monday_first)}
-    magnitudes = {name: number(text(name)) for name in spec.numerics}
+    magnitudes = {name: number(name) for name in spec.numerics}
     for name in spec.time_features:
         given = [F.col(name).try_cast("int")] if has_column(rows, name) else []
         magnitudes[name] = F.coalesce(*given, derived[name])
@@ -61,7 +56,7 @@ def prepare(rows: DataFrame, spec: FeatureSpec, *keep: Column | str) -> DataFram
         }
     return rows.withColumn("_hour_start", hour_start(code)).select(
         *keep,
-        *(level(text(name)).alias(name) for name in spec.categoricals),
+        *(level(name).alias(name) for name in spec.categoricals),
         *(value.alias(name) for name, value in magnitudes.items()),
     )
 
@@ -74,7 +69,7 @@ def _or_fail(value: Column, name: str, source: Column) -> Column:
 def level_rows(rows: DataFrame, *keep: str) -> DataFrame:
     """One row for each input row and categorical: the ``keep`` columns, column_name and level."""
     long = rows.unpivot(list(keep), list(CATEGORICALS), "column_name", "level")
-    return long.withColumn("level", level(F.col("level")))
+    return long.withColumn("level", level("level"))
 
 
 def level_counts(rows: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def profile_fields(impressions: DataFrame) -> DataFrame:
     value, n_rows = F.col("value"), F.col("count")
     is_numeric, filled = F.col("column_name").isin(*NUMERICS), value != ""
     counts = values.groupBy("column_name", value).count()
-    counts = counts.withColumn("number", F.when(is_numeric, number(value)))
+    counts = counts.withColumn("number", F.when(is_numeric, number("value")))
     readable = F.col("number").isNotNull()
 
     def rows_where(condition: Column) -> Column:
@@ -166,7 +166,7 @@ def feature_drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
 
     numbers = (
         both.unpivot("in_training", list(NUMERICS), "column_name", "value")
-        .groupBy("column_name", number(F.col("value")).alias("number"))
+        .groupBy("column_name", number("value").alias("number"))
         .agg(*sides)
         .dropna(subset="number")
     )

@@ -56,7 +56,8 @@ def _merge_ascending(
     lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.coalesce(F.sum("negatives").over(lower), F.lit(0)).cast("double")
     merged = parts.withColumn("wins", F.col("wins") + F.col("positives") * beaten)
-    return merged.groupBy(*by).agg(*(F.sum(name).alias(name) for name in (*CLASSES, "wins", *totals)))
+    sums = (F.sum(name).alias(name) for name in (*CLASSES, "wins", *totals))
+    return merged.groupBy(*by).agg(*sums)
 
 
 def _share_won() -> Column:

@@ -143,7 +143,7 @@ def ridge_problem(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             block = SparseBlock.from_batch(batch).restricted_to(slots, scales)
-            yield pa.record_batch({name: [part.tobytes()] for name, part in block._asdict().items()})
+            yield pa.record_batch([[part.tobytes()] for part in block], names=block._fields)
 
     schema = ", ".join(f"`{name}` binary" for name in _BLOCK_TYPES)
     tasks = task_limit(examples.sparkSession, census.n_rows)

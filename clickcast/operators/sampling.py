@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.draws import draw, in_sample, in_validation
-from clickcast.functions.fields import label
+from clickcast.functions.fields import content_key, label, text
 from clickcast.functions.probabilities import balance_ratio
-from clickcast.operators.prepare import has_column, text
+from clickcast.operators.prepare import has_column
 from clickcast.schema import FIELDS
 from clickcast.settings import DEFAULT_SEED
 
 
 def row_draw(rows: DataFrame, purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """Each row's draw: from its id, or from its other fields where it has none."""
-    key = F.xxhash64(*(text(name) for name in FIELDS if has_column(rows, name))).cast("string")
+    key = content_key([name for name in FIELDS if has_column(rows, name)])
     if has_column(rows, "id"):
         key = F.coalesce(text("id"), key)
     return draw(purpose, key, seed)
@@ -32,7 +32,7 @@ def with_split(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def labelled(rows: DataFrame) -> DataFrame:
     """The rows whose click reads as 0 or 1, with that as ``label``."""
-    return rows.withColumn("label", label(text("click"))).where(F.col("label").isNotNull())
+    return rows.withColumn("label", label()).where(F.col("label").isNotNull())
 
 
 def class_balance(rows: DataFrame) -> DataFrame:

@@ -168,7 +168,7 @@ class AdaptiveSearch:
                 for _ in range(self._CANDIDATES)
             ]
             cells = max(candidates, key=promise)
-            return {name: self.space[name].value(cell, rng.random()) for name, cell in cells.items()}
+            return {name: self.space[name].value(cells[name], rng.random()) for name in cells}
 
         return [choose(random.Random(f"{seed}:{number}")) for number in numbers]
 

@@ -1,4 +1,4 @@
-"""Experiments that each fit the model several times. ``val_auc`` is null where a class is lacking."""
+"""Experiments that fit the model several times. ``val_auc`` is null where a class is lacking."""
 
 from collections.abc import Mapping
 
@@ -33,7 +33,8 @@ def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model size and AUC from a strong elastic-net penalty down to a weak one."""
     study = Study(training_log(spark, data_dir), settings=FitSettings(elastic_net_param=0.5))
     outcomes = study.regularization_path((0.5, 0.1, 0.01, 0.001))
-    return _report(spark, outcomes, f"reg_param double, objective double, n_weights bigint, {_RESULTS}")
+    schema = f"reg_param double, objective double, n_weights bigint, {_RESULTS}"
+    return _report(spark, outcomes, schema)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def hash_bins_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC without each group of inputs, which shows those that help and those that overfit."""
     outcomes = Study(training_log(spark, data_dir)).ablation({"none": (), **INPUT_GROUPS})
-    return _report(spark, outcomes, "dropped string, train_rows bigint, val_rows bigint, val_auc double")
+    schema = "dropped string, train_rows bigint, val_rows bigint, val_auc double"
+    return _report(spark, outcomes, schema)
 
 
 def _report(spark: SparkSession, outcomes: Mapping[object, Outcome], schema: str) -> DataFrame:
@@ -67,5 +69,6 @@ def _report(spark: SparkSession, outcomes: Mapping[object, Outcome], schema: str
 def _figures(outcome: Outcome) -> dict[str, object]:
     figures = vars(outcome) | {"train_rows": outcome.train_pos + outcome.train_neg}
     if fit := outcome.fit:
-        figures |= {"objective": fit.objective, "n_weights": np.count_nonzero(fit.model.weights.values)}
+        figures["objective"] = fit.objective
+        figures["n_weights"] = np.count_nonzero(fit.model.weights.values)
     return figures

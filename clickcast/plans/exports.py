@@ -28,7 +28,8 @@ def parquet_sink(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def submission_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each trial's usable predictions as ``id,click`` CSV, in a folder named by its run."""
     folder = output_dir or new_folder(spark, "submissions")
-    write_csv(predictions(read_table(spark, data_dir, "submissions")), folder, partition_by="run_id")
+    rows = predictions(read_table(spark, data_dir, "submissions"))
+    write_csv(rows, folder, partition_by="run_id")
     return read_written_csv(spark, folder, "id string, click double, run_id string")
 
 

@@ -15,7 +15,7 @@ from clickcast.sources.tables import read_table
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows as typed model inputs, with the click as an unchecked numeric label."""
-    label = number(F.col("click")).alias("label")
+    label = number("click").alias("label")
     return prepare(training_log(spark, data_dir), FeatureSpec(), "id", label)
 
 
@@ -26,9 +26,9 @@ def conform_scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring rows with a new, unique id beside their own."""
-    return read_table(spark, data_dir, "scoring_impressions").select(
-        new_row_id().alias("row_id"), F.col("id").alias("source_id"), "hour", "device_ip", "received_at"
-    )
+    rows = read_table(spark, data_dir, "scoring_impressions").withColumnRenamed("id", "source_id")
+    row_id = new_row_id().alias("row_id")
+    return rows.select(row_id, "source_id", "hour", "device_ip", "received_at")
 
 
 def sample_impressions(

@@ -9,7 +9,7 @@ from clickcast.operators import explaining
 from clickcast.operators.evaluation import describe_models, evaluate_models
 from clickcast.operators.scoring import expected_clicks, margins_by_model, with_prediction
 from clickcast.sources.impressions import scoring_log, training_log
-from clickcast.sources.models import ModelRegistry, load_model, save_model
+from clickcast.sources.models import ModelRegistry, load_model
 from clickcast.sources.tables import read_table
 from clickcast.sources.workspace import new_folder
 

@@ -6,7 +6,7 @@ from clickcast.schema import CATEGORICALS, NUMERICS, TIME_FEATURES, TUNED_SETTIN
 def number(text: str) -> str:
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {finite(value)} END"
 
 
 def finite(value: str) -> str:

@@ -35,7 +35,7 @@ def fill_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's click text, and the number that it reads as."""
     rows = read_table(spark, data_dir, "impressions")
-    return rows.select("id", "click", number(F.col("click")).alias("label"))
+    return rows.select("id", "click", number("click").alias("label"))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

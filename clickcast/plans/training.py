@@ -44,7 +44,9 @@ def train_and_evaluate(
     """Train and save a click model; one row with its row counts and validation AUC."""
     workflow = Workflow(spark, data_dir, output_dir or new_folder(spark, "training"))
     outcome, unlabelled = workflow.train(config)
-    schema = "train_pos bigint, train_neg bigint, val_rows bigint, unlabelled bigint, val_auc double"
+    schema = (
+        "train_pos bigint, train_neg bigint, val_rows bigint, unlabelled bigint, val_auc double"
+    )
     return small_frame(spark, [vars(outcome) | {"unlabelled": unlabelled}], schema)
 
 
@@ -88,7 +90,14 @@ def refit_with_feedback(
         output_dir or new_folder(spark, "refit"),
         registry.next_id(),
     )
-    row = {"base_model_id": base.model_id} | vars(result.fit.model) | vars(result.fit) | vars(result)
+    row = {
+        "base_model_id": base.model_id,
+        "train_pos": result.fit.model.train_pos,
+        "train_neg": result.fit.model.train_neg,
+        "start_loss": result.start_loss,
+        "objective": result.fit.objective,
+        "iterations": result.fit.iterations,
+    }
     schema = (
         "base_model_id bigint, train_pos bigint, train_neg bigint, "
         "start_loss double, objective double, iterations int"

@@ -51,7 +51,7 @@ class FeatureSpec:
 
     @property
     def preparation(self) -> tuple:
-        """The settings that act before hashing. Specs that agree on them can share prepared rows."""
+        """The settings that act before hashing. Specs that agree on them share prepared rows."""
         return self.categoricals, self.numerics, self.time_features, self.monday_first, self.strict
 
     @property

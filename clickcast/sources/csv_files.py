@@ -1,16 +1,20 @@
 """Header CSV files, plain or gzip: impression logs coming in, submissions and reports going out."""
 
+import re
 from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickcast.functions.csv_text import without_byte_order_mark
+from clickcast.functions.fields import quoted
 from clickcast.operators.joins import sized_join
 from clickcast.sources.files import SharedPath
 from clickcast.sources.workspace import materialize
 
 _MAX_LAYOUTS = 100
+_GLOB_SIGN = re.compile(r"[][{}*?\\]")
 
 # Quoting as in RFC 4180, with white space kept.
 _DIALECT = {
@@ -32,11 +36,7 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     layouts = [_lower_names(reader.csv(files)) for files in _files_by_header(spark, path)]
     shared = [name for name in layouts[0].columns if all(name in t.columns for t in layouts)]
     # A column that only some files have is left out, so that it is reported as missing.
-    return reduce(DataFrame.unionByName, (table.select(*map(_quoted, shared)) for table in layouts))
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return reduce(DataFrame.unionByName, (table.select(*map(quoted, shared)) for table in layouts))
 
 
 def _lower_names(rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     layouts: dict[int, list[str]] = {}
     # One row per file, which is no more than Spark's own listing of the folder holds.
     for file, header in sorted(headers.collect()):
-        layouts.setdefault(header, []).append(unquote(file))
+        layouts.setdefault(header, []).append(_GLOB_SIGN.sub(r"\\\g<0>", unquote(file)))
     if len(layouts) > _MAX_LAYOUTS:
         raise ValueError(f"{path} has {len(layouts)} different headers; stage it as a table first")
     return list(layouts.values()) or [[path]]
@@ -73,7 +73,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("part_start"),
             F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
+            # Spark drops the mark from line 1; a repeated header must lose it too, to stay equal.
+            without_byte_order_mark(F.col("value")).alias("line_text"),
         )
     )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("part_start"))

@@ -1,6 +1,5 @@
 """Taking over models that were trained as a plain MLlib pipeline."""
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -30,14 +29,11 @@ def from_mllib(fitted: PipelineModel) -> ClickModel:
     )
     if hashed != hasher.getOutputCol() or tuple(magnitudes) != spec.magnitudes:
         raise ValueError("The vector must hold the hashed block, the numerics and then the times")
-    weights = regression.coefficients.toArray()
-    slots = np.flatnonzero(weights)
+    weights = LocalWeights.from_dense(regression.coefficients.toArray())
     fit = FitSettings(
         regression.getRegParam(),
         regression.getElasticNetParam(),
         regression.getMaxIter(),
         regression.getTol(),
     )
-    return ClickModel(
-        spec, fit, regression.intercept, LocalWeights(slots, weights[slots]), train_pos=1, train_neg=1
-    )
+    return ClickModel(spec, fit, regression.intercept, weights, train_pos=1, train_neg=1)

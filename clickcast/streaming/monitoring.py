@@ -35,7 +35,7 @@ def hourly_balance(impressions: DataFrame, folder: str) -> StreamJob:
     """
     positives, negatives = F.col("positives"), F.col("negatives")
     hours = (
-        impressions.withColumn("label", label(F.col("click")))
+        impressions.withColumn("label", label())
         .groupBy(hour_start(F.col("hour")).alias("hour_start"))
         .agg(*class_counts(), F.count_if(F.isnull("label")).alias("unlabelled"))
         .withColumn("ctr", F.try_divide(positives, positives + negatives))

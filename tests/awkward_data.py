@@ -86,10 +86,10 @@ def _scoring_row(rng: random.Random, row_id: str | None) -> dict:
 def _models(rng: random.Random) -> dict[str, list[dict]]:
     """Few bins, so that tokens collide; two models saved at once; one without weights."""
     hours_and_bins = {4: (5, 1), 9: (26.5, 7), 1: (40, 1000), 2: (60, 64), 3: (60, 50)}
-    fit = {"reg_param": 0.1, "elastic_net_param": 0.5, "max_iter": 9, "train_pos": 2, "train_neg": 9}
+    fit = {"reg_param": 0.1, "elastic_net_param": 0.5, "max_iter": 9}
     models = [
         {"model_id": key, "saved_at": START + timedelta(hours=hours), "hash_bins": bins}
-        | {"intercept": rng.uniform(-1, 1)}
+        | {"intercept": rng.uniform(-1, 1), "train_pos": 2, "train_neg": 9}
         | fit
         for key, (hours, bins) in hours_and_bins.items()
     ]
@@ -157,7 +157,8 @@ def _run(rng: random.Random, run_id: str) -> dict:
         "MAXITER": 1 / 3,
         "": 5e-324,
     }
-    summary = {"val_auc": _mostly(rng, rng.randrange(50, 70) / 100, [None, NAN, -INF]), "maxIter": 9}
+    auc = _mostly(rng, rng.randrange(50, 70) / 100, [None, NAN, -INF])
+    summary = {"val_auc": auc, "maxIter": 9}
     odd_tags = [None, [], [None], ["Sweep"], ["sweep "], [None, "sweep", "", "sweep"]]
     return {
         "run_id": run_id,

@@ -1,5 +1,6 @@
 """Slow, plain versions of the fits and metrics, which share no code with the Spark jobs."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
 
@@ -26,6 +27,14 @@ class Line:
     weights: np.ndarray
 
 
+def line_of(coefficients: Iterable[tuple[int, float]], size: int) -> Line:
+    """From (slot, weight) rows, with the intercept in slot -1."""
+    weights = np.zeros(size + 1)
+    for slot, weight in coefficients:
+        weights[slot] = weight
+    return Line(weights[-1], weights[:-1])
+
+
 class Examples:
     """Feature vectors as DuckDB builds them, with each row's id, label, draws and day."""
 
@@ -121,6 +130,8 @@ def examples_of(
         {sql.HOUR_START}::DATE AS day, slots, slot_values
     FROM source JOIN (
         SELECT row_no, list(slot ORDER BY slot) AS slots, list(value ORDER BY slot) AS slot_values
-        FROM entries WHERE value <> 0 AND NOT list_contains({list(without)}, column_name)
+        FROM (
+            SELECT row_no, slot, sum(value) AS value FROM entries
+            WHERE value <> 0 AND NOT list_contains({list(without)}, column_name) GROUP BY ALL)
         GROUP BY row_no) USING (row_no)"""
     return Examples(run_sql(statement, data_dir), bins + 10)

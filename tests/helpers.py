@@ -2,17 +2,22 @@
 
 import csv
 import gzip
+import io
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.schema import CATEGORICALS, NUMERICS, TABLE_SCHEMAS
+from clickcast.sources.tables import small_frame
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -28,8 +33,8 @@ _ARROW_TYPES = {
 def impression(row_id: str | None = "1", **changes) -> dict:
     """A clean row of either log, with the given fields changed."""
     fields = {name: "a" for name in CATEGORICALS} | {name: "1" for name in NUMERICS}
-    arrival = datetime(2024, 3, 10, 2, 30)
-    return {"id": row_id, "click": "0", "hour": "24031002", "received_at": arrival} | fields | changes
+    times = {"hour": "24031002", "received_at": datetime(2024, 3, 10, 2, 30)}
+    return {"id": row_id, "click": "0"} | times | fields | changes
 
 
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
@@ -37,7 +42,10 @@ def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     columns = (column.split() for column in TABLE_SCHEMAS[table].split(", "))
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    # A running stream must not see the file before it is whole.
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+    draft.rename(path)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
@@ -46,6 +54,10 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def table_of(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    return small_frame(spark, rows, TABLE_SCHEMAS[table])
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -69,6 +81,40 @@ def read_csv_files(folder: Path | str) -> list[list[list[str]]]:
     return contents
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for the job being killed."""
+
+
+def stopping(owner: object, name: str, at_call: int):
+    """A context in which the function works as usual until the given call, which raises Stop."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) == at_call:
+            raise Stop
+        return original(*args, **kwargs)
+
+    return mock.patch.object(owner, name, interrupted)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

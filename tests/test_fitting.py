@@ -13,17 +13,10 @@ from clickcast.plans import experiments, training
 from clickcast.schema import INPUT_GROUPS
 from clickcast.settings import FeatureSpec, FitSettings, TrainingConfig
 from clickcast.sources.tables import read_table
-from tests.brute_force import SCORING_LOG, TRAINING_LOG, Line, examples_of
+from tests.brute_force import SCORING_LOG, examples_of, line_of
 from tests.helpers import impression, read_rows, write_tables
 
 
-def line_of(coefficients, size: int) -> Line:
-    weights = np.zeros(size + 1)
-    for slot, weight in coefficients:
-        weights[slot] = weight
-    return Line(weights[-1], weights[:-1])
-
-
 def assert_like_exact_fit(row, train, validation, reg_param=0.1, l1_share=0.0, within=0.01):
     assert (row.train_pos, row.train_neg) == (train.positives, train.negatives)
     exact = train.minimiser(reg_param, l1_share)
