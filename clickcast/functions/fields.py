@@ -22,10 +22,9 @@ def _text(name: str) -> str:
     return f"string({quoted(name)})"
 
 
-def _number(name: str) -> str:
-    value = f"try_cast({_text(name)} AS double)"
-    readable = f"{_text(name)} RLIKE r'{_DECIMAL_NUMBER}' AND abs({value}) < double('inf')"
-    return f"CASE WHEN {readable} THEN {value} END"
+def _parsed(name: str) -> str:
+    digits = f"CASE WHEN {_text(name)} RLIKE r'{_DECIMAL_NUMBER}' THEN {_text(name)} END"
+    return f"try_cast({digits} AS double)"
 
 
 def text(name: str) -> Column:
@@ -34,12 +33,12 @@ def text(name: str) -> Column:
 
 def number(name: str) -> Column:
     """The field as a finite decimal number, outer spaces ignored; null for any other text."""
-    return F.expr(_number(name))
+    return F.expr(f"nullif(nullif({_parsed(name)}, double('inf')), double('-inf'))")
 
 
 def label(name: str = "click") -> Column:
     """1 for a click, 0 for none, and null if the field reads as neither number."""
-    parsed = f"CASE {_number(name)} WHEN 0 THEN 0 WHEN 1 THEN 1 END"
+    parsed = f"CASE {_parsed(name)} WHEN 0 THEN 0 WHEN 1 THEN 1 END"
     return F.expr(f"CASE {_text(name)} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {parsed} END")
 
 

@@ -86,7 +86,9 @@ def _attempt(examples: DataFrame, variant: Variant) -> Outcome:
     try:
         return fit_and_validate(training, validation, variant.spec, variant.settings)
     except MissingClass as lack:
-        return Outcome(None, lack.positives, lack.negatives, validation.count(), None)
+        census, val_rows = lack.census, validation.count()
+        used_slots = int(census.slots.searchsorted(variant.spec.hash_bins))
+        return Outcome(None, census.positives, census.negatives, used_slots, val_rows, None)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickcast.functions.draws import in_validation
 from clickcast.functions.fields import label
 from clickcast.model import ClickModel
-from clickcast.operators.features import with_hashed
+from clickcast.operators.features import unfused, with_hashed
 from clickcast.operators.fitting import Fit, fit_model
 from clickcast.operators.prepare import input_columns, prepare, require_columns
 from clickcast.operators.ranking_quality import exact_auc, score_counts
@@ -24,11 +24,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a training run found. In a comparison, ``fit`` is None for a run that lacked a class."""
+    """What a training run found. In a comparison, ``fit`` is None for a run that lacked a class.
+
+    ``used_slots`` counts the hashed slots that some training row's token fell in.
+    """
 
     fit: Fit | None
     train_pos: int
     train_neg: int
+    used_slots: int
     val_rows: int
     val_auc: float | None
 
@@ -46,7 +50,7 @@ def encode(impressions: DataFrame, specs: Sequence[FeatureSpec], *keep: Column |
     rows = prepare(impressions, specs[0], label().alias("label"), *keep)
     for spec in specs:
         rows = with_hashed(rows, spec)
-    return rows.drop(*specs[0].categoricals)
+    return rows.drop(*specs[0].categoricals).withColumn("label", unfused(F.col("label")))
 
 
 def train(impressions: DataFrame, config: TrainingConfig) -> tuple[Outcome, int]:
@@ -76,8 +80,9 @@ def fit_and_validate(
     training: DataFrame, validation: DataFrame, spec: FeatureSpec, settings: FitSettings
 ) -> Outcome:
     fit = fit_model(training, spec, settings)
-    val_rows, val_auc = validate(validation, fit.model)
-    return Outcome(fit, fit.model.train_pos, fit.model.train_neg, val_rows, val_auc)
+    model = fit.model
+    used_slots = int(model.weights.slots.searchsorted(spec.hash_bins))
+    return Outcome(fit, model.train_pos, model.train_neg, used_slots, *validate(validation, model))
 
 
 def validate(examples: DataFrame, model: ClickModel) -> tuple[int, float | None]:

@@ -40,11 +40,9 @@ class CsvDelivery:
 
     @cached_property
     def _headers(self) -> DataFrame:
-        header = F.col("line_text")
         first_lines = self._lines.where(F.col("line_no") == 1)
-        return first_lines.select(
-            "file_name", header.alias("header"), header_names(header).alias("names")
-        )
+        headers = first_lines.select("file_name", F.col("line_text").alias("header"))
+        return materialize(headers.withColumn("names", header_names(F.col("header"))))
 
     @cached_property
     def _classified(self) -> DataFrame:

@@ -9,7 +9,7 @@ from clickcast.functions.fields import level, number, text, token
 from clickcast.functions.hour_codes import hour_start, weekday
 from clickcast.functions.probabilities import sigmoid
 from clickcast.model import ClickModel
-from clickcast.operators.features import with_token_slot
+from clickcast.operators.features import unfused, with_token_slot
 from clickcast.operators.prepare import has_column, level_counts, prepare
 from clickcast.operators.scoring import magnitude_terms, with_margin, with_weights
 from clickcast.sources.workspace import materialize
@@ -23,7 +23,7 @@ def top_contributions(rows: DataFrame, model: ClickModel, places: int = 3) -> Da
         own_token = token(F.lit(name), F.col(name))
         slots = with_token_slot(slots, own_token, spec.hash_bins, f"{name}_slot")
     weighted = with_weights(
-        slots.drop(*spec.categoricals),
+        slots.drop(*spec.categoricals).withColumn("id", unfused(F.col("id"))),
         model.weights,
         {f"{name}_slot": name for name in spec.categoricals},
     )

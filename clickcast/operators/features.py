@@ -10,6 +10,7 @@ from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.functions.fields import quoted
 from clickcast.settings import FeatureSpec
 
 
@@ -33,6 +34,16 @@ def with_token_slot(rows: DataFrame, token: Column, hash_bins: int, name: str) -
     return hashed.select(*rows.columns, sparse_slots("_vector")[0].alias(name))
 
 
+def unfused(value: Column) -> Column:
+    """The value as it is, in a form that has its projection compiled in small pieces.
+
+    Spark fuses a scan and its projections into one generated method, and the JVM never compiles
+    a method of over 8,000 bytes. Preparing and hashing together come close to that, and beyond it
+    they run at half the speed. A projection with a higher-order function in it is not fused.
+    """
+    return F.transform(F.array(value), lambda same: same)[0]
+
+
 def sparse_slots(vector: str) -> Column:
     """The slots that a sparse vector lists, in ascending order."""
     return F.unwrap_udt(vector)["indices"]
@@ -42,11 +53,15 @@ def sparse_values(vector: str) -> Column:
     return F.unwrap_udt(vector)["values"]
 
 
+def magnitude(name: str) -> Column:
+    """A prepared numeric or time feature as the model takes it: null counts as 0."""
+    return F.expr(f"coalesce(double({quoted(name)}), 0D)")
+
+
 def vector_columns(spec: FeatureSpec) -> tuple[Column, Column]:
-    """A hashed row's whole vector, as ``slots`` and ``slot_values``; magnitudes are listed even
-    where they are 0."""
-    own_slots = F.array(*(F.lit(slot) for slot in spec.magnitude_slots))
-    own_values = F.array(*(F.coalesce(name, F.lit(0.0)) for name in spec.magnitudes))
+    """A hashed row's whole vector as ``slots`` and ``slot_values``, magnitudes of 0 included."""
+    own_slots = unfused(F.lit(list(spec.magnitude_slots)))
+    own_values = F.array(*map(magnitude, spec.magnitudes))
     return (
         F.concat(sparse_slots(spec.hashed_column), own_slots).alias("slots"),
         F.concat(sparse_values(spec.hashed_column), own_values).alias("slot_values"),
@@ -72,5 +87,6 @@ def feature_vectors(prepared: DataFrame, spec: FeatureSpec, *keep: str) -> DataF
 def vector_entries(vectors: DataFrame, *keep: str) -> DataFrame:
     """One row for each non-zero entry of each vector: the ``keep`` columns, slot and value."""
     listed = vectors.select(*keep, "slot_values", F.posexplode_outer("slots").alias("at", "slot"))
-    value = F.col("slot_values")[F.col("at")]
-    return listed.select(*keep, "slot", value.alias("value")).where(F.col("value") != 0)
+    entries = listed.select(*keep, "slot", F.col("slot_values")[F.col("at")].alias("value"))
+    # From a plain explode or comparison, Spark would infer a filter that builds the vector again.
+    return entries.where(~F.col("value").eqNullSafe(0))

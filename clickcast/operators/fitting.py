@@ -27,12 +27,10 @@ GRADIENT_FAN_IN = 32
 class MissingClass(ValueError):
     """The training rows do not have both clicks and non-clicks."""
 
-    def __init__(self, positives: int, negatives: int):
-        super().__init__(
-            f"Training needs both classes, but has {positives} positives and {negatives} negatives"
-        )
-        self.positives = positives
-        self.negatives = negatives
+    def __init__(self, census: "SlotCensus"):
+        found = f"{census.positives} positives and {census.negatives} negatives"
+        super().__init__(f"Training needs both classes, but has {found}")
+        self.census = census
 
 
 @dataclass(frozen=True, eq=False)
@@ -107,12 +105,13 @@ def take_census(vectors: DataFrame) -> SlotCensus:
         raise ValueError(f"More than {MAX_FITTED_SLOTS} slots are in use; lower hash_bins")
     slots, counts, clicks, least, greatest = (column.to_numpy() for column in table.columns)
     n_rows, positives = (int(counts[0]), int(clicks[0])) if len(slots) else (0, 0)
-    if not 0 < positives < n_rows:
-        raise MissingClass(positives, n_rows - positives)
     has_zeros = counts < n_rows
     least = np.where(has_zeros, np.minimum(least, 0), least)
     greatest = np.where(has_zeros, np.maximum(greatest, 0), greatest)
-    return SlotCensus(positives, n_rows - positives, slots[1:], least[1:], greatest[1:])
+    census = SlotCensus(positives, n_rows - positives, slots[1:], least[1:], greatest[1:])
+    if not 0 < positives < n_rows:
+        raise MissingClass(census)
+    return census
 
 
 def fit_model(examples: DataFrame, spec: FeatureSpec, settings: FitSettings) -> Fit:

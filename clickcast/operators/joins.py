@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.sources.workspace import materialize
-
 MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 200
 
@@ -54,9 +52,9 @@ def sized_join(
 ) -> DataFrame:
     """A join that spares ``rows`` a shuffle if the lookup proves small enough to broadcast.
 
-    ``text_bytes`` gives the size of the variable-length part of a lookup row.
+    The lookup is read twice, so it should be cached or materialized. ``text_bytes`` gives the size
+    of the variable-length part of one of its rows.
     """
-    lookup = materialize(lookup)
     size = lookup.agg(F.sum(text_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)

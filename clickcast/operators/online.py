@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickcast.model import INTERCEPT_SLOT, ClickModel, LocalWeights
 from clickcast.operators.blocks import SparseBlock, expit, task_limit
+from clickcast.operators.features import magnitude
 from clickcast.operators.fitting import MAX_FITTED_SLOTS, labelled_vectors, with_intercept
 from clickcast.settings import FeatureSpec, FitSettings
 
@@ -44,7 +45,7 @@ class OnlineLearner:
         """A learner without weights, which takes the magnitudes' scales from the first rows."""
         if spec.size > MAX_FITTED_SLOTS:
             raise ValueError(f"Online training takes at most {MAX_FITTED_SLOTS} slots")
-        values = [F.coalesce(name, F.lit(0.0)) for name in spec.magnitudes]
+        values = [magnitude(name) for name in spec.magnitudes]
         centres, spreads = first_rows.agg(
             F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))
         ).first()
@@ -55,7 +56,7 @@ class OnlineLearner:
     def learn(self, examples: DataFrame, positives: int, negatives: int) -> "OnlineLearner":
         """The learner after one pass over prepared, labelled rows with these class counts."""
         standardised = {
-            name: (F.coalesce(name, F.lit(0.0)) - centre) / spread
+            name: (magnitude(name) - centre) / spread
             for name, centre, spread in zip(
                 self.spec.magnitudes, self.centres, self.spreads, strict=True
             )

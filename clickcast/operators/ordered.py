@@ -70,6 +70,7 @@ def _carried_over(
     pieces = slices.groupBy(*by, SLICE).agg(
         *(F.sum(name).alias(name) for name in sums), *(F.min(name).alias(name) for name in minima)
     )
+    # Here a group, even if it is the whole table, has one row for each slice at most.
     group = Window.partitionBy(*by)
     earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = pieces.select(

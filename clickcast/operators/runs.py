@@ -41,6 +41,7 @@ def ranked(entries: DataFrame) -> DataFrame:
 def best(entries: DataFrame, places: int) -> DataFrame:
     """The first rows of ``ranked``, found with a small heap in each task instead of a sort."""
     top = entries.orderBy(*_best_first()).limit(places)
+    # The window has no partitions, but sees only the rows that the limit lets through.
     rank = F.row_number().over(Window.orderBy(*_best_first())).cast("bigint")
     return top.select(rank.alias("rank"), "*")
 

@@ -35,6 +35,11 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", label()).where(F.col("label").isNotNull())
 
 
+def training_rows(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The labelled rows on the training side of the split."""
+    return labelled(rows.where(~in_validation(row_draw(rows, "split", seed))))
+
+
 def class_balance(rows: DataFrame) -> DataFrame:
     """One row: train_pos, train_neg and the weight of a positive that balances them."""
     positives, negatives = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)

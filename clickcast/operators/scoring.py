@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions.probabilities import sigmoid, unweighted_rate
 from clickcast.model import ClickModel, Weights
-from clickcast.operators.features import sparse_slots, sparse_values, with_hashed
+from clickcast.operators.features import magnitude, sparse_slots, sparse_values, with_hashed
 from clickcast.operators.joins import salted_join
 from clickcast.operators.prepare import prepare
 from clickcast.sources.workspace import materialize
@@ -33,8 +33,7 @@ def with_margin(prepared: DataFrame, model: ClickModel, name: str = "margin") ->
     """
     multiply = _multiply_in_place if model.weights.shippable else _multiply_by_join
     hashed = with_hashed(prepared, model.spec)
-    places = range(len(model.spec.categoricals))
-    hashed_part = F.expr(" + ".join(f"coalesce(get({_PRODUCTS}, {at}), 0)" for at in places))
+    hashed_part = F.aggregate(_PRODUCTS, F.lit(0.0), lambda total, product: total + product)
     margin = sum(magnitude_terms(model).values(), hashed_part) + model.intercept
     return multiply(hashed, model).select(*hashed.columns, margin.alias(name))
 
@@ -43,7 +42,7 @@ def magnitude_terms(model: ClickModel) -> dict[str, Column]:
     """What each numeric and time feature of a prepared row adds to the margin."""
     weights = model.weights.at(model.spec.magnitude_slots).tolist()
     return {
-        name: F.coalesce(name, F.lit(0.0)) * weight
+        name: magnitude(name) * weight
         for name, weight in zip(model.spec.magnitudes, weights, strict=True)
     }
 
@@ -77,14 +76,14 @@ def _multiply_by_join(hashed: DataFrame, model: ClickModel) -> DataFrame:
 
 def with_weights(rows: DataFrame, weights: Weights, names: dict[str, str]) -> DataFrame:
     """For each slot column in ``names``, add its weight under the name it maps to."""
-    table = weights.frame(rows.sparkSession)
+    table, joined = weights.frame(rows.sparkSession), rows
     for slot, weight in names.items():
         lookup = table.toDF(slot, weight)
         if weights.shippable:
-            rows = rows.join(F.broadcast(lookup), slot, "left")
+            joined = joined.join(F.broadcast(lookup), slot, "left")
         else:
-            rows = salted_join(rows, lookup, [slot])
-    return rows.fillna(0.0, list(names.values()))
+            joined = salted_join(joined, lookup, [slot], probe=rows)
+    return joined.fillna(0.0, list(names.values()))
 
 
 def margins_by_model(rows: DataFrame, models: Sequence[ClickModel], *keep: str) -> DataFrame:

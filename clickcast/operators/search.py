@@ -89,19 +89,34 @@ class Search(Protocol):
 
 
 class RandomSearch:
-    """Independent draws (Bergstra and Bengio, 2012), fixed by the seed and the trial's number."""
+    """Uniform draws that keep their distance from each other (a randomly shifted Halton sequence).
+
+    A few independent draws often all land in one corner of the space; these cover it evenly
+    however early the sweep ends. A trial's settings follow from the seed and its number alone.
+    """
 
     wave = None
+    _BASES = (2, 3, 5, 7, 11)
 
     def __init__(self, space: SearchSpace = DEFAULT_SPACE):
         self.space = space
 
     def propose(self, numbers: Sequence[int], seed: int, finished: DataFrame) -> list[TrialValues]:
-        generators = (random.Random(f"{seed}:{number}") for number in numbers)
-        return [
-            {name: d.value(rng.randrange(d.cells), rng.random()) for name, d in self.space.items()}
-            for rng in generators
-        ]
+        return [self._point(number, random.Random(seed)) for number in numbers]
+
+    def _point(self, number: int, shifts: random.Random) -> TrialValues:
+        point = {}
+        for (name, domain), base in zip(self.space.items(), self._BASES, strict=False):
+            share = (_mirrored_digits(number, base) + shifts.random()) % 1
+            cell, within = divmod(share * domain.cells, 1)
+            point[name] = domain.value(int(cell), within)
+        return point
+
+
+def _mirrored_digits(number: int, base: int) -> float:
+    """The number's digits mirrored about the point: 6, or 110 in base 2, gives 0.011."""
+    rest, digit = divmod(number, base)
+    return (digit + _mirrored_digits(rest, base)) / base if number else 0.0
 
 
 class GridSearch:

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.jobs.experiments import Study
 from clickcast.jobs.training import Outcome
-from clickcast.operators.hash_space import collisions
-from clickcast.operators.sampling import labelled, with_split
 from clickcast.schema import INPUT_GROUPS
 from clickcast.settings import FitSettings
 from clickcast.sources.impressions import training_log
@@ -45,11 +43,8 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_bins_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What more bins are worth: the slots that training fills, and the AUC, at each size."""
-    impressions = training_log(spark, data_dir)
-    fits = _report(spark, Study(impressions).hash_sizes(), f"hash_bins int, {_RESULTS}")
-    filled = collisions(labelled(with_split(impressions).where("split = 'train'")))
-    report = fits.join(filled, "hash_bins", "left").fillna(0, ["used_slots"])
-    return report.select("hash_bins", "used_slots", *fits.columns[1:])
+    outcomes = Study(training_log(spark, data_dir)).hash_sizes()
+    return _report(spark, outcomes, f"hash_bins int, used_slots bigint, {_RESULTS}")
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

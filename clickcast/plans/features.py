@@ -1,13 +1,12 @@
 """Preparing, sampling and vectorising impressions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickcast.functions.fields import number
 from clickcast.operators.features import feature_vectors, sparse_slots, sparse_values, with_hashed
 from clickcast.operators.hash_space import collisions, slot_moments
 from clickcast.operators.prepare import new_row_id, prepare
-from clickcast.operators.sampling import labelled, sample_rows, with_class_weights, with_split
+from clickcast.operators.sampling import sample_rows, training_rows, with_class_weights, with_split
 from clickcast.settings import FeatureSpec
 from clickcast.sources.impressions import scoring_log, training_log
 from clickcast.sources.tables import read_table
@@ -44,15 +43,10 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(rows.select("id", "click", "received_at"))
 
 
-def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id and label of every labelled row on the training side."""
-    rows = train_validation_split(spark, data_dir).where(F.col("split") == "train")
-    return labelled(rows).select("id", "label")
-
-
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows, with the weights that make the rare clicks count as much as the rest."""
-    return with_class_weights(training_split(spark, data_dir))
+    rows = read_table(spark, data_dir, "impressions").select("id", "click")
+    return with_class_weights(training_rows(rows).select("id", "label"))
 
 
 def hash_features(spark: SparkSession, data_dir: str, hash_bins: int = 2**16) -> DataFrame:

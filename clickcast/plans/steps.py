@@ -7,7 +7,6 @@ from clickcast.functions.fields import number
 from clickcast.functions.hour_codes import hour_start, unchecked_hour, weekday
 from clickcast.operators import prepare, runs, sampling, scoring
 from clickcast.operators.features import feature_vectors
-from clickcast.plans.features import training_split
 from clickcast.schema import CATEGORICALS, NUMERICS, REQUIRED_FIELDS
 from clickcast.settings import FeatureSpec
 from clickcast.sources.impressions import scoring_log, training_log
@@ -45,7 +44,8 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class counts of the training split, and the weight of a positive."""
-    return sampling.class_balance(training_split(spark, data_dir))
+    rows = read_table(spark, data_dir, "impressions").select("id", "click")
+    return sampling.class_balance(sampling.training_rows(rows))
 
 
 def parse_hour(spark: SparkSession, data_dir: str) -> DataFrame:

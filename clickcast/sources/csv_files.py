@@ -1,14 +1,14 @@
 """Header CSV files, plain or gzip: impression logs coming in, submissions and reports going out."""
 
 import re
-from functools import reduce
+from collections.abc import Collection
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcast.functions.csv_text import without_byte_order_mark
-from clickcast.functions.fields import quoted
 from clickcast.operators.joins import sized_join
 from clickcast.sources.files import SharedPath
 from clickcast.sources.workspace import materialize
@@ -25,18 +25,22 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, infer_types: bool = False, required: Collection[str] = ()
+) -> DataFrame:
     """Read a file or a folder of files, binding each file's columns by its own header.
 
     Names come out in lower case. Every column is text unless ``infer_types`` is set, since
     inference turns long ids and codes like ``12e00045`` into numbers. A folder is read twice,
     first to find its layouts, so logs that are used again should be staged as Parquet.
+
+    A column that some files lack is null in their rows. If it is ``required``, it is left out
+    altogether, so that the job which needs it reports it as missing.
     """
     reader = spark.read.options(**_DIALECT, inferSchema=infer_types)
     layouts = [_lower_names(reader.csv(files)) for files in _files_by_header(spark, path)]
-    shared = [name for name in layouts[0].columns if all(name in t.columns for t in layouts)]
-    # A column that only some files have is left out, so that it is reported as missing.
-    return reduce(DataFrame.unionByName, (table.select(*map(quoted, shared)) for table in layouts))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
+    return rows.drop(*{name for table in layouts for name in set(required) - set(table.columns)})
 
 
 def _lower_names(rows: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("part_start"))
-    shifts = (
+    shifts = materialize(
         lines.groupBy(*part)
         .agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"))
         .select(*part, (lines_so_far - F.col("last_read")).alias("shift"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickcast.schema import REQUIRED_FIELDS
 from clickcast.sources.csv_files import read_csv
 from clickcast.sources.files import SharedPath
 from clickcast.sources.tables import spread
@@ -18,7 +19,7 @@ def read_impressions(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"There is no impression log at {path}")
     if str(location).endswith(".parquet") or _holds_parquet(location):
         return spread(spark.read.parquet(path))
-    return spread(read_csv(spark, path))
+    return spread(read_csv(spark, path, required=REQUIRED_FIELDS))
 
 
 def _holds_parquet(location: SharedPath) -> bool:

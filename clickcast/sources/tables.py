@@ -7,14 +7,16 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickcast.schema import TABLE_SCHEMAS
 from clickcast.sources.files import SharedPath
 
-_SPLIT_BYTES = 128 * 2**20
-_WORTH_SPREADING_BYTES = 2**20
+# Spark cuts no file into pieces below the first size, yet the second is already worth a task.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_TASK_BYTES = 2**18
 
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -50,7 +52,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if its files would keep most of them idle.
 
     This is for per-row work that costs more than a shuffle, on a gzip file, which one task must
-    read alone, or on a table of a few row groups. Larger inputs are left as they are.
+    read alone, or on a table too small to be split. Other inputs are left as they are.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -59,12 +61,14 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     sizes = {name: SharedPath.from_uri(spark, name).size() for name in files}
     splits = sum(
-        1 if name.endswith(".gz") else math.ceil(size / _SPLIT_BYTES)
+        1 if name.endswith(".gz") else math.ceil(size / _SMALLEST_SPLIT_BYTES)
         for name, size in sizes.items()
     )
-    if 2 * splits > cores or sum(sizes.values()) < _WORTH_SPREADING_BYTES:
+    tasks = min(cores, sum(sizes.values()) // _SMALLEST_TASK_BYTES)
+    if tasks < 2 * max(splits, 1):
         return rows
-    return rows.repartition(cores)
+    # A scan's order is the same on a retry, which saves the sort of a plain repartition.
+    return rows.repartition(tasks, F.monotonically_increasing_id())
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
