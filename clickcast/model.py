@@ -62,7 +62,7 @@ class TableWeights:
 
     def at(self, slots: Sequence[int]) -> np.ndarray:
         """The weights of the given slots; only those rows are fetched."""
-        wanted = pa.table({"slot": pa.array(slots, pa.int32())})
+        wanted = pa.table({"slot": pa.array(slots, pa.int64())})
         rows = self.table.join(self.table.sparkSession.createDataFrame(wanted), "slot", "left_semi")
         return LocalWeights.from_arrow(rows.toArrow()).at(slots)
 

@@ -123,6 +123,7 @@ def fit_model(examples: DataFrame, spec: FeatureSpec, settings: FitSettings) ->
     Only slots that vary are given to MLlib. That changes nothing in the solution, but its cost
     for each iteration grows with the vector size, and a sample leaves most bins empty.
     """
+    settings.check()
     vectors = labelled_vectors(examples, spec)
     census = take_census(vectors)
     if census.varies.any():

@@ -134,7 +134,7 @@ def ridge_problem(
     examples: DataFrame, spec: FeatureSpec, fit: FitSettings
 ) -> Iterator[RidgeProblem]:
     """Cache prepared, labelled rows for the length of a fit. A lost block is rebuilt from them."""
-    if fit.elastic_net_param != 0 or fit.reg_param == 0:
+    if fit.elastic_net_param != 0 or not fit.reg_param > 0:
         raise ValueError("A fit can only be continued under a pure, positive L2 penalty")
     vectors = labelled_vectors(examples, spec)
     census = take_census(vectors)

@@ -14,13 +14,13 @@ from clickcast.sources.tables import read_table
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows as typed model inputs, with the click as an unchecked numeric label."""
-    label = number("click").alias("label")
-    return prepare(training_log(spark, data_dir), FeatureSpec(), "id", label)
+    rows = training_log(spark, data_dir, light_work=True)
+    return prepare(rows, FeatureSpec(), "id", number("click").alias("label"))
 
 
 def conform_scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring rows in the types of training, keeping the time features that the sender gave."""
-    return prepare(scoring_log(spark, data_dir), FeatureSpec(), "id")
+    return prepare(scoring_log(spark, data_dir, light_work=True), FeatureSpec(), "id")
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:

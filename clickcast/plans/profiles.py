@@ -13,14 +13,14 @@ _log = logging.getLogger(__name__)
 
 def explore_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look: the log's size and its rows by click text. Its columns are logged."""
-    rows = training_log(spark, data_dir)
+    rows = training_log(spark, data_dir, light_work=True)
     _log.info("Columns: %s", ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
     return profiling.value_shares(rows, "click")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's columns and their types, with its row count."""
-    return profiling.describe_columns(training_log(spark, data_dir))
+    return profiling.describe_columns(training_log(spark, data_dir, light_work=True))
 
 
 def parse_hour_codes(spark: SparkSession, data_dir: str) -> DataFrame:

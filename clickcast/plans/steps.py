@@ -16,7 +16,7 @@ from clickcast.sources.tables import read_table
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the training log that a model needs; fails naming all that are absent."""
-    rows = training_log(spark, data_dir)
+    rows = training_log(spark, data_dir, light_work=True)
     prepare.require_columns(rows, REQUIRED_FIELDS)
     return rows.select(*REQUIRED_FIELDS)
 
@@ -76,7 +76,7 @@ def day_of_week_iso(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensure_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id under which each scoring row will be submitted."""
-    return prepare.ensure_id(scoring_log(spark, data_dir)).select("id")
+    return prepare.ensure_id(scoring_log(spark, data_dir, light_work=True)).select("id")
 
 
 def vectorize_scoring_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def rank_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.prepare(training_log(spark, data_dir), FeatureSpec(), "id")
+    return prepare.prepare(training_log(spark, data_dir, light_work=True), FeatureSpec(), "id")
 
 
 def _from_hour(spark: SparkSession, data_dir: str, **derived: Column) -> DataFrame:

@@ -29,7 +29,7 @@ class FeatureSpec:
     strict: bool = False
 
     def __post_init__(self) -> None:
-        if self.hash_bins < 1 or self.size >= 2**31:
+        if not 0 < self.hash_bins < 2**31:
             raise ValueError(f"hash_bins must be a positive 32-bit size, not {self.hash_bins}")
         if not self.categoricals:
             raise ValueError("At least one categorical column is needed")
@@ -77,7 +77,8 @@ class FitSettings:
     max_iter: int = 50
     tolerance: float = 1e-6
 
-    def __post_init__(self) -> None:
+    def check(self) -> None:
+        """Fail unless a fit can use these settings. A stored model's are kept as they are."""
         if not self.reg_param >= 0:
             raise ValueError(f"reg_param must not be negative, but is {self.reg_param}")
         if not 0 <= self.elastic_net_param <= 1:
@@ -96,3 +97,6 @@ class TrainingConfig:
     fit: FitSettings = FitSettings()
     sample_fraction: float | None = 0.05
     seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        self.fit.check()

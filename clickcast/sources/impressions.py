@@ -12,28 +12,30 @@ _SCORING_NAMES = ("scoring_impressions", "test")
 _SUFFIXES = (".parquet", ".gz", ".csv.gz", ".csv", "")
 
 
-def read_impressions(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table or CSV log with whatever columns it has, ready for per-row work."""
-    location = SharedPath(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(f"There is no impression log at {path}")
-    if str(location).endswith(".parquet") or _holds_parquet(location):
-        return spread(spark.read.parquet(path))
-    return spread(read_csv(spark, path, required=REQUIRED_FIELDS))
+def training_log(spark: SparkSession, data_dir: str, light_work: bool = False) -> DataFrame:
+    """The labelled log of a data folder, named ``impressions`` or ``train``."""
+    return read_impressions(spark, _find(spark, data_dir, _TRAINING_NAMES), light_work)
 
 
-def _holds_parquet(location: SharedPath) -> bool:
-    return (location.first_file_name() or "").endswith(".parquet")
+def scoring_log(spark: SparkSession, data_dir: str, light_work: bool = False) -> DataFrame:
+    """The unlabelled log of a data folder, named ``scoring_impressions`` or ``test``."""
+    return read_impressions(spark, _find(spark, data_dir, _SCORING_NAMES), light_work)
 
 
-def training_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled log of a data folder, named ``impressions`` or ``train``."""
-    return read_impressions(spark, _find(spark, data_dir, _TRAINING_NAMES))
+def read_impressions(spark: SparkSession, path: str, light_work: bool = False) -> DataFrame:
+    """Read a Parquet table or CSV log with whatever columns it has.
 
-
-def scoring_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unlabelled log of a data folder, named ``scoring_impressions`` or ``test``."""
-    return read_impressions(spark, _find(spark, data_dir, _SCORING_NAMES))
+    A log that cannot be split is spread over the cores, unless only ``light_work`` is to follow.
+    """
+    location = SharedPath(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"There is no impression log at {path}")
+    names = (str(location), location.first_file_name() or "")
+    if any(name.endswith(".parquet") for name in names):
+        rows = spark.read.parquet(path)
+    else:
+        rows = read_csv(spark, path, required=REQUIRED_FIELDS)
+    return rows if light_work else spread(rows)
 
 
 def _find(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:

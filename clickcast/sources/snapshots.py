@@ -24,10 +24,12 @@ class SnapshotTable:
         self._root = SharedPath(spark, folder)
         self._schema = schema
         commits = (self._root / "commits").names()
-        latest = (self._root / f"commits/{commits[-1]}").read_json() if commits else {}
-        self.version: int = latest.get("version", 0)
-        self.notes: dict[str, Any] = latest.get("notes", {})
-        self._folders: dict[str, str] = latest.get("partitions", {})
+        self._adopt((self._root / f"commits/{commits[-1]}").read_json() if commits else {})
+
+    def _adopt(self, state: dict[str, Any]) -> None:
+        self.version: int = state.get("version", 0)
+        self.notes: dict[str, Any] = state.get("notes", {})
+        self._folders: dict[str, str] = state.get("partitions", {})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the named partitions, or of all."""
@@ -67,4 +69,4 @@ class SnapshotTable:
             "notes": self.notes | (notes or {}),
         }
         (self._root / f"commits/{state['version']:08d}.json").write_json(state)
-        self.version, self._folders, self.notes = state.values()
+        self._adopt(state)

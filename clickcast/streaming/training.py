@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions.probabilities import sigmoid, summed_log_loss
 from clickcast.jobs.training import encode
+from clickcast.model import MAX_SHIPPED_WEIGHTS
 from clickcast.operators.online import OnlineLearner
 from clickcast.operators.ranking_quality import CLASSES, class_counts, exact_auc, score_counts
 from clickcast.operators.scoring import with_margin
@@ -26,7 +27,6 @@ _PROGRESS = (
     "auc double, log_loss double"
 )
 _DESCRIPTION = "_learner.json"
-_DAYS_PER_REPORT = 32
 
 
 def online_training(
@@ -42,6 +42,8 @@ def online_training(
     """
     spark = impressions.sparkSession
     states = SharedPath(spark, f"{folder}/learner")
+    # One job judges several steps, and is sent the model of each.
+    steps_per_report = max(1, MAX_SHIPPED_WEIGHTS // spec.size)
 
     def judge_then_learn(batch: DataFrame, batch_id: int) -> None:
         arrival_day = F.col("received_at").cast("date").alias("day")
@@ -52,7 +54,7 @@ def online_training(
                 return
             learner = _load_before(spark, states, batch_id, spec)
             learner = learner or OnlineLearner.untrained(_of_day(examples, steps[0].day), spec)
-            for some_steps in batched(steps, _DAYS_PER_REPORT):
+            for some_steps in batched(steps, steps_per_report):
                 judged = []
                 for day, positives, negatives in some_steps:
                     judged.append(_margins(_of_day(examples, day), learner))

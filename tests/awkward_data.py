@@ -23,6 +23,7 @@ HOURS = [
     *(None, "", "unknown", "24023005", "24031024", "24022905", "23022905", "2024031002"),
     *("202403101130", "24031016 ", " 24031016", "2024-03-10", "99123123", "1010100", "10100"),
     *("２４０３１００２", "+4031002", "2403100\n", "1999123123", "0" * 20),
+    *("140102100", "1582101005"),
 ]
 NUMBERS = [
     *(None, "", " ", "n/a", "NaN", "Infinity", "1e999", "0x1p3", "1d", "1f", "1_0", "1,5", "١"),
@@ -86,7 +87,7 @@ def _scoring_row(rng: random.Random, row_id: str | None) -> dict:
 def _models(rng: random.Random) -> dict[str, list[dict]]:
     """Few bins, so that tokens collide; two models saved at once; one without weights."""
     hours_and_bins = {4: (5, 1), 9: (26.5, 7), 1: (40, 1000), 2: (60, 64), 3: (60, 50)}
-    fit = {"reg_param": 0.1, "elastic_net_param": 0.5, "max_iter": 9}
+    fit = {"reg_param": 0.1, "elastic_net_param": 1.5, "max_iter": 9}
     models = [
         {"model_id": key, "saved_at": START + timedelta(hours=hours), "hash_bins": bins}
         | {"intercept": rng.uniform(-1, 1), "train_pos": 2, "train_neg": 9}

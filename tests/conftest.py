@@ -1,5 +1,7 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,7 +9,11 @@ from pyspark.sql import SparkSession
 from tests import awkward_data
 
 # The tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays off.
-_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_START_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +33,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
@@ -51,3 +58,36 @@ def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward_data.write_all(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def folders(small_dir, data_dir, awkward_dir) -> dict[str, str]:
+    return {"small": small_dir, "data": data_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def concurrent_tests(request, tmp_path_factory) -> None:
+    """Run the module's ``concurrent`` tests side by side: each alone leaves most cores idle.
+
+    They may use ``tmp_path`` and wider fixtures, and must not patch anything or change settings.
+    """
+
+    def argument(test: pytest.Function, name: str):
+        given = test.callspec.params if hasattr(test, "callspec") else {}
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return given[name] if name in given else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(6) as pool:
+        for test in request.session.items:
+            if test.module is request.module and test.get_closest_marker("concurrent"):
+                names = inspect.signature(test.obj).parameters
+                test.stash[_OUTCOME] = pool.submit(test.obj, *(argument(test, n) for n in names))
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """A concurrent test has run already; report how it went."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

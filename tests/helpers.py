@@ -109,14 +109,15 @@ def stopping(owner: object, name: str, at_call: int):
     return mock.patch.object(owner, name, interrupted)
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": "2"}) as connection:
+        connection.execute("SET enable_progress_bar = false")
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
@@ -153,7 +154,7 @@ def _sort_key(row: Sequence) -> tuple:
     pairs = list(zip(row, inexact, strict=True))
     return (
         ["" if is_inexact else repr(value) for value, is_inexact in pairs],
-        [float(f"{value:.9g}") for value, is_inexact in pairs if is_inexact],
+        [float(f"{value:.12g}") for value, is_inexact in pairs if is_inexact],
     )
 
 

@@ -15,10 +15,7 @@ from clickcast.schema import CATEGORICALS
 from tests.brute_force import pairwise_auc
 from tests.helpers import assert_same_rows, read_rows, run_sql, settings
 
-
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
+on_both_data_sets = pytest.mark.parametrize("tables", ["data", "awkward"])
 
 
 def scores_by_run(folder: str) -> dict[str, np.ndarray]:
@@ -31,13 +28,17 @@ def scores_by_run(folder: str) -> dict[str, np.ndarray]:
     return {run: np.array(rows).T for run, rows in runs.items()}
 
 
+@pytest.mark.concurrent
 def test_auc_counts_a_tie_as_half(spark):
     rows = [(0.9, 1), (0.8, 0), (0.8, 1), (0.4, 1), (0.3, 0), (0.1, 0)]
     counts = score_counts(spark.createDataFrame(rows, "p double, label int"), [], "p")
     assert exact_auc(counts, []).first() == (3, 3, 7.5 / 9)
 
 
-def test_binned_auc_is_close_to_the_exact_one(spark, folder):
+@pytest.mark.concurrent
+@on_both_data_sets
+def test_binned_auc_is_close_to_the_exact_one(spark, folders, tables):
+    folder = folders[tables]
     rows, runs = evaluation.approx_roc_auc(spark, folder).collect(), scores_by_run(folder)
     assert sorted(row.run_id for row in rows) == sorted(runs)
     for row in rows:
@@ -46,7 +47,10 @@ def test_binned_auc_is_close_to_the_exact_one(spark, folder):
         assert row.auc == approx(pairwise_auc(labels, scores), abs=0.002)
 
 
-def test_score_quantiles_keep_their_rank_error(spark, folder):
+@pytest.mark.concurrent
+@on_both_data_sets
+def test_score_quantiles_keep_their_rank_error(spark, folders, tables):
+    folder = folders[tables]
     runs = defaultdict(list)
     for row in read_rows(folder, "submissions"):
         if row["id"] is not None and row["click"] is not None and 0 <= row["click"] <= 1:
@@ -61,7 +65,10 @@ def test_score_quantiles_keep_their_rank_error(spark, folder):
         assert np.sum(clicks <= score) >= (pct / 100 - 0.001) * n_rows - 1
 
 
-def test_frequent_levels_miss_none_and_add_no_rare_one(spark, folder):
+@pytest.mark.concurrent
+@on_both_data_sets
+def test_frequent_levels_miss_none_and_add_no_rare_one(spark, folders, tables):
+    folder = folders[tables]
     log = read_rows(folder, "impressions")
     counts = Counter((name, row[name] or "missing") for row in log for name in CATEGORICALS)
     rows = profiles.approx_frequent_levels(spark, folder).collect()
@@ -71,7 +78,10 @@ def test_frequent_levels_miss_none_and_add_no_rare_one(spark, folder):
         assert row.est_rows == approx(counts[row[:2]], abs=0.005 * len(log))
 
 
-def test_level_counts_are_within_five_percent(spark, folder):
+@pytest.mark.concurrent
+@on_both_data_sets
+def test_level_counts_are_within_five_percent(spark, folders, tables):
+    folder = folders[tables]
     statement = f"""
     SELECT day, column_name, count(*), count(DISTINCT level),
         sum(count(DISTINCT level) FILTER (day = first_day))
@@ -89,7 +99,9 @@ def test_level_counts_are_within_five_percent(spark, folder):
 
 
 @pytest.mark.parametrize("points_in_one_task", [calibration.MAX_POINTS_IN_ONE_TASK, 1])
-def test_sigmoids_have_no_gradient_left(spark, folder, monkeypatch, points_in_one_task):
+@on_both_data_sets
+def test_sigmoids_have_no_gradient_left(spark, folders, tables, monkeypatch, points_in_one_task):
+    folder = folders[tables]
     monkeypatch.setattr(calibration, "MAX_POINTS_IN_ONE_TASK", points_in_one_task)
     rows, runs = evaluation.sigmoid_calibration(spark, folder).collect(), scores_by_run(folder)
     assert sorted(row.run_id for row in rows) == sorted(runs)
@@ -117,7 +129,9 @@ def pooled_rates(n_rows: list[int], clicks: list[int]) -> list[float]:
 
 
 @pytest.mark.parametrize(("slices", "per_merge"), [(1, 64), (11, 2)])
-def test_isotonic_fit_equals_pooling_in_one_place(spark, folder, monkeypatch, slices, per_merge):
+@on_both_data_sets
+def test_isotonic_fit_equals_plain_pooling(spark, folders, tables, monkeypatch, slices, per_merge):
+    folder = folders[tables]
     monkeypatch.setattr(calibration, "SLICES_PER_MERGE", per_merge)
     expected = []
     for run, (labels, scores) in scores_by_run(folder).items():

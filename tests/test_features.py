@@ -9,7 +9,7 @@ from clickcast.operators.prepare import MissingColumns, ensure_id, prepare
 from clickcast.operators.sampling import class_balance, sample_rows, with_split
 from clickcast.plans import features, profiles
 from clickcast.schema import FIELDS
-from clickcast.settings import FeatureSpec, FitSettings
+from clickcast.settings import FeatureSpec, FitSettings, TrainingConfig
 from clickcast.sources.tables import read_table
 from tests.helpers import impression, read_rows, table_of, write_tables
 
@@ -111,11 +111,11 @@ def test_exploring_reports_the_columns(spark, small_dir, caplog):
     "build",
     [
         lambda: FeatureSpec(0),
-        lambda: FeatureSpec(2**31 - 1),
+        lambda: FeatureSpec(2**31),
         lambda: FeatureSpec(categoricals=()),
         lambda: FeatureSpec(time_features=("month",)),
-        lambda: FitSettings(reg_param=-1),
-        lambda: FitSettings(elastic_net_param=1.5),
+        lambda: TrainingConfig(fit=FitSettings(reg_param=-1)),
+        lambda: TrainingConfig(fit=FitSettings(elastic_net_param=1.5)),
     ],
 )
 def test_impossible_settings_are_refused(build):

@@ -16,6 +16,8 @@ from clickcast.sources.tables import read_table
 from tests.brute_force import SCORING_LOG, examples_of, line_of
 from tests.helpers import impression, read_rows, write_tables
 
+pytestmark = pytest.mark.concurrent
+
 
 def assert_like_exact_fit(row, train, validation, reg_param=0.1, l1_share=0.0, within=0.01):
     assert (row.train_pos, row.train_neg) == (train.positives, train.negatives)
@@ -24,13 +26,13 @@ def assert_like_exact_fit(row, train, validation, reg_param=0.1, l1_share=0.0, w
     return exact
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "data_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", ["small", "data", "awkward"])
 @pytest.mark.parametrize(
     ("query", "penalty"),
     [(training.fit_logistic_l2, (0.001, 0.0)), (training.fit_elastic_net, (0.01, 0.5))],
 )
-def test_weights_come_close_to_the_minimum(spark, request, tables, query, penalty):
-    folder = request.getfixturevalue(tables)
+def test_weights_come_close_to_the_minimum(spark, folders, tables, query, penalty):
+    folder = folders[tables]
     examples, rows = examples_of(folder), query(spark, folder).collect()
     assert sorted(row.slot for row in rows) == [-1, *np.unique(examples.slots)]
     fitted, exact = line_of(rows, examples.size), examples.minimiser(*penalty)
@@ -91,9 +93,9 @@ def test_training_samples_before_it_splits(spark, data_dir):
     assert row[:3] == (train.positives, train.negatives, len(validation))
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "data_dir"])
-def test_submission_comes_close_to_the_exact_models_scores(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["small", "data"])
+def test_submission_comes_close_to_the_exact_models_scores(spark, folders, tables):
+    folder = folders[tables]
     rows = training.train_then_score(spark, folder).collect()
     scoring = examples_of(folder, SCORING_LOG)
     exact = 1 / (1 + np.exp(-scoring.margins(examples_of(folder).split()[0].minimiser(0.001))))

@@ -41,6 +41,7 @@ from tests.helpers import (
 )
 
 
+@pytest.mark.concurrent
 def test_staging_a_folder_quarantines_refuses_and_can_be_rerun(spark, awkward_dir, tmp_path):
     delivered = read_rows(awkward_dir, "csv_lines")
     lines = sorted(tuple(row.values()) for row in delivered)
@@ -77,6 +78,7 @@ def test_a_stopped_merge_leaves_the_table_readable_and_resumes(spark, awkward_di
     assert_matches_sql(table, ingest_sql.UPSERT_IMPRESSIONS, awkward_dir)
 
 
+@pytest.mark.concurrent
 def test_deliveries_may_come_in_any_order_and_grow(spark, awkward_dir, tmp_path):
     deliveries, day = read_table(spark, awkward_dir, "impressions"), F.dayofmonth("received_at")
     for part in (day == 12, (day == 10) & (F.hour("received_at") < 12), F.lit(True)):
@@ -85,6 +87,7 @@ def test_deliveries_may_come_in_any_order_and_grow(spark, awkward_dir, tmp_path)
     assert_matches_sql(table, ingest_sql.UPSERT_IMPRESSIONS, awkward_dir)
 
 
+@pytest.mark.concurrent
 def test_a_merge_rewrites_only_the_days_that_it_corrects(spark, tmp_path):
     def merge(*ids_and_days) -> set[str]:
         rows = [impression(key, received_at=datetime(2024, 3, day)) for key, day in ids_and_days]
@@ -95,6 +98,7 @@ def test_a_merge_rewrites_only_the_days_that_it_corrects(spark, tmp_path):
     assert "2024-03-01" in untouched
 
 
+@pytest.mark.concurrent
 def test_merging_metric_logs_in_parts_or_twice_gives_the_same(spark, awkward_dir, tmp_path):
     runs, logs = (read_table(spark, awkward_dir, name) for name in ("trial_runs", "metric_logs"))
     for part in (logs.where("step > 0"), logs, logs):
@@ -103,6 +107,7 @@ def test_merging_metric_logs_in_parts_or_twice_gives_the_same(spark, awkward_dir
     assert_matches_sql(table.drop("action"), expected, awkward_dir)
 
 
+@pytest.mark.concurrent
 def test_a_submission_goes_to_a_folder_named_by_time(spark, awkward_dir, tmp_path):
     rows = scoring_plans.batch_inference(spark, awkward_dir, str(tmp_path), single_file=True)
     [folder] = (tmp_path / "submissions").iterdir()
@@ -112,6 +117,7 @@ def test_a_submission_goes_to_a_folder_named_by_time(spark, awkward_dir, tmp_pat
     assert [(key, float(p)) for key, p in lines] == [(key or "", p) for key, p in rows.collect()]
 
 
+@pytest.mark.concurrent
 def test_scoring_without_a_model_fails_clearly(spark, tmp_path):
     folder = write_tables(tmp_path, saved_models=[], model_weights=[], scoring_impressions=[])
     with pytest.raises(ModelNotFound):
@@ -134,6 +140,7 @@ def test_backfill_skips_finished_days_and_redoes_one_on_request(spark, awkward_d
     assert_matches_sql(table, scoring_sql.BACKFILL_SCORES, awkward_dir)
 
 
+@pytest.mark.concurrent
 def test_the_leaderboard_file_is_in_rank_order_and_replaced(spark, tmp_path):
     listed = [
         ("r1", ["sweep"], {"val_auc": 0.74}, "10:00"),
@@ -156,6 +163,7 @@ def test_the_leaderboard_file_is_in_rank_order_and_replaced(spark, tmp_path):
         assert [line[:3] for line in lines] == expected
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("query", "pattern"),
     [
@@ -172,6 +180,7 @@ def test_publishing_again_replaces_the_submission(spark, awkward_dir, tmp_path,
     assert sum(len(lines) - 1 for lines in files) == n_rows
 
 
+@pytest.mark.concurrent
 def test_nothing_is_published_if_no_run_qualifies(spark, awkward_dir, tmp_path):
     tables = (read_table(spark, awkward_dir, name) for name in ("submissions", "trial_runs"))
     assert publishing.publish_best(*tables, str(tmp_path), tag="unknown").count() == 0
@@ -207,6 +216,7 @@ def test_a_stopped_sweep_resumes_and_publishes_its_winner(spark, small_dir, tmp_
     assert json.loads((folder / "metrics.json").read_text()) == winner.summary
 
 
+@pytest.mark.concurrent
 def test_a_sweep_without_both_classes_records_trials_without_auc(spark, tmp_path):
     folder = write_tables(tmp_path, impressions=[impression()], scoring_impressions=[])
     rows = training.hyperparameter_sweep(spark, folder, n_trials=2).collect()
@@ -219,9 +229,10 @@ WITH_FEEDBACK = f"""(
     FROM scoring_impressions WHERE id IS NOT NULL)"""
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_a_refit_reaches_the_minimum(spark, request, tmp_path, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.concurrent
+@pytest.mark.parametrize("tables", ["small", "awkward"])
+def test_a_refit_reaches_the_minimum(spark, folders, tmp_path, tables):
+    folder = folders[tables]
     [row] = training.refit_with_feedback(spark, folder, str(tmp_path)).collect()
     base = ModelRegistry.open(spark, folder).latest()
     examples = examples_of(folder, WITH_FEEDBACK, base.spec.hash_bins)

@@ -8,6 +8,8 @@ import pytest
 from clickcast import plans
 from tests.helpers import assert_matches_sql
 
+pytestmark = pytest.mark.concurrent
+
 
 def _stated_queries():
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
@@ -18,8 +20,8 @@ def _stated_queries():
                     yield pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+@pytest.mark.parametrize("tables", ["data", "awkward"])
 @pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_matches_its_statement(spark, request, query, statement, tables):
-    folder = request.getfixturevalue(tables)
+def test_query_matches_its_statement(spark, folders, query, statement, tables):
+    folder = folders[tables]
     assert_matches_sql(query(spark, folder), statement, folder)

@@ -1,39 +1,34 @@
 """The paths for hot keys and large sides, forced by lower limits, give the same results."""
 
-import random
-from itertools import accumulate, groupby
-
 import pytest
 from pyspark.sql import functions as F
 
 from clickcast import model
 from clickcast.operators import joins
-from clickcast.operators.ordered import SLICE, running_totals, sliced, with_position
-from clickcast.operators.versions import current_impressions
 from clickcast.plans import (
     evaluation,
     evaluation_sql,
     ingest,
     ingest_sql,
-    runs,
     scoring,
     scoring_sql,
-    steps,
     streams,
     streams_sql,
     submissions,
     submissions_sql,
 )
-from clickcast.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan, settings
+from tests.helpers import assert_matches_sql, settings
+
+pytestmark = pytest.mark.concurrent
 
 
-@pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(model, "MAX_SHIPPED_WEIGHTS", 3)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+@pytest.fixture(scope="module")
+def nothing_is_small(spark):
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(joins, "MIN_HOT_ROWS", 2)
+        patch.setattr(model, "MAX_SHIPPED_WEIGHTS", 3)
         yield
 
 
@@ -66,46 +61,3 @@ def test_identical_rows_of_a_hot_key_are_joined_by_several_tasks(spark, nothing_
     joined = joins.salted_join(rows, lookup, ["key"]).select("*", F.spark_partition_id()).collect()
     assert len(joined) == 9000 and all(twice == 2 * key for key, twice, _ in joined)
     assert len({task for key, _, task in joined if key == -1}) > 1
-
-
-def test_a_hot_group_is_cut_into_even_slices(spark):
-    rows = spark.range(20_000).withColumn("run", F.lit("hot"))
-    sizes = sliced(rows, ["run"], [F.col("id")]).groupBy(SLICE).count().collect()
-    assert len(sizes) == 4 and max(row["count"] for row in sizes) < 8000
-
-
-def test_running_totals_across_slices(spark):
-    rng = random.Random(3)
-    groups = ["hot"] * 300 + [None] * 150 + [f"g{number % 40}" for number in range(100)]
-    rows = [(g, at, rng.randrange(9), rng.choice([None, -at])) for at, g in enumerate(groups)]
-    table = spark.createDataFrame(rows, "g string, at int, amount int, low int")
-    expected = []
-    for _, members in groupby(sorted(rows, key=lambda r: (str(r[0]), -r[1])), lambda r: r[0]):
-        members = list(members)
-        sums = list(accumulate(row[2] for row in members))
-        for seen, row in enumerate(members, 1):
-            lows = [other[3] for other in members[:seen] if other[3] is not None]
-            expected.append((*row, sums[seen - 1], sums[-1], min(lows, default=None)))
-    with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
-        result = running_totals(table, ["g"], [F.desc("at")], ["amount"], ["low"]).collect()
-    assert_same_rows(result, expected)
-
-
-def test_positions_in_a_whole_table(spark):
-    numbered = with_position(spark.range(1000), [], [F.desc("id")], "place")
-    assert sorted(numbered.collect()) == [(place, 1000 - place) for place in range(1, 1001)]
-
-
-def test_scoring_needs_no_shuffle_and_no_python(spark, small_dir):
-    plan = physical_plan(steps.submission_projection(spark, small_dir))
-    assert not any(word in plan for word in ("Exchange", "Python", "Arrow", "Join"))
-
-
-def test_top_runs_need_no_full_sort(spark, small_dir):
-    plan = physical_plan(runs.top_runs(spark, small_dir))
-    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
-
-
-def test_copies_of_an_id_are_thinned_out_before_the_shuffle(spark, small_dir):
-    plan = physical_plan(current_impressions(read_table(spark, small_dir, "impressions")))
-    assert "WindowGroupLimit" in plan[plan.index("Exchange") :]

@@ -1,3 +1,4 @@
+import math
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -21,7 +22,14 @@ from clickcast.sources.models import ModelNotFound, ModelRegistry, load_model, s
 from clickcast.sources.run_log import append_runs, read_runs
 from clickcast.sources.snapshots import SnapshotTable
 from clickcast.sources.tables import read_table, spread
-from tests.helpers import assert_same_rows, settings, table_of, write_csv_file
+from tests.helpers import (
+    assert_same_rows,
+    impression,
+    read_rows,
+    settings,
+    table_of,
+    write_csv_file,
+)
 
 
 @pytest.mark.parametrize("name", ["log.csv", "log.gz"])
@@ -37,8 +45,9 @@ def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
     write_csv_file(tmp_path / "one file.csv", [{"a": "1", "b": "2"}], ["a", "b"])
     write_csv_file(tmp_path / "two+[2].csv.gz", [{"a": "3", "b": "4", "c": "5"}], ["c", "B", "A"])
     (tmp_path / "three.csv").write_text("\N{BYTE ORDER MARK}b,a\n7,6\n", encoding="utf-8")
-    rows = read_csv(spark, str(tmp_path)).select("a", "b").collect()
-    assert sorted(rows) == [("1", "2"), ("3", "4"), ("6", "7")]
+    rows = read_csv(spark, str(tmp_path)).select("a", "b", "c").collect()
+    assert sorted(rows) == [("1", "2", None), ("3", "4", "5"), ("6", "7", None)]
+    assert read_csv(spark, str(tmp_path), required=["a", "c"]).columns == ["a", "b"]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
@@ -52,7 +61,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_a_gzip_file_is_spread_over_the_cores(spark, tmp_path):
-    rows = ({"a": f"{number**7 % 10**30:x}"} for number in range(100_000))
+    rows = ({"a": f"{number**7 % 10**30:x}"} for number in range(200_000))
     write_csv_file(tmp_path / "train.gz", rows, ["a"])
     tasks = spread(read_csv(spark, str(tmp_path / "train.gz"))).select(F.spark_partition_id())
     assert tasks.distinct().count() == spark.sparkContext.defaultParallelism
@@ -84,6 +93,15 @@ def test_a_large_model_can_be_saved_over_itself(spark, awkward_dir, tmp_path, mo
     assert sorted(load_model(spark, str(tmp_path)).weights.frame(spark).collect()) == weights
 
 
+def test_scoring_costs_nothing_for_empty_bins(spark, awkward_dir):
+    bins = 2**31 - 1
+    entry = read_rows(awkward_dir, "saved_models")[0] | {"hash_bins": bins, "intercept": 0.0}
+    weight = {"model_id": entry["model_id"], "slot": bins, "weight": math.log(3)}
+    tables = table_of(spark, "saved_models", [entry]), table_of(spark, "model_weights", [weight])
+    rows = table_of(spark, "scoring_impressions", [impression(c14="1")])
+    assert score(rows, ModelRegistry(*tables).latest()).first().click == pytest.approx(0.75)
+
+
 def test_model_errors_are_raised(spark, awkward_dir, tmp_path):
     with pytest.raises(ModelNotFound, match="train one first"):
         load_model(spark, str(tmp_path))

@@ -19,6 +19,8 @@ from clickcast.streaming.training import online_training
 from tests.brute_force import examples_of, line_of
 from tests.helpers import Stop, assert_matches_sql, assert_same_rows, read_rows, write_rows
 
+pytestmark = pytest.mark.concurrent
+
 
 class Feed:
     """Delivers the tables of a folder as three files each, their rows in random order."""
