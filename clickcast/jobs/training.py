@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.functions.codegen import unfused
 from clickcast.functions.draws import in_validation
 from clickcast.functions.fields import label
 from clickcast.model import ClickModel
-from clickcast.operators.features import unfused, with_hashed
+from clickcast.operators.features import with_hashed
 from clickcast.operators.fitting import Fit, fit_model
 from clickcast.operators.prepare import input_columns, prepare, require_columns
 from clickcast.operators.ranking_quality import exact_auc, score_counts

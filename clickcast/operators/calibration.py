@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickcast.functions.probabilities import logit, sigmoid
 from clickcast.operators.blocks import expit
 from clickcast.operators.joins import sized_join
-from clickcast.operators.ordered import SLICE, sliced
+from clickcast.operators.ordered import SLICE, one_task_per_slice, sliced
 from clickcast.sources.workspace import materialize
 
 # A run with more distinct scores than this is fitted by many tasks instead of one.
@@ -172,7 +172,7 @@ def fit_isotonic(counts: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("run_id", SLICE).orderBy("probability", F.asc_nulls_first("n_rows"))
     return (
-        slices.unionByName(markers, allowMissingColumns=True)
+        one_task_per_slice(slices.unionByName(markers, allowMissingColumns=True))
         .select(*points.columns, F.last("calibrated", True).over(so_far).alias("calibrated"))
         .where(F.col("n_rows").isNotNull())
     )

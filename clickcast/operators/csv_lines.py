@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.functions.codegen import unfused
 from clickcast.functions.csv_text import (
     CSV_TYPES,
     count_fields,
@@ -98,7 +99,7 @@ class CsvDelivery:
             F.expr(f"nullif(get(fields, places[{at}]), '') AS {name}")
             for at, name in enumerate(FIELDS)
         )
-        rows = split.select("file_name", "line_no", *values)
+        rows = split.select("file_name", unfused(F.col("line_no")).alias("line_no"), *values)
         return rows.withColumn("day", code_date(F.col("hour")))
 
     def _accepted(self, status: str) -> DataFrame:

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.functions.codegen import unfused
 from clickcast.functions.fields import level, number, text, token
 from clickcast.functions.hour_codes import hour_start, weekday
 from clickcast.functions.probabilities import sigmoid
 from clickcast.model import ClickModel
-from clickcast.operators.features import unfused, with_token_slot
+from clickcast.operators.features import with_token_slot
 from clickcast.operators.prepare import has_column, level_counts, prepare
 from clickcast.operators.scoring import magnitude_terms, with_margin, with_weights
 from clickcast.sources.workspace import materialize
@@ -92,7 +93,7 @@ def mismatch_shifts(rows: DataFrame, model: ClickModel) -> DataFrame:
     """How far each mismatch moves the scores, measured in one scan."""
     spec = model.spec
     given_day = [F.col("day_of_week").try_cast("int")] if has_column(rows, "day_of_week") else []
-    iso_day = F.coalesce(*given_day, weekday(hour_start(text("hour")), monday_first=True))
+    iso_day = unfused(F.coalesce(*given_day, weekday(hour_start(text("hour")), monday_first=True)))
     raw = [text(name).alias(f"raw_{name}") for name in spec.categoricals]
     scored = with_margin(prepare(rows, spec, iso_day.alias("iso_day"), *raw), model, "intended")
     scored = scored.withColumn("trained_day", F.col("day_of_week"))

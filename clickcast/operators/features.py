@@ -10,6 +10,7 @@ from pyspark.ml.feature import FeatureHasher, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.functions.codegen import unfused
 from clickcast.functions.fields import quoted
 from clickcast.settings import FeatureSpec
 
@@ -31,17 +32,9 @@ def with_token_slot(rows: DataFrame, token: Column, hash_bins: int, name: str) -
     """
     hasher = HashingTF(inputCol="_token", outputCol="_vector", numFeatures=hash_bins)
     hashed = hasher.transform(rows.withColumn("_token", F.array(token)))
-    return hashed.select(*rows.columns, sparse_slots("_vector")[0].alias(name))
-
-
-def unfused(value: Column) -> Column:
-    """The value as it is, in a form that has its projection compiled in small pieces.
-
-    Spark fuses a scan and its projections into one generated method, and the JVM never compiles
-    a method of over 8,000 bytes. Preparing and hashing together come close to that, and beyond it
-    they run at half the speed. A projection with a higher-order function in it is not fused.
-    """
-    return F.transform(F.array(value), lambda same: same)[0]
+    # Were the slot nullable, a join on it would infer a filter that hashes before any aggregation.
+    slot = F.coalesce(sparse_slots("_vector")[0], F.lit(0))
+    return hashed.select(*rows.columns, slot.alias(name))
 
 
 def sparse_slots(vector: str) -> Column:

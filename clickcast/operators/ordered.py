@@ -23,6 +23,12 @@ def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataF
     return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(slices: DataFrame) -> DataFrame:
+    """Partition for a window within slices. Hashing would give some tasks several and some none."""
+    tasks = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return slices.repartitionById(tasks, SLICE)
+
+
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],
@@ -40,7 +46,7 @@ def running_totals(
     whole = Window.partitionBy(*by, SLICE)
     so_far = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = whole.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = slices.select(
+    within = one_task_per_slice(slices).select(
         "*",
         *(F.sum(name).over(so_far).alias(f"running_{name}") for name in sums),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in sums),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcast.operators.joins import salted_join
-from clickcast.operators.ordered import SLICE, running_totals, sliced
+from clickcast.operators.ordered import SLICE, one_task_per_slice, running_totals, sliced
 from clickcast.sources.workspace import materialize
 
 CLASSES = ("positives", "negatives")
@@ -40,7 +40,7 @@ def exact_auc(counts: DataFrame, by: Sequence[str], totals: Sequence[str] = ())
     in ``totals`` are summed along the way.
     """
     slices = sliced(_with_tied_pairs(counts), by, [F.col("score")])
-    per_slice = _merge_ascending(slices, [*by, SLICE], "score", totals)
+    per_slice = _merge_ascending(one_task_per_slice(slices), [*by, SLICE], "score", totals)
     groups = _merge_ascending(per_slice, by, SLICE, totals)
     return groups.select(*by, *CLASSES, _share_won().alias("auc"), *totals)
 

@@ -3,13 +3,14 @@ from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
 
-from clickcast.operators.ordered import SLICE, running_totals, sliced, with_position
+from clickcast.operators.ordered import one_task_per_slice, running_totals, sliced, with_position
 from tests.helpers import assert_same_rows, settings
 
 
-def test_a_hot_group_is_cut_into_even_slices(spark):
+def test_a_hot_group_is_shared_evenly_among_the_tasks(spark):
     rows = spark.range(20_000).withColumn("run", F.lit("hot"))
-    sizes = sliced(rows, ["run"], [F.col("id")]).groupBy(SLICE).count().collect()
+    slices = one_task_per_slice(sliced(rows, ["run"], [F.col("id")]))
+    sizes = slices.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
     assert len(sizes) == 4 and max(row["count"] for row in sizes) < 8000
 
 
