@@ -24,8 +24,7 @@ from clickcast.schema import SWEEP_TAG, TUNED_SETTINGS
 from clickcast.settings import DEFAULT_SEED, FeatureSpec, FitSettings, TrainingConfig
 from clickcast.sources.files import SharedPath
 from clickcast.sources.models import load_model, save_model
-from clickcast.sources.run_log import RUN_SCHEMA, append_runs, read_runs
-from clickcast.sources.tables import small_frame
+from clickcast.sources.run_log import read_runs, record_run
 from clickcast.sources.workspace import check_writable
 
 _log = logging.getLogger(__name__)
@@ -113,6 +112,9 @@ class Tuner:
         A sweep's id follows from its search and seed. Started again on the same output folder, it
         finds its finished trials in the run log and runs only the others.
         """
+        if n_trials < 1:
+            raise ValueError("A sweep needs at least one trial")
+        check_writable(self._spark, self._output_dir)
         identity = f"{type(search).__name__} {dict(search.space)} {self._seed}"
         sweep_id = hashlib.sha256(identity.encode()).hexdigest()[:8]
         trials = self._finished(sweep_id)
@@ -173,7 +175,7 @@ class Tuner:
             "summary": trial.summary,
             "created_at": datetime.now(UTC).isoformat(timespec="microseconds"),
         }
-        append_runs(small_frame(self._spark, [run], RUN_SCHEMA), self.run_log)
+        record_run(self._spark, run, self.run_log)
         _log.info("Trial %s finished: %s", trial.run_id, trial.summary)
 
     def _runs_of(self, sweep_id: str) -> DataFrame:

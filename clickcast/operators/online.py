@@ -8,11 +8,13 @@ slot (Agarwal et al., "A Reliable Effective Terascale Linear Learning System", 2
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickcast.model import INTERCEPT_SLOT, ClickModel, LocalWeights
 from clickcast.operators.blocks import SparseBlock, expit, task_limit
@@ -23,6 +25,21 @@ from clickcast.settings import FeatureSpec, FitSettings
 LEARNING_RATE = 0.1
 _ROWS_PER_UPDATE = 128
 
+# For judging, rows are counted in at most 40,001 bands of their margin.
+_BAND_WIDTH = 0.001
+_MARGIN_RANGE = 20
+
+# A task reports what it learnt by slot, and how the rows were predicted by band.
+_SUMS = ("gained", "pull", "positives", "negatives", "loss")
+_TASK_RESULT = pa.schema({"slot": "int64", "band": "int64"} | dict.fromkeys(_SUMS, "float64"))
+
+
+class Quality(NamedTuple):
+    """How well some rows were predicted. ``auc`` is None unless they have both classes."""
+
+    auc: float | None
+    log_loss: float
+
 
 @dataclass(frozen=True, eq=False)
 class OnlineLearner:
@@ -53,32 +70,35 @@ class OnlineLearner:
         # A magnitude that is still constant, such as the weekday, must not be blown up later.
         return cls(spec, centres, [max(spread, 1.0) for spread in spreads], zeros, zeros)
 
-    def learn(self, examples: DataFrame, positives: int, negatives: int) -> "OnlineLearner":
-        """The learner after one pass over prepared, labelled rows with these class counts."""
-        standardised = {
-            name: (magnitude(name) - centre) / spread
-            for name, centre, spread in zip(
-                self.spec.magnitudes, self.centres, self.spreads, strict=True
-            )
-        }
-        vectors = with_intercept(labelled_vectors(examples.withColumns(standardised), self.spec))
-        gained = F.sum("gained")
-        mixed = (
-            vectors.coalesce(task_limit(examples.sparkSession, positives + negatives))
-            .mapInArrow(self._pass_over, "slot bigint, weight double, gained double")
-            .groupBy("slot")
-            .agg(F.sum(F.col("weight") * F.col("gained")) / gained, gained)
+    def judge_and_learn(
+        self, examples: DataFrame, positives: int, negatives: int
+    ) -> tuple[Quality, "OnlineLearner"]:
+        """How well this learner predicts some rows, and the learner that has learnt them.
+
+        Both come from one pass. The rows are prepared and labelled, with the given class counts.
+        """
+        scales = zip(self.spec.magnitudes, self.centres, self.spreads, strict=True)
+        scaled = {name: (magnitude(name) - centre) / spread for name, centre, spread in scales}
+        totals = (
+            with_intercept(labelled_vectors(examples.withColumns(scaled), self.spec))
+            .coalesce(task_limit(examples.sparkSession, positives + negatives))
+            .mapInArrow(self._pass_over, from_arrow_schema(_TASK_RESULT))
+            .groupBy("slot", "band")
+            .agg(*(F.sum(name).alias(name) for name in _SUMS))
+            .toArrow()
         )
-        slots, new_weights, gains = (column.to_numpy() for column in mixed.toArrow().columns)
+        learnt = totals.select(["slot", "gained", "pull"]).drop_null()
+        slots, gained, pull = (column.to_numpy() for column in learnt.columns)
         weights, squares = self.weights.copy(), self.squares.copy()
-        weights[slots] = new_weights
-        squares[slots] += gains
+        weights[slots] = pull / gained
+        squares[slots] += gained
         counts = {"positives": self.positives + positives, "negatives": self.negatives + negatives}
-        return replace(self, weights=weights, squares=squares, **counts)
+        return _quality(totals), replace(self, weights=weights, squares=squares, **counts)
 
     def _pass_over(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, squares = self.weights.copy(), self.squares.copy()
         for batch in batches:
+            yield self._judged(SparseBlock.from_batch(batch))
             for start in range(0, batch.num_rows, _ROWS_PER_UPDATE):
                 block = SparseBlock.from_batch(batch.slice(start, _ROWS_PER_UPDATE))
                 errors = expit(block.dot(weights)) - block.labels
@@ -86,26 +106,48 @@ class OnlineLearner:
                 gradient = block._replace(slots=places).weighted_sum(errors, len(slots))
                 squares[slots] += gradient**2
                 weights[slots] -= LEARNING_RATE * gradient / (1 + np.sqrt(squares[slots]))
-        gained = squares - self.squares
-        slots = np.flatnonzero(gained)
-        yield pa.record_batch({"slot": slots, "weight": weights[slots], "gained": gained[slots]})
-
-    def rate_model(self) -> ClickModel:
-        """The model as learnt, without class weights: its scores estimate the click rate."""
-        weights = self.weights[:INTERCEPT_SLOT].copy()
-        weights[self.spec.hash_bins :] /= self.spreads
-        intercept = self.weights[INTERCEPT_SLOT] - weights[self.spec.hash_bins :] @ self.centres
+        slots = np.flatnonzero(squares != self.squares)
+        gained = squares[slots] - self.squares[slots]
+        yield _task_result(slot=slots, gained=gained, pull=gained * weights[slots])
+
+    def _judged(self, block: SparseBlock) -> pa.RecordBatch:
+        margins = block.dot(self.weights)
+        banded = np.floor(np.clip(margins, -_MARGIN_RANGE, _MARGIN_RANGE) / _BAND_WIDTH)
+        bands, places = np.unique(banded.astype(np.int64), return_inverse=True)
+        return _task_result(
+            band=bands,
+            positives=np.bincount(places, block.labels),
+            negatives=np.bincount(places, 1 - block.labels),
+            loss=np.bincount(places, np.logaddexp(0, margins) - block.labels * margins),
+        )
+
+    def model(self) -> ClickModel:
+        """The model so far, which can stand in for one that was fitted in a batch.
+
+        It was learnt without class weights, so its intercept is shifted to balanced classes.
+        """
+        weights, bins = self.weights[:INTERCEPT_SLOT].copy(), self.spec.hash_bins
+        weights[bins:] /= self.spreads
+        balance = math.log(max(self.negatives, 1) / max(self.positives, 1))
         return ClickModel(
             spec=self.spec,
             fit=FitSettings(reg_param=0.0, max_iter=1),
-            intercept=float(intercept),
+            intercept=float(self.weights[INTERCEPT_SLOT] - weights[bins:] @ self.centres + balance),
             weights=LocalWeights.from_dense(weights),
             train_pos=self.positives,
             train_neg=self.negatives,
         )
 
-    def balanced_model(self) -> ClickModel:
-        """The model shifted to balanced classes, so that it can stand in for a batch-fitted one."""
-        model = self.rate_model()
-        shift = math.log(max(self.negatives, 1) / max(self.positives, 1))
-        return replace(model, intercept=model.intercept + shift)
+
+def _task_result(**columns: np.ndarray) -> pa.RecordBatch:
+    nulls = pa.nulls(len(next(iter(columns.values()))))
+    filled = {name: columns.get(name, nulls) for name in _TASK_RESULT.names}
+    return pa.record_batch(filled).cast(_TASK_RESULT)
+
+
+def _quality(totals: pa.Table) -> Quality:
+    bands = totals.select(["band", "positives", "negatives", "loss"]).drop_null().sort_by("band")
+    _, positives, negatives, loss = (column.to_numpy() for column in bands.columns)
+    pairs = positives.sum() * negatives.sum()
+    wins = np.sum(positives * (np.cumsum(negatives) - negatives / 2))
+    return Quality(wins / pairs if pairs else None, loss.sum() / np.sum(positives + negatives))

@@ -56,8 +56,8 @@ class RidgeProblem:
         census = self.census
         weights = model.weights.at(census.slots)
         scaled = weights[census.varies] * census.scales
-        constant = weights[~census.varies] @ census.least[~census.varies]
-        intercept = model.intercept + constant + scaled @ self._means
+        constant = _dot(weights[~census.varies], census.least[~census.varies])
+        intercept = model.intercept + constant + _dot(scaled, self._means)
         return self._evaluate(np.append(scaled * self._spreads, intercept))
 
     def model_at(self, position: Position) -> ClickModel:
@@ -74,12 +74,12 @@ class RidgeProblem:
         The penalty makes the objective strongly convex, so the gradient bounds the remaining gap.
         """
         steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
-        while here.gradient @ here.gradient > 2 * self._fit.reg_param * self._fit.tolerance:
+        while _dot(here.gradient, here.gradient) > 2 * self._fit.reg_param * self._fit.tolerance:
             there = self._line_search(here, _direction(here.gradient, steps))
             if there is None:
                 return
             moved, turned = there.point - here.point, there.gradient - here.gradient
-            if moved @ turned > 0:
+            if _dot(moved, turned) > 0:
                 steps.append((moved, turned))
             here = there
             yield here
@@ -87,14 +87,14 @@ class RidgeProblem:
     def _line_search(self, here: Position, step: np.ndarray) -> Position | None:
         for _ in range(_MAX_HALVINGS):
             there = self._evaluate(here.point + step)
-            if there.objective < here.objective + 1e-4 * (here.gradient @ step):
+            if there.objective < here.objective + 1e-4 * _dot(here.gradient, step):
                 return there
             step = step / 2
         return None
 
     def _unstandardised(self, point: np.ndarray) -> tuple[np.ndarray, float]:
         scaled = point[:-1] / self._spreads
-        return scaled, float(point[-1] - scaled @ self._means)
+        return scaled, float(point[-1] - _dot(scaled, self._means))
 
     def _evaluate(self, point: np.ndarray) -> Position:
         (scaled, intercept), ratio = self._unstandardised(point), self.census.ratio
@@ -109,7 +109,7 @@ class RidgeProblem:
         (loss, error), slopes = np.split(self._weighted_mean(loss_and_slopes), [2])
         penalised, strength = point[:-1], self._fit.reg_param
         gradient = (slopes - error * self._means) / self._spreads + strength * penalised
-        objective = loss + strength / 2 * (penalised @ penalised)
+        objective = loss + strength / 2 * _dot(penalised, penalised)
         return Position(point, float(loss), float(objective), np.append(gradient, error))
 
     def _weighted_mean(self, block_sum: Callable[[SparseBlock], np.ndarray]) -> np.ndarray:
@@ -151,6 +151,11 @@ def ridge_problem(
         yield RidgeProblem(blocks, census, spec, fit)
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike ``@``, this wakes no BLAS threads, which would spin while Spark runs the next job."""
+    return float(np.einsum("i,i", left, right))
+
+
 def _unpack(batch: pa.RecordBatch) -> Iterator[SparseBlock]:
     for at in range(batch.num_rows):
         parts = (np.frombuffer(batch[name][at].as_buffer(), t) for name, t in _BLOCK_TYPES.items())
@@ -168,10 +173,11 @@ def _direction(gradient: np.ndarray, steps: deque[tuple[np.ndarray, np.ndarray]]
         return -gradient
     direction, shares = -gradient, []
     for moved, turned in reversed(steps):
-        shares.append((moved @ direction) / (moved @ turned))
+        shares.append(_dot(moved, direction) / _dot(moved, turned))
         direction = direction - shares[-1] * turned
     moved, turned = steps[-1]
-    direction = direction * (moved @ turned) / (turned @ turned)
+    direction = direction * _dot(moved, turned) / _dot(turned, turned)
     for moved, turned in steps:
-        direction = direction + moved * (shares.pop() - (turned @ direction) / (moved @ turned))
+        overshoot = _dot(turned, direction) / _dot(moved, turned)
+        direction = direction + (shares.pop() - overshoot) * moved
     return direction

@@ -23,7 +23,11 @@ _PRODUCTS = "_products"
 def score(rows: DataFrame, model: ClickModel, *keep: str) -> DataFrame:
     """The ``keep`` columns of raw rows and ``click``, the model's score."""
     scored = with_margin(prepare(rows, model.spec, *keep), model)
-    return scored.select(*keep, sigmoid(F.col("margin")).alias("click"))
+    return scored.select(*keep, _click())
+
+
+def _click() -> Column:
+    return sigmoid(F.col("margin")).alias("click")
 
 
 def with_margin(prepared: DataFrame, model: ClickModel, name: str = "margin") -> DataFrame:
@@ -136,9 +140,13 @@ def score_as_of_arrival(rows: DataFrame, history: Sequence[ClickModel], *keep: s
     arrived = F.col("received_at")
     starts = [F.lit(model.saved_at.isoformat()).cast("timestamp_ntz") for model in history]
     parts = [_unscored(rows.where(arrived < starts[0]) if starts else rows, keep, "click")]
+    specs = {model.spec.preparation: model.spec for model in history}
+    kept = dict.fromkeys([*keep, "received_at"])
+    prepared = {preparation: prepare(rows, spec, *kept) for preparation, spec in specs.items()}
     for model, (start, end) in zip(history, pairwise([*starts, None]), strict=True):
         in_use = arrived >= start if end is None else (arrived >= start) & (arrived < end)
-        parts.append(score(rows.where(in_use), model, *keep).select("*", model_id(model)))
+        scored = with_margin(prepared[model.spec.preparation].where(in_use), model)
+        parts.append(scored.select(*keep, model_id(model), _click()))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -107,6 +107,7 @@ def write_csv(
     ``single_file`` is for consumers that take only one. The rows are still computed in parallel,
     but a single task writes them.
     """
+    SharedPath(rows.sparkSession, folder).check_replaceable()
     if single_file:
         rows = rows.repartition(1)
         rows = rows.sortWithinPartitions(order_by) if order_by else rows

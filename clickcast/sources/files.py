@@ -55,6 +55,13 @@ class SharedPath:
                 return name
         return None
 
+    def check_replaceable(self) -> None:
+        """Fail unless the path is unused or is Spark's output, so a wrong path wipes nothing."""
+        if (self / "_SUCCESS").exists():
+            return
+        if any(not name.startswith("part-") and "=" not in name for name in self.names()):
+            raise FileExistsError(f"Will not replace {self}: it is not an earlier job's output")
+
     def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:
@@ -62,14 +69,14 @@ class SharedPath:
         finally:
             stream.close()
 
-    def write_json(self, content: Any) -> None:
+    def write_json(self, content: Any, indent: int | None = 2) -> None:
         """Create the file under a hidden name and rename it, so nobody reads half of it."""
         if self.exists():
             raise FileExistsError(f"{self} exists already")
         draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, indent=2, allow_nan=False).encode())
+            stream.write(json.dumps(content, indent=indent, allow_nan=False).encode())
         finally:
             stream.close()
         if not self._files.rename(draft._path, self._path):

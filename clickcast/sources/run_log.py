@@ -1,5 +1,10 @@
 """The run log: one JSON record for each training run, with its tags, settings and metrics."""
 
+import uuid
+from collections.abc import Mapping
+from typing import Any
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcast.schema import TABLE_SCHEMAS
@@ -9,16 +14,22 @@ from clickcast.sources.tables import small_frame
 RUN_SCHEMA = TABLE_SCHEMAS["trial_runs"]
 
 
+def record_run(spark: SparkSession, run: Mapping[str, Any], folder: str) -> None:
+    """Add one run, in a file named by its id: it is logged whole or not at all, and only once."""
+    name = f"run-{quote(run['run_id'], safe='')}.json"
+    (SharedPath(spark, folder) / name).write_json(run, indent=None)
+
+
 def append_runs(runs: DataFrame, folder: str) -> None:
-    """Add the runs in new files; earlier records are not touched. Use one writer at a time."""
-    runs.write.json(folder, mode="append", ignoreNullFields=False)
+    """Add a table of runs, in a new subfolder, so that neither records nor writers collide."""
+    runs.write.json(f"{folder}/append-{uuid.uuid4().hex}", ignoreNullFields=False)
 
 
 def read_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged run; none if the log has not been started. A damaged record fails the read."""
     if not SharedPath(spark, folder).exists():
         return small_frame(spark, [], RUN_SCHEMA)
-    return spark.read.schema(RUN_SCHEMA).json(folder, mode="FAILFAST")
+    return spark.read.schema(RUN_SCHEMA).json(folder, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def open_runs(spark: SparkSession, path: str) -> DataFrame:

@@ -79,6 +79,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the whole table at the path."""
+    SharedPath(rows.sparkSession, path).check_replaceable()
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 

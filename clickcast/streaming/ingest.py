@@ -7,11 +7,12 @@ from clickcast.functions.hour_codes import code_date
 from clickcast.operators.joins import sized_join
 from clickcast.operators.versions import row_digest
 from clickcast.schema import FIELDS, text_columns
-from clickcast.sources.tables import distinct_days, read_days
+from clickcast.sources.tables import distinct_days, read_days, replace_partitions
 from clickcast.sources.workspace import cached
 from clickcast.streaming.base import StreamJob, result_path
 
 _SCHEMA = f"{text_columns(FIELDS)}, day date"
+_DIGESTS = "digest binary, batch int"
 
 
 def stage_once(impressions: DataFrame, folder: str) -> StreamJob:
@@ -19,17 +20,19 @@ def stage_once(impressions: DataFrame, folder: str) -> StreamJob:
 
     The table itself tells what has been seen, so there is no ever-growing stream state. Copies
     of a row share its day, and a batch reads only the digests of the days that it has rows for.
+    Within a day each batch has its own folder, which a second attempt at it replaces.
     """
     table = result_path(folder)
 
     def store_new_rows(batch: DataFrame, batch_id: int) -> None:
         extras = {"day": code_date(F.col("hour")), "digest": row_digest()}
         with cached(batch.distinct().withColumns(extras)) as rows:
-            known = read_days(rows.sparkSession, table, "digest binary", distinct_days(rows))
+            stored = read_days(rows.sparkSession, table, _DIGESTS, distinct_days(rows))
             new = rows
-            if known.inputFiles():
+            if stored.inputFiles():
+                known = stored.where(F.col("batch") < batch_id)
                 again = sized_join(known, rows.select("digest"), ["digest"], F.lit(0), "left_semi")
                 new = rows.join(again, "digest", "left_anti").select(*rows.columns)
-            new.write.parquet(table, mode="append", partitionBy="day")
+            replace_partitions(new.withColumn("batch", F.lit(batch_id)), table, "day", "batch")
 
     return StreamJob(impressions.select(*FIELDS), store_new_rows, folder, _SCHEMA)

@@ -1,24 +1,19 @@
 """Keeping a click model learning from labelled impressions as they stream in."""
 
 from datetime import date
-from functools import reduce
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.functions.probabilities import sigmoid, summed_log_loss
 from clickcast.jobs.training import encode
-from clickcast.model import MAX_SHIPPED_WEIGHTS
 from clickcast.operators.online import OnlineLearner
-from clickcast.operators.ranking_quality import CLASSES, class_counts, exact_auc, score_counts
-from clickcast.operators.scoring import with_margin
+from clickcast.operators.ranking_quality import class_counts
 from clickcast.settings import FeatureSpec
 from clickcast.sources.files import SharedPath
 from clickcast.sources.models import save_model
-from clickcast.sources.tables import replace_partitions, write_table
+from clickcast.sources.tables import replace_partitions, small_frame, write_table
 from clickcast.sources.workspace import staged
 from clickcast.streaming.base import StreamJob, result_path
 
@@ -42,28 +37,26 @@ def online_training(
     """
     spark = impressions.sparkSession
     states = SharedPath(spark, f"{folder}/learner")
-    # One job judges several steps, and is sent the model of each.
-    steps_per_report = max(1, MAX_SHIPPED_WEIGHTS // spec.size)
 
     def judge_then_learn(batch: DataFrame, batch_id: int) -> None:
         arrival_day = F.col("received_at").cast("date").alias("day")
-        rows = encode(batch, [spec], arrival_day).dropna(subset="label")
-        with staged(rows, partition_by="day") as examples:
+        encoded = encode(batch, [spec], arrival_day).dropna(subset="label")
+        with staged(encoded, partition_by="day") as examples:
             steps = sorted(examples.groupBy("day").agg(*class_counts()).collect())
             if not steps:
                 return
             learner = _load_before(spark, states, batch_id, spec)
             learner = learner or OnlineLearner.untrained(_of_day(examples, steps[0].day), spec)
-            for some_steps in batched(steps, steps_per_report):
-                judged = []
-                for day, positives, negatives in some_steps:
-                    judged.append(_margins(_of_day(examples, day), learner))
-                    learner = learner.learn(_of_day(examples, day), positives, negatives)
-                report = _quality(reduce(DataFrame.unionByName, judged))
-                report = report.withColumn("batch", F.lit(batch_id))
-                replace_partitions(report, result_path(folder), "batch", "day")
+            report = []
+            for step in steps:
+                before = {"batch": batch_id, "trained_rows": learner.positives + learner.negatives}
+                rows = _of_day(examples, step.day)
+                quality, learner = learner.judge_and_learn(rows, step.positives, step.negatives)
+                report.append(before | step.asDict() | quality._asdict())
+        progress = small_frame(spark, report, _PROGRESS).coalesce(1)
+        replace_partitions(progress, result_path(folder), "batch")
         _save(spark, learner, f"{states}/{batch_id}")
-        save_model(spark, learner.balanced_model(), f"{folder}/model")
+        save_model(spark, learner.model(), f"{folder}/model")
 
     return StreamJob(impressions, judge_then_learn, folder, _PROGRESS)
 
@@ -72,21 +65,6 @@ def _of_day(examples: DataFrame, day: date) -> DataFrame:
     return examples.where(F.col("day") == str(day))
 
 
-def _margins(examples: DataFrame, learner: OnlineLearner) -> DataFrame:
-    trained_rows = F.lit(learner.positives + learner.negatives).cast("bigint")
-    scored = with_margin(examples, learner.rate_model())
-    return scored.select("day", trained_rows.alias("trained_rows"), "label", "margin")
-
-
-def _quality(margins: DataFrame) -> DataFrame:
-    step = ["day", "trained_rows"]
-    positives, negatives = (F.col(name) for name in CLASSES)
-    loss = summed_log_loss(sigmoid(F.col("score")), positives, negatives)
-    counts = score_counts(margins, step, "margin").withColumn("loss", loss)
-    log_loss = (F.col("loss") / (positives + negatives)).alias("log_loss")
-    return exact_auc(counts, step, ["loss"]).select(*step, *CLASSES, "auc", log_loss)
-
-
 def _save(spark: SparkSession, learner: OnlineLearner, folder: str) -> None:
     slots = np.flatnonzero(learner.squares)
     table = {"slot": slots, "weight": learner.weights[slots], "squares": learner.squares[slots]}

@@ -195,7 +195,7 @@ def test_a_stopped_sweep_resumes_and_publishes_its_winner(spark, small_dir, tmp_
     log, unlabelled = training_log(spark, small_dir), scoring_log(spark, small_dir)
     declared = {"reg_param": {"min": 0, "max": 1}, "hash_bins": [64, 512], "sample_fraction": 1}
     search = RandomSearch(parse_space(declared | {"max_iter": 3}))
-    with stopping(tuning, "append_runs", at_call=3), pytest.raises(Stop):
+    with stopping(tuning, "record_run", at_call=3), pytest.raises(Stop):
         Tuner(log, unlabelled, str(tmp_path)).sweep(search, 4)
     early = read_runs(spark, str(tmp_path / "runs")).collect()
 

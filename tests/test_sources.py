@@ -16,12 +16,12 @@ from clickcast.operators.sampling import labelled
 from clickcast.operators.scoring import score
 from clickcast.settings import FeatureSpec
 from clickcast.sources import workspace
-from clickcast.sources.csv_files import read_csv, read_csv_lines
+from clickcast.sources.csv_files import read_csv, read_csv_lines, write_csv
 from clickcast.sources.impressions import training_log
 from clickcast.sources.models import ModelNotFound, ModelRegistry, load_model, save_model
-from clickcast.sources.run_log import append_runs, read_runs
+from clickcast.sources.run_log import append_runs, read_runs, record_run
 from clickcast.sources.snapshots import SnapshotTable
-from clickcast.sources.tables import read_table, spread
+from clickcast.sources.tables import read_table, spread, write_table
 from tests.helpers import (
     assert_same_rows,
     impression,
@@ -75,6 +75,7 @@ def test_a_data_folder_without_a_log_is_reported(spark, tmp_path):
 def test_a_saved_model_keeps_its_feature_settings_and_scores(spark, awkward_dir, tmp_path):
     latest = ModelRegistry.open(spark, awkward_dir).latest()
     model = replace(latest, spec=replace(latest.spec, monday_first=True))
+    save_model(spark, latest, str(tmp_path))
     (tmp_path / "left_over").write_text("from an earlier model")
     save_model(spark, model, str(tmp_path))
     loaded = load_model(spark, str(tmp_path))
@@ -136,7 +137,25 @@ def test_appending_to_the_run_log_keeps_earlier_records(spark, tmp_path):
         run = {"run_id": run_id, "name": "two\nlines", "created_at": "2024"}
         append_runs(table_of(spark, "trial_runs", [run]), log)
     assert sorted(row.run_id for row in read_runs(spark, log).collect()) == ["a", "b"]
-    assert sum(len(path.read_text().splitlines()) for path in Path(log).glob("*.json")) == 2
+    assert sum(len(path.read_text().splitlines()) for path in Path(log).rglob("*.json")) == 2
+
+
+def test_a_run_is_recorded_only_once(spark, tmp_path):
+    run = {"run_id": "a/b", "summary": {"val_auc": None, "train_pos": 3}}
+    record_run(spark, run, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        record_run(spark, run, str(tmp_path))
+    assert read_runs(spark, str(tmp_path)).select(*run).collect() == [tuple(run.values())]
+
+
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_a_folder_that_no_job_wrote_is_not_replaced(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
 
 
 def test_a_stale_writer_cannot_commit_over_another(spark, tmp_path):

@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
+from clickcast.jobs.training import encode
+from clickcast.operators.online import OnlineLearner
 from clickcast.operators.runs import tagged
 from clickcast.plans import streams, streams_sql
 from clickcast.settings import FeatureSpec
@@ -118,6 +120,20 @@ def test_online_training_learns_no_batch_twice(spark, awkward_dir, tmp_path):
     assert_same_rows(*(model.coefficients(spark).collect() for model in models))
 
 
+def test_online_judging_agrees_with_scoring_the_published_model(spark, small_dir):
+    spec = FeatureSpec(1024)
+    rows = encode(read_table(spark, small_dir, "impressions"), [spec]).dropna(subset="label")
+    examples = examples_of(small_dir, bins=spec.hash_bins)
+    counts = examples.positives, examples.negatives
+    _, learner = OnlineLearner.untrained(rows, spec).judge_and_learn(rows, *counts)
+    quality, _ = learner.judge_and_learn(rows, *counts)
+
+    line = line_of(learner.model().coefficients(spark).collect(), examples.size)
+    margins = examples.margins(line) - np.log(examples.negatives / examples.positives)
+    assert quality.auc == approx(examples.auc(line), abs=1e-4)
+    assert quality.log_loss == approx(np.mean(np.logaddexp(0, margins) - examples.labels * margins))
+
+
 def test_online_training_judges_first_and_rivals_a_batch_fit(spark, data_dir, tmp_path):
     steps = sorted(streams.stream_online_training(spark, data_dir, str(tmp_path)).collect())
     examples = examples_of(data_dir)
