@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from clickcast.jobs.scoring import timestamped_folder, write_submission
 from clickcast.jobs.training import Outcome, train
 from clickcast.settings import TrainingConfig
+from clickcast.sources.files import SharedPath
 from clickcast.sources.impressions import scoring_log, training_log
 from clickcast.sources.models import load_model, save_model
 from clickcast.sources.workspace import check_writable
@@ -27,6 +28,7 @@ class Workflow:
     def train(self, config: TrainingConfig) -> tuple[Outcome, int]:
         """Train, and replace the saved model. Returns the outcome and the unlabelled row count."""
         check_writable(self.spark, self.output_dir)
+        SharedPath(self.spark, self.model_dir).check_replaceable()
         outcome, unlabelled = train(training_log(self.spark, self.data_dir), config)
         save_model(self.spark, outcome.fit.model, self.model_dir)
         return outcome, unlabelled
