@@ -3,13 +3,36 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.llm import mixing, quality, sharding
+from clickcast.llm import bpe, mixing, pii, quality, sharding, vector_search
 from clickcast.llm.frames import lookup, text_of, words
+from clickcast.llm.near_duplicates import find_near_duplicates
+from clickcast.llm.shingles import MinHash
+from clickcast.llm.token_store import write_token_store
+from clickcast.llm.warc_reader import page_index, read_archives
+from clickcast.llm.warc_writer import write_archives
 from clickcast.sources.tables import spread, table_path
 from clickcast.sources.workspace import materialize, new_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 N_SHARDS = 8
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+COUNTED_KINDS = ("email", "ip", "card", "phone")
+
+BEST_INNER_PRODUCTS_SQL = """
+WITH quantized AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM quantized q JOIN quantized c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 5"""
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -70,3 +93,62 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others that score highest after 8-bit scaling."""
+    finite = F.when(vector_search.is_finite(F.col("embedding")), F.col("embedding"))
+    scaled = F.transform(finite, lambda x: F.floor(256 * x.cast("double")))
+    vectors = read_corpus_table(spark, sf_dir, "embeddings").withColumn("embedding", scaled)
+    asked = vectors.where(F.col("vec_id") % 50 == 0)
+    return vector_search.search_index(vector_search.build_index(vectors), asked, k=5)
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    encoded = bpe.encode_documents(_documents(spark, sf_dir), WORD_TOKENIZER)
+    return bpe.decode_documents(encoded, WORD_TOKENIZER).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_reused",
+    )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's finds, with counts and a digest of those of ``COUNTED_KINDS``."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return pii.find_personal_data(_documents(spark, sf_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_KINDS),
+        F.sha2(listed(of_kind(*COUNTED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, by shingles of four words."""
+    return find_near_duplicates(_documents(spark, sf_dir), MinHash(shingle_words=4))
+
+
+def token_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place, length and checksum, fetched by key from a new token store."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    store = write_token_store(docs, new_folder(spark, "tokens"), BYTE_TOKENIZER, end_id=0)
+    fetched = store.fetch(store.keys(spark), packed=True)
+    return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page as it reads back from new WARC archives."""
+    folder = new_folder(spark, "archives")
+    write_archives(spread(read_corpus_table(spark, sf_dir, "pages")), folder)
+    return page_index(read_archives(spark, folder))
