@@ -55,10 +55,14 @@ class ChatTemplate:
 
         def fields(parts: Column) -> Column:
             role = F.substr(parts[0], F.lit(len(self.turn_start) + 1))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(parts[1]).alias("text"))
+            return F.struct(
+                self.unescape(role).alias("role"), self.unescape(parts[1]).alias("text")
+            )
 
         turns = F.array_remove(F.split(formatted, re.escape(self.turn_end)), "")
-        return F.transform(turns, lambda turn: let(F.split(turn, re.escape(self.text_start)), fields))
+        return F.transform(
+            turns, lambda turn: let(F.split(turn, re.escape(self.text_start)), fields)
+        )
 
 
 def expand_prefix_targets(
@@ -111,7 +115,9 @@ def _transcripts(
     turns: DataFrame, template: ChatTemplate, target_role: str, keep_unanswered: bool
 ) -> DataFrame:
     """Each conversation formatted once, with the ``cuts`` at which its examples end."""
-    filled = turns.select("conv_id", "turn", *(text_of(name).alias(name) for name in ("role", "text")))
+    filled = turns.select(
+        "conv_id", "turn", *(text_of(name).alias(name) for name in ("role", "text"))
+    )
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     # Escaping after the shuffle sends each text once instead of twice.
     escaped = with_evaluated(
@@ -152,7 +158,9 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
         turns=F.when(F.col("is_last"), template.parse(text)),
         reply=template.unescape(F.substr(text, start + 1, F.col("loss_end").cast("int") - start)),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     replies = F.sort_array(F.collect_list(F.struct("example_no", "reply")))["reply"]
     return parsed.groupBy("conv_id").agg(
         F.max(F.array_size("turns")).cast("bigint").alias("n_turns"),

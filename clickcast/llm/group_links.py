@@ -118,9 +118,10 @@ def _remaining_cells(labelled: DataFrame, unsettled: DataFrame, payloads: DataFr
     is_settled = F.col("label") == F.col("main_label")
     home = F.when(is_settled, n_open + F.pmod(spot, n_settled)).otherwise(F.pmod(spot, n_open))
     n_partners = F.when(is_settled, n_open).otherwise(n_open + n_settled)
-    loaded = lookup(lookup(labelled.drop("weight"), unsettled, ["group"], "inner"), payloads, ["id"], "inner")
-    partner = F.col("partner")
-    return loaded.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1))).withColumns(
+    members = lookup(labelled.drop("weight"), unsettled, ["group"], "inner")
+    loaded = lookup(members, payloads, ["id"], "inner")
+    partner, partners = F.col("partner"), F.sequence(F.lit(0), n_partners - 1)
+    return loaded.withColumn("partner", F.explode(partners)).withColumns(
         {
             "first_block": F.least(home, partner),
             "second_block": F.greatest(home, partner),
@@ -144,7 +145,9 @@ def _search(cells: DataFrame, comparison: Comparison) -> DataFrame:
     )
 
 
-def _label_cells(batches: Iterator[pa.RecordBatch], comparison: Comparison) -> Iterator[pa.RecordBatch]:
+def _label_cells(
+    batches: Iterator[pa.RecordBatch], comparison: Comparison
+) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in small_slices(batches, "payload"):
             cells, facts = (

@@ -30,7 +30,8 @@ def hypergeometric(total: Column, marked: Column, draws: Column, seed: Column) -
             return F.struct(share.alias("share"), pick.alias("pick"))
 
         def advance(seen: Column, value: Column) -> Column:
-            ratio = (marked - value + 1) / value * (draws - value + 1) / (total - marked - draws + value)
+            unmarked_left = total - marked - draws + value
+            ratio = (marked - value + 1) / value * (draws - value + 1) / unmarked_left
             chance = F.shiftrightunsigned(F.xxhash64(seed, value), 11) / float(2**53)
             return let(
                 1 - 1 / (1 + seen["share"] * ratio),
@@ -59,8 +60,8 @@ def multivariate_hypergeometric(running: Column, depth: int, draws: Column, seed
                 taken[piece + 1] - before,
                 F.xxhash64(seed, half, piece),
             )
-            is_end = piece == F.size(taken) - 1
-            return F.when(is_end, F.array(before)).otherwise(F.array(before, before + in_first_half))
+            both = F.array(before, before + in_first_half)
+            return F.when(piece < F.size(taken) - 1, both).otherwise(F.array(before))
 
         return F.flatten(F.transform(taken, with_middle))
 

@@ -57,7 +57,9 @@ def source_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = 3
     wanted = sources.where(weight > 0).select("source", weight.alias("weight"), cap.alias("cap"))
     # Sources fill up in this order. Each row supposes that exactly those before it are full,
     # and every wrong supposition gives less per unit of weight than the right one.
-    filling = running_totals(wanted, [], [F.col("cap") / weight, F.col("source")], ["cap", "weight"])
+    filling = running_totals(
+        wanted, [], [F.col("cap") / weight, F.col("source")], ["cap", "weight"]
+    )
     left_over = budget - (F.col("running_cap") - F.col("cap"))
     open_weight = F.col("total_weight") - F.col("running_weight") + weight
     per_weight = filling.agg(F.max(left_over / open_weight)).first()[0] or 0.0
@@ -182,7 +184,9 @@ def _block_quotas(spans: DataFrame, targets: DataFrame, block_size: int) -> Data
 def _draws(spans: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     """A row each time a document is taken, with its block's ``draw`` in the permuted quota."""
     order = [F.xxhash64(F.lit(seed), "id", "size"), F.col("id"), F.col("size")]
-    laid_out = lookup(running_totals(spans, ["source"], order, ["span"]), quotas, ["source"], "inner")
+    laid_out = lookup(
+        running_totals(spans, ["source"], order, ["span"]), quotas, ["source"], "inner"
+    )
     n_blocks, quota = F.col("n_blocks"), F.col("quota")
     middle = (F.col("running_span") - F.col("span") / 2) / F.col("total_span")
     block = F.least(F.floor(middle * n_blocks), n_blocks - 1)

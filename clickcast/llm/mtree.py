@@ -40,7 +40,7 @@ class MTree:
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, page_size: int) -> "MTree":
-        """Load the tree from the top: sample routing vectors and send each vector to its nearest."""
+        """Load from the top: sample routing vectors and send each vector to its nearest."""
         squares = np.einsum("ij,ij->i", vectors, vectors)
         points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
         random = np.random.default_rng(0)
@@ -64,7 +64,8 @@ class MTree:
                 nodes += children
             to_router = distances(rows, router)
             order = np.argsort(to_router)
-            pages.append(Page(is_leaf, refs[order], vectors[rows[order]], to_router[order].tolist(), radii[order]))
+            stored = to_router[order].tolist()
+            pages.append(Page(is_leaf, refs[order], vectors[rows[order]], stored, radii[order]))
         return cls(pages, math.sqrt(squares.max()))
 
     def search(
@@ -91,7 +92,9 @@ class MTree:
             # distance from the routing vector and its own, which is stored.
             if page.is_leaf:
                 stored = page.parent_distances
-                near = slice(bisect_left(stored, to_router - reach), bisect_right(stored, to_router + reach))
+                near = slice(
+                    bisect_left(stored, to_router - reach), bisect_right(stored, to_router + reach)
+                )
             else:
                 near = np.abs(np.array(page.parent_distances) - to_router) - page.radii <= reach
             scores = page.vectors[near].astype(query.dtype, copy=False) @ query
@@ -114,7 +117,9 @@ def _divide(
     points: np.ndarray, rows: np.ndarray, page_size: int, random: np.random.Generator
 ) -> list[tuple[np.ndarray, int]]:
     """Groups of the rows, each with its routing row."""
-    routers = random.choice(rows, min(page_size, math.ceil(1.5 * len(rows) / page_size)), replace=False)
+    routers = random.choice(
+        rows, min(page_size, math.ceil(1.5 * len(rows) / page_size)), replace=False
+    )
     closeness = points[rows].astype(np.float32) @ points[routers].T.astype(np.float32)
     nearest = closeness.argmax(axis=1)
     groups = [(rows[nearest == at], router) for at, router in enumerate(routers)]

@@ -49,7 +49,10 @@ def find_near_duplicates(
     distinct = (
         sketches.where(takes_part)
         .groupBy("content")
-        .agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in ("signature", "buckets")))
+        .agg(
+            F.min("id").alias("id"),
+            *(F.first(name).alias(name) for name in ("signature", "buckets")),
+        )
     )
     suspects = _neighbourhoods(distinct, minhash, block)
     components = _confirmed_components(suspects, texts, minhash, block)
@@ -123,7 +126,9 @@ def _confirmed_components(
         .select("id", F.col("text").alias("payload"), F.octet_length("text").alias("weight"))
     )
     on_full_sets = Comparison(minhash.shingle_sets, minhash.confirm)
-    return connected_components(link_similar(suspects, materialize(their_texts), on_full_sets, block))
+    return connected_components(
+        link_similar(suspects, materialize(their_texts), on_full_sets, block)
+    )
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:

@@ -34,10 +34,14 @@ class Kind:
 
 
 def _in_any_case(*cues: str) -> list[str]:
-    return sorted({form for cue in cues for form in (cue, cue.capitalize(), cue.title(), cue.upper())})
+    return sorted(
+        {form for cue in cues for form in (cue, cue.capitalize(), cue.title(), cue.upper())}
+    )
 
 
-_SCHEMES = ("http", "https", "ftp", "ssh", "smtp", "mysql", "postgres", "postgresql", "mongodb", "redis")
+_SCHEMES = (
+    "http", "https", "ftp", "ssh", "smtp", "mysql", "postgres", "postgresql", "mongodb", "redis"
+)
 _SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api key", "apikey", "bearer")
 
 KINDS = (
@@ -47,9 +51,19 @@ KINDS = (
     Kind("phone", ["+"], parsers.dialled_number, parsers.has_digits(9, 15)),
     Kind("ipv6", [":"], parsers.ipv6, parsers.is_ipv6),
     Kind("url_login", _in_any_case(*(f"{scheme}://" for scheme in _SCHEMES)), parsers.url_login),
-    Kind("local_phone", _in_any_case("tel", "phone", "mobile", "fax"), parsers.cued_phone, parsers.has_digits(7, 15)),
+    Kind(
+        "local_phone",
+        _in_any_case("tel", "phone", "mobile", "fax"),
+        parsers.cued_phone,
+        parsers.has_digits(7, 15),
+    ),
     Kind("iban", _in_any_case("iban"), parsers.cued_iban),
-    Kind("account", _in_any_case("account", "acct", "konto", "compte", "cuenta"), parsers.cued_digits, parsers.has_digits(6, 20)),
+    Kind(
+        "account",
+        _in_any_case("account", "acct", "konto", "compte", "cuenta"),
+        parsers.cued_digits,
+        parsers.has_digits(6, 20),
+    ),
     Kind("ssn", _in_any_case("ssn", "social security"), parsers.cued_social_security),
     Kind("secret", _in_any_case(*_SECRET_CUES), parsers.cued_secret, parsers.is_secret),
 )
@@ -105,7 +119,9 @@ def find_personal_data(
     Every row stays, repeated or not, and is scanned whole. A null or empty text has no spans.
     An input column named ``spans`` is replaced, and no rows give no rows.
     """
-    spans = _scanned(column(text_col), kinds, _SPANS, lambda scanner, text: scanner.spans(text or ""))
+    spans = _scanned(
+        column(text_col), kinds, _SPANS, lambda scanner, text: scanner.spans(text or "")
+    )
     return docs.withColumn("spans", spans)
 
 
@@ -116,7 +132,9 @@ def mask_personal_data(
 
     All rows and all other text stay as they are. A null text stays null.
     """
-    masked = _scanned(column(text_col), kinds, "string", lambda scanner, text: text and scanner.masked(text))
+    masked = _scanned(
+        column(text_col), kinds, "string", lambda scanner, text: text and scanner.masked(text)
+    )
     return docs.withColumn(text_col, masked)
 
 

@@ -24,7 +24,9 @@ _LOGIN = re.compile(r"[^\s/?#@<>\"']++(?=@[\w\[])")
 # What may stand between a cue and its value, as in `account no.: 12` or `"token" = "ab`.
 _LEAD_IN = re.compile(r"(?i: ?(?:number|no\.?|nr\.?|id))?[\"']? {0,3}(?:[:=#]|is\b)? {0,3}[\"']?")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
-_SOCIAL_SECURITY = re.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}(?![0-9])")
+_SOCIAL_SECURITY = re.compile(
+    r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}(?![0-9])"
+)
 _LOCAL_PHONE = re.compile(r"\(?[0-9][ ().0-9-]{5,22}[0-9]")
 _SECRET = re.compile(r"[A-Za-z0-9_+/=!@#$%^&*~-]++(?:\.[A-Za-z0-9_-]++)*+")
 

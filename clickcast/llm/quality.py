@@ -104,7 +104,9 @@ def _texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str, *more: Co
 def _judge(texts: DataFrame, rules: QualityRules) -> DataFrame:
     measured = materialize(_measure(texts, materialize(_common_words(texts, rules)), rules))
     n_bins = len(statistics.CHARACTER_CLASSES) + rules.n_common_words + 1
-    compared = sized_join(measured, materialize(_references(measured, rules)), ["language"], F.lit(8 * n_bins))
+    compared = sized_join(
+        measured, materialize(_references(measured, rules)), ["language"], F.lit(8 * n_bins)
+    )
     chars, common = F.col("char_counts"), F.col("word_counts")
     distances = with_evaluated(
         compared,
@@ -169,7 +171,9 @@ def _measure(texts: DataFrame, common_words: DataFrame, rules: QualityRules) ->
 
 def _any_of(letter_words: Column) -> Column:
     """A pattern for any of these words, standing alone."""
-    return F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join(letter_words, "|"), F.lit(f")(?!{_LETTER})"))
+    return F.concat(
+        F.lit(f"(?<!{_LETTER})(?:"), F.array_join(letter_words, "|"), F.lit(f")(?!{_LETTER})")
+    )
 
 
 def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:

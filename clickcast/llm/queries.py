@@ -62,7 +62,9 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
     keys = ["doc_id", "source", "size"]
-    docs = materialize(_documents(spark, sf_dir, "source").withColumn("size", word_count()).select(keys))
+    docs = materialize(
+        _documents(spark, sf_dir, "source").withColumn("size", word_count()).select(keys)
+    )
     targets = mix_targets(docs, F.col("size"))
     mixed = mixing.mix_sources(docs, targets, F.col("size"))
     uses = mixed.groupBy(keys).agg(

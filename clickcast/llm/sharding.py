@@ -82,10 +82,11 @@ def fisher_yates(size: Column, seed: Column) -> Column:
 
     def swap(deck: Column, pair: Column) -> Column:
         last, other = pair["last"], pair["other"]
-        return F.transform(
-            deck,
-            lambda card, at: F.when(at == last, deck[other]).when(at == other, deck[last]).otherwise(card),
-        )
+
+        def swapped(card: Column, at: Column) -> Column:
+            return F.when(at == last, deck[other]).when(at == other, deck[last]).otherwise(card)
+
+        return F.transform(deck, swapped)
 
     swaps = F.transform(F.sequence(size - 1, F.lit(0), F.lit(-1)), choose)
     return F.aggregate(swaps, F.sequence(F.lit(0), size - 1), swap)

@@ -61,7 +61,8 @@ class MinHash:
     def minima(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """A row for each set: its least value under each of many multiply-add hash functions."""
         n_hashes = self.bands * self.band_rows
-        times, plus = np.random.default_rng(self.seed).integers(2**32, size=(2, n_hashes), dtype=np.uint32)
+        random = np.random.default_rng(self.seed)
+        times, plus = random.integers(2**32, size=(2, n_hashes), dtype=np.uint32)
         times |= 1
         least = np.full((len(sets), n_hashes), 2**32 - 1, np.uint32)
         for row, shingles in zip(least, sets):
@@ -85,7 +86,11 @@ class MinHash:
         table = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
         share, n_hashes = self.percent / 100, table.shape[1]
         needed = n_hashes * share - _SCREEN_DEVIATIONS * math.sqrt(n_hashes * share * (1 - share))
-        return lambda row, others: (table[others] == table[row]).sum(axis=1, dtype=np.int32) >= needed
+
+        def similar(row: int, others: np.ndarray) -> np.ndarray:
+            return (table[others] == table[row]).sum(axis=1, dtype=np.int32) >= needed
+
+        return similar
 
     def confirm(self, sets: Sequence[np.ndarray]) -> Similar:
         """Compare whole sets, none of them empty, exactly."""
@@ -100,7 +105,9 @@ class MinHash:
             if verdict.any():
                 theirs = theirs[verdict]
                 marked[codes[row]] = 1
-                hits = marked.take(np.concatenate([codes[other] for other in others[verdict].tolist()]))
+                hits = marked.take(
+                    np.concatenate([codes[other] for other in others[verdict].tolist()])
+                )
                 marked[codes[row]] = 0
                 shared = np.add.reduceat(hits, np.cumsum(theirs) - theirs, dtype=np.int64)
                 verdict[verdict] = 100 * shared >= self.percent * (own + theirs - shared)

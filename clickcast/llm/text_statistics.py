@@ -24,7 +24,10 @@ def character_histogram(text: Column) -> Column:
     """The code points of each of ``CHARACTER_CLASSES``, in that order."""
 
     def count(rest: Column) -> Column:
-        rarer = (F.length(F.regexp_replace(rest, f"[^{chars}]+", "")) for chars in _RARER_CLASSES.values())
+        rarer = (
+            F.length(F.regexp_replace(rest, f"[^{chars}]+", ""))
+            for chars in _RARER_CLASSES.values()
+        )
         spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
         return let(F.array(spaces, *rarer), lambda known: with_remainders(known, F.length(rest)))
 
@@ -58,7 +61,9 @@ def repeated_words(words: Column, width: int) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+            return window["text"].isin(
+                F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"]
+            )
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -86,7 +91,9 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     """From 0 for histograms of the same shape to 1 for disjoint ones; null if either is empty."""
 
     def shares(counts: Column) -> Column:
-        return let(total(counts), lambda n: F.transform(counts, lambda count: F.try_divide(count, n)))
+        return let(
+            total(counts), lambda n: F.transform(counts, lambda count: F.try_divide(count, n))
+        )
 
     def surprise(share: Column, counterpart: Column) -> Column:
         return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (share + counterpart)))

@@ -46,7 +46,7 @@ _READ_TOKENS = 2**20
 
 @dataclass(frozen=True)
 class TokenStore:
-    """``shards`` and ``parts`` give each file's name and its ids or keys; no name if it is empty."""
+    """``shards`` and ``parts`` list each file's name, None if empty, and its ids or keys."""
 
     uri: str
     id_type: str
@@ -104,7 +104,9 @@ class TokenStore:
         with task_files.open_seekable(f"{self.uri}/tokens/{self.shards[shard][0]}") as file:
             return _read(file, np.dtype(self.id_type), offset, count)
 
-    def _locate(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def _locate(
+        self, batches: Iterator[pa.RecordBatch], schema: pa.Schema
+    ) -> Iterator[pa.RecordBatch]:
         for part_no, pieces in _grouped(batches, "part"):
             name, n_keys = self.parts[part_no]
             if not n_keys:
@@ -124,17 +126,22 @@ class TokenStore:
     ) -> Iterator[pa.RecordBatch]:
         shard_starts = list(accumulate((n_tokens for _, n_tokens in self.shards), initial=0))
         for batch in batches:
-            for first, end in runs(batch["shard"].to_numpy(), batch["offset"].to_numpy() // _READ_TOKENS):
+            stretches = batch["offset"].to_numpy() // _READ_TOKENS
+            for first, end in runs(batch["shard"].to_numpy(), stretches):
                 docs = batch.slice(first, end - first)
                 shards, offsets, lengths = (docs[name].to_numpy() for name in _PLACE)
-                stretch = self._read_ids(shards[0], offsets[0], (offsets + lengths).max() - offsets[0])
+                stretch = self._read_ids(
+                    shards[0], offsets[0], (offsets + lengths).max() - offsets[0]
+                )
                 each = [stretch[at : at + n] for at, n in zip(offsets - offsets[0], lengths)]
                 if packed:
                     ids = pa.array([own.astype("<u4").tobytes() for own in each], pa.binary())
                 else:
                     ids = id_lists(np.concatenate(each), lengths)
                 starts = offsets + shard_starts[shards[0]]
-                yield pa.record_batch([docs["doc_id"], docs["copy"], starts, lengths, ids], schema=schema)
+                yield pa.record_batch(
+                    [docs["doc_id"], docs["copy"], starts, lengths, ids], schema=schema
+                )
 
 
 def write_token_store(
@@ -157,24 +164,28 @@ def write_token_store(
     folder, tokenizer = task_files.unused_folder(spark, path), ship_tokenizer(spark, tokenizer_path)
     id_type = np.dtype(WordEncoder(tokenizer.value).typecode).newbyteorder("<")
     ending = np.array([end_id], id_type).tobytes()
-    texts = docs.select(column(id_col).cast("bigint").alias("doc_id"), text_of(text_col).alias("text"))
+    texts = docs.select(
+        column(id_col).cast("bigint").alias("doc_id"), text_of(text_col).alias("text")
+    )
     n_docs, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     cores = max(1, min(n_docs, spark.sparkContext.defaultParallelism))
     n_shards = max(cores, math.ceil((n_bytes or 0) / shard_text_bytes))
     n_parts = max(cores, math.ceil(n_docs / part_keys))
 
-    write_shard = partial(
-        _write_shard, uri=folder.uri(), tokenizer=tokenizer, ending=ending, schema=arrow_schema(_CATALOG)
+    uri, schema = folder.uri(), arrow_schema(_CATALOG)
+    write_shard = partial(_write_shard, uri=uri, tokenizer=tokenizer, ending=ending, schema=schema)
+    ordered = (
+        texts.repartitionByRange(n_shards, F.asc_nulls_last("doc_id"))
+        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+        .withColumn("shard", F.spark_partition_id())
     )
-    ordered = texts.repartitionByRange(n_shards, F.asc_nulls_last("doc_id"))
-    ordered.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text").withColumn(
-        "shard", F.spark_partition_id()
-    ).mapInArrow(write_shard, _CATALOG).write.parquet(str(folder / "catalog"))
+    ordered.mapInArrow(write_shard, _CATALOG).write.parquet(str(folder / "catalog"))
 
     catalog = spark.read.schema(_CATALOG).parquet(str(folder / "catalog"))
     shards = catalog.groupBy("shard", "file").agg(F.sum("n_tokens"))
-    write_part = partial(_write_part, uri=folder.uri())
-    parts = _in_parts(catalog.drop("file"), n_parts).mapInArrow(write_part, "part bigint, file string, n_keys bigint")
+    parts = _in_parts(catalog.drop("file"), n_parts).mapInArrow(
+        partial(_write_part, uri=uri), "part bigint, file string, n_keys bigint"
+    )
     files = {"shards": _listed(shards, n_shards), "parts": _listed(parts, n_parts)}
     (folder / _MANIFEST).write_json({"id_type": id_type.str, **files}, indent=None)
     return TokenStore.open(spark, path)
@@ -189,7 +200,9 @@ def _listed(files: DataFrame, count: int) -> list[tuple[str | None, int]]:
 def _in_parts(keyed: DataFrame, n_parts: int) -> DataFrame:
     """One task for each part. For a given copy number, no two ids have the same fingerprint."""
     fingerprint = F.xxhash64("doc_id", "copy")
-    placed = keyed.withColumns({"fingerprint": fingerprint, "part": F.pmod(fingerprint, n_parts).cast("int")})
+    placed = keyed.withColumns(
+        {"fingerprint": fingerprint, "part": F.pmod(fingerprint, n_parts).cast("int")}
+    )
     return placed.repartitionById(n_parts, "part")
 
 
@@ -203,7 +216,9 @@ def _slot_numbers(keys: np.ndarray, pilots: np.ndarray, n_keys: int) -> np.ndarr
 
 
 def _read(file: pa.NativeFile, item: np.dtype, first: int, count: int, skip: int = 0) -> np.ndarray:
-    return np.frombuffer(file.read_at(int(count) * item.itemsize, skip + int(first) * item.itemsize), item)
+    return np.frombuffer(
+        file.read_at(int(count) * item.itemsize, skip + int(first) * item.itemsize), item
+    )
 
 
 def _read_slots(part: pa.NativeFile, n_keys: int, first: int, count: int) -> np.ndarray:
@@ -212,7 +227,11 @@ def _read_slots(part: pa.NativeFile, n_keys: int, first: int, count: int) -> np.
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], uri: str, tokenizer: Broadcast, ending: bytes, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch],
+    uri: str,
+    tokenizer: Broadcast,
+    ending: bytes,
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     for shard, pieces in _grouped(small_slices(batches, "text"), "shard"):
         encoder, name = WordEncoder(tokenizer.value), task_files.unique_name(f"{shard:07}", ".bin")

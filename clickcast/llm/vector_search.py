@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -45,11 +45,12 @@ def build_index(
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_trees = max(cores, math.ceil(usable.count() / tree_rows))
     ddl = _PAGE.format(number="bigint" if _is_whole(usable, "vector") else "double")
+    schema = arrow_schema(ddl)
     return (
         usable.withColumn("tree", _dealt(n_trees))
         .repartitionById(n_trees, "tree")
         .groupBy("tree")
-        .applyInArrow(_as_function(_tree_pages, page_size=page_size, schema=arrow_schema(ddl)), ddl)
+        .applyInArrow(lambda rows: _tree_pages(rows, page_size, schema), ddl)
     )
 
 
@@ -77,14 +78,17 @@ def search_index(
     n_blocks = max(1, math.ceil(asked.count() / block_rows))
     n_tasks = min(n_trees * n_blocks, max(n_trees, shuffle_partitions(index)))
 
-    def in_cells(rows: DataFrame, copied_to: str, copies: int):
+    def in_cells(rows: DataFrame, copied_to: str, copies: int) -> GroupedData:
         spread = rows.withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         task = F.pmod(F.col("block").cast("bigint") * n_trees + F.col("tree"), n_tasks).cast("int")
-        return spread.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", "tree", "block")
+        dealt = spread.withColumn("task", task).repartitionById(n_tasks, "task")
+        return dealt.groupBy("task", "tree", "block")
 
     whole = _is_whole(index, "vectors") and _is_whole(asked, "vector")
     ddl = _HIT.format(number="bigint" if whole else "double")
-    search = partial(_tree_hits, k=k, exclude_own_id=exclude_own_id, whole=whole, schema=arrow_schema(ddl))
+    search = partial(
+        _tree_hits, k=k, exclude_own_id=exclude_own_id, whole=whole, schema=arrow_schema(ddl)
+    )
     blocks = asked.withColumns({"block": _dealt(n_blocks), "query_hash": F.xxhash64("vector")})
     hits = (
         in_cells(index, "block", n_blocks)
@@ -92,7 +96,9 @@ def search_index(
         .applyInArrow(lambda pages, block: search(pages, block), ddl)
     )
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    ranked = hits.select(
+        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= k)
 
 
@@ -103,7 +109,9 @@ def is_finite(vector: Column) -> Column:
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(column(id_col).cast("bigint").alias("id"), column(vector_col).alias("vector"))
+    rows = vectors.select(
+        column(id_col).cast("bigint").alias("id"), column(vector_col).alias("vector")
+    )
     return rows.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
 
 
@@ -120,11 +128,6 @@ def _is_whole(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType.elementType, IntegralType)
 
 
-def _as_function(task, **settings):
-    """Spark counts a grouped function's parameters, which it cannot do for a ``partial``."""
-    return lambda rows: task(rows, **settings)
-
-
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows, cut or padded to the width."""
     matrix = np.zeros((len(vectors), width))
@@ -147,9 +150,17 @@ def _tree_pages(rows: pa.Table, page_size: int, schema: pa.Schema) -> pa.Table:
 
 def _read_tree(pages: pa.Table) -> MTree:
     pages = pages.sort_by("page_no")
-    fields = (values(pages[name]) for name in ("is_leaf", "refs", "vectors", "parent_distances", "radii"))
+    fields = (
+        values(pages[name]) for name in ("is_leaf", "refs", "vectors", "parent_distances", "radii")
+    )
     read = [
-        Page(is_leaf, refs, flat.astype(float).reshape(len(refs), len(flat) // len(refs)), distances.tolist(), radii)
+        Page(
+            is_leaf,
+            refs,
+            flat.astype(float).reshape(len(refs), len(flat) // len(refs)),
+            distances.tolist(),
+            radii,
+        )
         for is_leaf, refs, flat, distances, radii in zip(*fields)
     ]
     return MTree(read, pages["sphere_radius"][0].as_py())
@@ -162,7 +173,8 @@ def _tree_hits(
         return schema.empty_table()
     tree, hits = _read_tree(pages), []
     vectors = _matrix(queries["vector"], tree.pages[0].vectors.shape[1])
-    for query_id, query_hash, vector in zip(values(queries["id"]), values(queries["query_hash"]), vectors):
+    ids, hashes = values(queries["id"]), values(queries["query_hash"])
+    for query_id, query_hash, vector in zip(ids, hashes, vectors):
         found, _ = tree.search(vector, k, query_id if exclude_own_id else None, whole)
         hits += [dict(zip(schema.names, (query_id, query_hash, *hit))) for hit in found]
     return pa.Table.from_pylist(hits, schema)

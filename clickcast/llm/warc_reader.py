@@ -27,7 +27,8 @@ _DESCRIPTION = (
     "file string, record_id string, record_type string, page_id bigint, url string, "
     "refers_to string, content_type string, stated_digest string"
 )
-_RAW = f"{_DESCRIPTION}, status string, origin_id string, segment_no bigint, total_length bigint, block binary"
+_SEGMENT = "origin_id string, segment_no bigint, total_length bigint"
+_RAW = f"{_DESCRIPTION}, status string, {_SEGMENT}, block binary"
 _RECORD = f"{_DESCRIPTION}, status string, payload binary, payload_digest string"
 _GZIP_MAGIC = b"\x1f\x8b"
 _BUFFER_BYTES = 2**20
@@ -65,12 +66,22 @@ def page_index(records: DataFrame) -> DataFrame:
     captures = materialize(
         records.where(F.col("record_type").isin("response", "revisit"))
         .withColumn("payload_bytes", F.length("payload").cast("bigint"))
-        .select("page_id", "payload_bytes", "payload_digest", "record_type", "record_id", "refers_to", "status")
+        .select(
+            "page_id",
+            "payload_bytes",
+            "payload_digest",
+            "record_type",
+            "record_id",
+            "refers_to",
+            "status",
+        )
     )
     facts = F.struct("payload_bytes", "payload_digest", "page_id")
     is_revisit = F.col("record_type") == "revisit"
     responses = captures.where(~is_revisit)
-    originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.max(facts).alias("full"))
+    originals = (
+        responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.max(facts).alias("full"))
+    )
     revisits = lookup(captures.where(is_revisit), originals.dropna(), ["refers_to"])
     return revisits.unionByName(responses.withColumn("full", facts)).select(
         "page_id",
@@ -83,14 +94,14 @@ def page_index(records: DataFrame) -> DataFrame:
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    """The archives' URIs, about one to a task: those in the manifest, or else all that are there."""
+    """The archives' URIs, about one to a task: those in the manifest, or else all."""
     folder = SharedPath(spark, path)
     if (folder / MANIFEST).exists():
         listed = spark.read.schema("file string").parquet(str(folder / MANIFEST))
         files = listed.select(F.concat(F.lit(f"{folder.uri()}/"), "file").alias("uri"))
     else:
         reader = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-        files = reader.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("uri"))
+        files = reader.load(path, "binaryFile").select(F.col("_metadata.file_path").alias("uri"))
     return files.repartition(max(1, files.count()))
 
 
@@ -111,13 +122,18 @@ def _reassembled(segments: DataFrame, described: list[str]) -> DataFrame:
         .when(total(F.transform(blocks, F.length)) != F.col("total_length"), "length_mismatch")
         .otherwise("ok")
     )
-    once_each = gathered.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))))
-    return once_each.select("first.*", "origin_id", status.alias("status"), blocks.alias("blocks")).withColumn(
-        "record_id", F.col("origin_id")
-    ).drop("origin_id")
+    copies = F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))
+    return (
+        gathered.withColumn("copy", F.explode(copies))
+        .select("first.*", "origin_id", status.alias("status"), blocks.alias("blocks"))
+        .withColumn("record_id", F.col("origin_id"))
+        .drop("origin_id")
+    )
 
 
-def _scan(batches: Iterator[pa.RecordBatch], segments: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _scan(
+    batches: Iterator[pa.RecordBatch], segments: bool, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for uri in (uri for batch in batches for uri in values(batch["uri"])):
         for row in _raw_records(uri):
@@ -172,7 +188,11 @@ def _decode(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
 
 
 def _payload(
-    status: str, record_type: str | None, content_type: str | None, stated: str | None, blocks: list[bytes]
+    status: str,
+    record_type: str | None,
+    content_type: str | None,
+    stated: str | None,
+    blocks: list[bytes],
 ) -> tuple[str, bytes | None, str | None]:
     """A record's status, payload and payload digest."""
     if status != "ok" or record_type == "revisit":

@@ -57,13 +57,20 @@ def write_archives(
     folder = task_files.unused_folder(pages.sparkSession, path)
     payload = text_of("html").cast("binary")
     rows = pages.select(
-        F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("content")
+        F.col("page_id").cast("bigint"),
+        "url",
+        payload.alias("payload"),
+        F.sha2(payload, 256).alias("content"),
     )
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "url"))
     originals = (
         rows.where(F.length("payload") >= layout.min_revisit_bytes)
         .groupBy("content")
-        .agg(F.count("*").alias("n"), first["page_id"].alias("original_id"), first["url"].alias("original_url"))
+        .agg(
+            F.count("*").alias("n"),
+            first["page_id"].alias("original_id"),
+            first["url"].alias("original_url"),
+        )
         .where(F.col("n") > 1)
         .drop("n")
     )
@@ -151,4 +158,6 @@ def _info_record(name: str, date: str) -> bytes:
         "WARC-Filename": name,
         "Content-Type": "application/warc-fields",
     }
-    return warc_format.record_bytes(fields, b"software: clickcast\r\nformat: WARC File Format 1.1\r\n")
+    return warc_format.record_bytes(
+        fields, b"software: clickcast\r\nformat: WARC File Format 1.1\r\n"
+    )
