@@ -22,6 +22,7 @@ from clickcast.operators.runs import tagged
 from clickcast.schema import SWEEP_TAG
 from clickcast.settings import DEFAULT_SEED, FeatureSpec, TrainingConfig
 from clickcast.sources.impressions import scoring_log, training_log
+from clickcast.sources.models import ModelRegistry
 from clickcast.sources.run_log import open_runs
 
 _log = logging.getLogger("clickcast")
@@ -54,7 +55,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if both or options.train:
         spec = FeatureSpec(options.hash_bins, strict=options.strict)
         config = TrainingConfig(spec, sample_fraction=options.sample_fraction, seed=options.seed)
-        outcome, _ = workflow.train(config)
+        registry = options.registry_dir and ModelRegistry.open(
+            spark, options.data_dir, options.registry_dir
+        )
+        outcome, _ = workflow.train(config, registry)
         report |= outcome.metrics | {"model": workflow.model_dir}
     if both or options.score:
         report["submission"] = workflow.score(options.single_file)
@@ -78,7 +82,7 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> None:
         method = search.AdaptiveSearch(space, earlier)
     else:
         method = {"random": search.RandomSearch, "grid": search.GridSearch}[options.method](space)
-    for trial in _tuner(spark, options).sweep(method, options.trials).values():
+    for trial in _tuner(spark, options).sweep(method, options.trials, options.submit_all).values():
         print(json.dumps({"run_id": trial.run_id} | trial.summary))
 
 
@@ -102,10 +106,16 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query or report, and show or save its result."""
     query = _queries()[options.name]
-    takes_output = "output_dir" in inspect.signature(query).parameters
-    if options.output_dir and not takes_output:
+    takes = inspect.signature(query).parameters
+    if options.output_dir and "output_dir" not in takes:
         raise ValueError(f"{options.name} keeps no files of its own; use --save for its result")
-    result = query(spark, options.data_dir, *([options.output_dir] if takes_output else []))
+    if options.registry_dir and "registry_dir" not in takes:
+        raise ValueError(f"{options.name} uses no model registry")
+    folders = {
+        "output_dir": options.output_dir or f"output/{options.name}",
+        "registry_dir": options.registry_dir,
+    }
+    result = query(spark, options.data_dir, **{k: v for k, v in folders.items() if k in takes})
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -140,7 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--output-dir", default="output", help="folder for all that is written")
     training.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    run = command(_run, parents=[training])
+    registry = argparse.ArgumentParser(add_help=False)
+    registry.add_argument("--registry-dir", help="folder in which new models are registered")
+
+    run = command(_run, parents=[training, registry])
     run.add_argument("--train", action="store_true", help="only train")
     run.add_argument("--score", action="store_true", help="only score, with the saved model")
     run.add_argument("--sample-fraction", type=float, default=TrainingConfig.sample_fraction)
@@ -156,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     sweep = command(_sweep, parents=[training])
     sweep.add_argument("--method", choices=["random", "grid", "adaptive"], default="random")
     sweep.add_argument("--trials", type=int, default=8)
+    sweep.add_argument("--submit-all", action="store_true", help="a submission for every trial")
     sweep.add_argument("--space", type=Path, help="JSON file with the settings to search")
     sweep.add_argument("--earlier-runs", help="runs that an adaptive search starts from")
 
@@ -170,10 +184,13 @@ def _parser() -> argparse.ArgumentParser:
     queries = dict(sorted(_queries().items()))
     listing = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in queries.items())
     query = command(
-        _query, parents=[data], epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
+        _query,
+        parents=[data, registry],
+        epilog=listing,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
-    query.add_argument("--output-dir", help="where a job keeps its own tables and progress")
+    query.add_argument("--output-dir", help="folder of the job's own files; output/<name>")
     query.add_argument("--save", help="new Parquet folder for the whole result")
     query.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

@@ -4,10 +4,12 @@ Spark's CSV parser repairs broken quoting silently and needs one layout for all
 expressions refuse a damaged line and work whatever the number of fields.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickcast.functions.fields import number
+from clickcast.functions.fields import number, quoted
 
 # A field is wrapped in double quotes, with inner ones doubled, or has none. The quantifiers are
 # possessive so that matching needs neither backtracking nor stack, however long the line.
@@ -52,9 +54,32 @@ def header_names(line: Column) -> Column:
     return F.coalesce(F.transform(names, lambda name: F.lower(name)), F.array())
 
 
+def line_status(line: Column, header: Column, n_columns: Column) -> Column:
+    """'skipped' if empty or the header again, 'sound' with the header's fields, or 'malformed'."""
+    return (
+        F.when((line == "") | (line == header), "skipped")
+        .when(count_fields(line) == n_columns, "sound")
+        .otherwise("malformed")
+    )
+
+
+def field_places(names: Column, wanted: Sequence[str]) -> Column:
+    """Where each wanted column first stands among a header's names; -1 if it is absent."""
+    listed = F.lit(list(wanted)).cast("array<string>")
+    return F.transform(listed, lambda name: F.array_position(names, name) - 1).cast("array<int>")
+
+
+def bound_fields(wanted: Sequence[str]) -> list[Column]:
+    """The wanted columns, from a line's ``fields`` and its file's ``places``; empty is null."""
+    return [
+        F.expr(f"nullif(get(fields, places[{at}]), '') AS {quoted(name)}")
+        for at, name in enumerate(wanted)
+    ]
+
+
 def narrowest_type(name: str) -> Column:
     """The index in ``CSV_TYPES`` of the first type that holds the field, outer spaces ignored."""
-    text = F.col(name)
+    text = F.col(quoted(name))
     whole = text.try_cast("decimal(38,0)")
     whole_type = (
         F.when(F.octet_length(text) < 10, 0)

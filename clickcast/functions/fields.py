@@ -18,38 +18,46 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _text(name: str) -> str:
+def text_sql(name: str) -> str:
     return f"string({quoted(name)})"
 
 
 def _parsed(name: str) -> str:
-    digits = f"CASE WHEN {_text(name)} RLIKE r'{_DECIMAL_NUMBER}' THEN {_text(name)} END"
+    digits = f"CASE WHEN {text_sql(name)} RLIKE r'{_DECIMAL_NUMBER}' THEN {text_sql(name)} END"
     return f"try_cast({digits} AS double)"
 
 
 def text(name: str) -> Column:
-    return F.expr(_text(name))
+    return F.expr(text_sql(name))
+
+
+def number_sql(name: str) -> str:
+    return f"nullif(nullif({_parsed(name)}, double('inf')), double('-inf'))"
 
 
 def number(name: str) -> Column:
     """The field as a finite decimal number, outer spaces ignored; null for any other text."""
-    return F.expr(f"nullif(nullif({_parsed(name)}, double('inf')), double('-inf'))")
+    return F.expr(number_sql(name))
 
 
 def label(name: str = "click") -> Column:
     """1 for a click, 0 for none, and null if the field reads as neither number."""
     parsed = f"CASE {_parsed(name)} WHEN 0 THEN 0 WHEN 1 THEN 1 END"
-    return F.expr(f"CASE {_text(name)} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {parsed} END")
+    return F.expr(f"CASE {text_sql(name)} WHEN '0' THEN 0 WHEN '1' THEN 1 ELSE {parsed} END")
+
+
+def level_sql(name: str) -> str:
+    return f"if({text_sql(name)} <> '', {text_sql(name)}, '{MISSING_LEVEL}')"
 
 
 def level(name: str) -> Column:
     """A categorical's exact text, with one stand-in level for null and empty."""
-    return F.expr(f"if({_text(name)} <> '', {_text(name)}, '{MISSING_LEVEL}')")
+    return F.expr(level_sql(name))
 
 
 def content_key(names: list[str]) -> Column:
     """A text that stands for the values of the named fields together."""
-    return F.expr(f"string(xxhash64({', '.join(map(_text, names))}))")
+    return F.expr(f"string(xxhash64({', '.join(map(text_sql, names))}))")
 
 
 def token(column_name: Column, column_level: Column) -> Column:

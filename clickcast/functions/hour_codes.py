@@ -9,6 +9,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where the year, month, day and hour stand in a code of ten digits, and how long they are.
+_CODE_PARTS = ((1, 4), (5, 2), (7, 2), (9, 2))
+_TEN_DIGITS = r"\A[0-9]{10}\z"
+
 
 def hour_start(code: Column) -> Column:
     """The time that the code names, or null unless it is a real date and an hour 0 to 23.
@@ -17,13 +21,23 @@ def hour_start(code: Column) -> Column:
     """
     digits = F.lpad(code, 10, "0")
     year, month, day, hour = (
-        digits.substr(start, width).try_cast("int")
-        for start, width in ((1, 4), (5, 2), (7, 2), (9, 2))
+        digits.substr(start, width).try_cast("int") for start, width in _CODE_PARTS
     )
     full_year = year + F.when(digits.startswith("00"), 2000).otherwise(0)
     zero = F.lit(0)
     moment = F.try_make_timestamp_ntz(full_year, month, day, hour, zero, zero)
-    return F.when(digits.rlike(r"\A[0-9]{10}\z"), moment)
+    return F.when(digits.rlike(_TEN_DIGITS), moment)
+
+
+def hour_start_sql(code: str) -> str:
+    """``hour_start`` as SQL text, for a statement that is saved and run without this library."""
+    digits = f"lpad({code}, 10, '0')"
+    year, month, day, hour = (
+        f"try_cast(substr({digits}, {start}, {width}) AS int)" for start, width in _CODE_PARTS
+    )
+    full_year = f"{year} + if(startswith({digits}, '00'), 2000, 0)"
+    moment = f"try_make_timestamp_ntz({full_year}, {month}, {day}, {hour}, 0, 0)"
+    return f"CASE WHEN {digits} RLIKE r'{_TEN_DIGITS}' THEN {moment} END"
 
 
 def code_date(code: Column) -> Column:

@@ -51,11 +51,15 @@ class Variant:
 
 @contextmanager
 def shared_examples(
-    impressions: DataFrame, specs: Sequence[FeatureSpec], seed: int, *keep: Column
+    impressions: DataFrame,
+    specs: Sequence[FeatureSpec],
+    seed: int,
+    *keep: Column,
+    keep_levels: bool = False,
 ) -> Iterator[DataFrame]:
     """The labelled rows, with their split and sample draws, staged for any number of variants."""
     draws = (row_draw(impressions, use, seed).alias(f"{use}_draw") for use in ("split", "sample"))
-    with staged(encode(impressions, specs, *draws, *keep)) as rows:
+    with staged(encode(impressions, specs, *draws, *keep, keep_levels=keep_levels)) as rows:
         yield rows.dropna(subset="label")
 
 

@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -13,9 +12,10 @@ from clickcast.model import ClickModel
 from clickcast.operators.fitting import Fit
 from clickcast.operators.joins import salted_join
 from clickcast.operators.refitting import ridge_problem
+from clickcast.operators.versions import fingerprint
 from clickcast.settings import FeatureSpec, FitSettings
 from clickcast.sources.files import SharedPath
-from clickcast.sources.models import has_model, load_model, save_model
+from clickcast.sources.models import load_model, save_model
 from clickcast.sources.workspace import staged
 
 # Here the tolerance bounds the objective's distance from its minimum.
@@ -26,11 +26,11 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Refit:
-    """The new fit, where it was saved, and the base model's loss on the same rows."""
+    """The new fit, the base model's loss on the same rows, and whether the fit converged."""
 
     fit: Fit
-    folder: str
     start_loss: float
+    converged: bool
 
 
 def feedback_examples(scored: DataFrame, reports: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -46,29 +46,24 @@ def refit(
     impressions: DataFrame,
     scored: DataFrame,
     reports: DataFrame,
-    output_dir: str,
-    new_model_id: int,
+    progress_dir: str,
     settings: FitSettings = REFIT_SETTINGS,
     save_every: int = 10,
 ) -> Refit:
     """Continue from the base model on the training log plus the feedback.
 
-    The result is saved as ``<output>/models/<new_model_id>``; the base model is not touched. The
-    weights are also stored every few iterations, and a restart with the same id and rows goes on
-    from the last of them.
+    The weights are stored in ``progress_dir`` every few iterations. A restart with the same base
+    model, penalty and rows goes on from the last of them.
     """
-    if new_model_id == base.model_id:
-        raise ValueError("The refitted model needs an id of its own")
     spark = impressions.sparkSession
     logged = encode(impressions, [base.spec]).dropna(subset="label")
     rows = logged.unionByName(feedback_examples(scored, reports, base.spec))
     with staged(rows) as examples, ridge_problem(examples, base.spec, settings) as problem:
-        counts = f"{problem.census.positives}-{problem.census.negatives}"
-        progress = SharedPath(spark, f"{output_dir}/progress/{new_model_id}-{counts}")
+        identity = f"{base.model_id}_{settings.reg_param}_{fingerprint(examples)}"
+        progress = SharedPath(spark, f"{progress_dir}/{identity}")
         here = problem.position_of(base)
         start_loss = here.loss
-        saved = [int(name) for name in progress.names() if has_model(spark, f"{progress}/{name}")]
-        if iterations := max(saved, default=0):
+        if iterations := max(map(int, filter(str.isdigit, progress.names())), default=0):
             _log.info("Going on from iteration %d", iterations)
             here = problem.position_of(load_model(spark, f"{progress}/{iterations}"))
         steps = islice(problem.descend(here), max(settings.max_iter - iterations, 0))
@@ -76,8 +71,7 @@ def refit(
             iterations += 1
             if iterations % save_every == 0:
                 save_model(spark, problem.model_at(here), f"{progress}/{iterations}")
-        now = datetime.now(UTC).replace(tzinfo=None)
-        model = replace(problem.model_at(here), model_id=new_model_id, saved_at=now)
-    folder = f"{output_dir}/models/{new_model_id}"
-    save_model(spark, model, folder)
-    return Refit(Fit(model, here.objective, iterations), folder, start_loss)
+    if not (converged := problem.has_converged(here)):
+        _log.warning("The refit stopped after %d iterations without converging", iterations)
+    model = replace(problem.model_at(here), base_model_id=base.model_id)
+    return Refit(Fit(model, iterations), start_loss, converged)

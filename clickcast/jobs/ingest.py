@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions.hour_codes import on_days
 from clickcast.operators.csv_lines import STAGED_SCHEMA, CsvDelivery
-from clickcast.operators.versions import current_impressions
+from clickcast.operators.versions import current_impressions, fingerprints_by_day
 from clickcast.schema import TABLE_SCHEMAS
 from clickcast.sources.csv_files import read_csv_lines
 from clickcast.sources.snapshots import SnapshotTable
@@ -24,11 +24,11 @@ def stage_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     Three tables in ``output_dir`` are replaced: ``impressions``, divided by day and ready to train
     on; ``quarantine``, with the malformed lines; and ``refused_files``, with what each lacks.
     """
-    delivery = CsvDelivery(lines)
     staged = table_path(output_dir, "impressions")
-    write_table(delivery.refused_files(), table_path(output_dir, "refused_files"))
-    write_table(delivery.malformed_lines(), table_path(output_dir, "quarantine"))
-    write_table(delivery.impressions(), staged, "day")
+    with CsvDelivery(lines).classified_once() as delivery:
+        write_table(delivery.refused_files(), table_path(output_dir, "refused_files"))
+        write_table(delivery.malformed_lines(), table_path(output_dir, "quarantine"))
+        write_table(delivery.impressions(), staged, "day")
     return read_stored(lines.sparkSession, staged, STAGED_SCHEMA)
 
 
@@ -47,28 +47,28 @@ def merge_deliveries(
 ) -> list[date]:
     """Update or insert the rows of every delivery not yet merged, and return those deliveries.
 
-    A delivery is the rows received on one day. Each commit records its deliveries with their row
-    counts, so a restart skips them, and one that has grown since is merged again. A backlog is
-    merged several deliveries at a time, which gives the same table with less rewriting.
+    A delivery is the rows received on one day. Each commit records the fingerprints of its
+    deliveries, so a restart skips them, and one that differs in any way is merged again. A backlog
+    is merged several deliveries at a time, which gives the same table with less rewriting.
     """
     table = current_table(deliveries.sparkSession, table_dir)
-    arrived = F.col("received_at")
-    sizes = dict(deliveries.groupBy(arrived.cast("date")).count().collect())
-    pending = sorted(day for day, size in sizes.items() if table.notes.get(str(day)) != size)
+    contents = fingerprints_by_day(deliveries)
+    pending = sorted(day for day in contents if table.notes.get(str(day)) != contents[day])
     for days in batched(pending, deliveries_per_commit):
-        upsert(table, deliveries.where(on_days(arrived, days)), {str(d): sizes[d] for d in days})
+        incoming = deliveries.where(on_days(F.col("received_at"), days))
+        upsert(table, incoming, {str(day): contents[day] for day in days})
         _log.info("Merged the deliveries of %s to %s", days[0], days[-1])
     return pending
 
 
-def upsert(table: SnapshotTable, incoming: DataFrame, sizes: dict[str, int]) -> None:
-    """Merge the rows of the days in ``sizes`` into the table, in one commit.
+def upsert(table: SnapshotTable, incoming: DataFrame, contents: dict[str, str]) -> None:
+    """Merge the rows of the days in ``contents`` into the table, in one commit.
 
     The table is divided by the arrival day of each id's current row. Only the id column is read
     to find the days that hold an incoming id, and only those days are rewritten.
     """
     day = F.col("received_at").cast("date").alias("day")
     repeated = table.read().join(incoming.select("id").distinct(), "id", "left_semi")
-    touched = {*sizes, *map(str, distinct_days(repeated.select(day)))}
+    touched = {*contents, *map(str, distinct_days(repeated.select(day)))}
     merged = current_impressions(table.read(touched).unionByName(incoming))
-    table.replace(touched, merged, day, notes=sizes)
+    table.replace(touched, merged, day, notes=contents)

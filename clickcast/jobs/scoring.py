@@ -13,9 +13,10 @@ from clickcast.functions.hour_codes import on_days
 from clickcast.model import ClickModel
 from clickcast.operators.prepare import ensure_id
 from clickcast.operators.scoring import score, score_as_of_arrival
+from clickcast.operators.versions import fingerprints_by_day
 from clickcast.sources.csv_files import read_written_csv, write_csv
-from clickcast.sources.files import SharedPath
-from clickcast.sources.tables import distinct_days, read_stored, replace_partitions
+from clickcast.sources.files import Journal, SharedPath
+from clickcast.sources.tables import read_stored, replace_partitions
 
 HISTORY_SCHEMA = "id string, received_at timestamp_ntz, day date, model_id bigint, click double"
 
@@ -55,19 +56,25 @@ def backfill(
 ) -> list[date]:
     """Fill a table, divided by arrival day, with the score that each row got at the time.
 
-    A day is marked once it is written, and skipped from then on unless it is named in ``redo``.
-    Writing a day replaces that day only. Returns the days that were written.
+    A written day is marked with the fingerprint of its rows and the models that it could use. It
+    is skipped while both stay the same, unless it is named in ``redo``. Writing a day replaces
+    that day only. Returns the days that were written.
     """
-    marks = SharedPath(impressions.sparkSession, f"{table_dir}/_finished")
-    finished = {date.fromisoformat(name) for name in marks.names()}
+    journal = Journal(SharedPath(impressions.sparkSession, f"{table_dir}/_finished"))
+    marks = {
+        day: [content, *(f"{m.model_id} {m.saved_at}" for m in history if m.saved_at.date() <= day)]
+        for day, content in fingerprints_by_day(impressions).items()
+    }
+    pending = sorted(d for d in marks if journal.state.get(str(d)) != marks[d] or d in redo)
     dated = impressions.withColumn("day", F.col("received_at").cast("date"))
-    pending = sorted(day for day in distinct_days(dated) if day not in finished or day in redo)
     for days in batched(pending, days_per_write):
+        # A day that is stopped half-written must not keep the mark of its earlier content.
+        if marked := [str(day) for day in days if journal.state.get(str(day))]:
+            journal.commit(journal.state | dict.fromkeys(marked))
         rows = dated.where(on_days(F.col("received_at"), days))
         scores = score_as_of_arrival(rows, history, "id", "received_at", "day")
         replace_partitions(scores, table_dir, "day")
-        for day in set(days) - finished:
-            (marks / str(day)).write_json({"scored_at": datetime.now(UTC).isoformat()})
+        journal.commit(journal.state | {str(day): marks[day] for day in days})
         _log.info("Scored the days %s to %s", days[0], days[-1])
     return pending
 

@@ -42,16 +42,23 @@ class Outcome:
         return {"val_auc": self.val_auc, "train_pos": self.train_pos, "train_neg": self.train_neg}
 
 
-def encode(impressions: DataFrame, specs: Sequence[FeatureSpec], *keep: Column | str) -> DataFrame:
-    """Raw labelled rows as examples: ``label``, the ``keep`` columns and features, without text.
-
-    The first spec prepares the rows. The others may use fewer of its inputs or other bins.
+def encode(
+    impressions: DataFrame,
+    specs: Sequence[FeatureSpec],
+    *keep: Column | str,
+    keep_levels: bool = False,
+) -> DataFrame:
+    """Raw labelled rows as examples: ``label``, the ``keep`` columns and features.
+
+    The first spec prepares the rows. The others may use fewer of its inputs or other bins. The
+    categoricals' text is dropped, unless ``keep_levels`` saves it for hashing in further ways.
     """
     require_columns(impressions, ["click", *input_columns(impressions, specs[0])])
     rows = prepare(impressions, specs[0], label().alias("label"), *keep)
     for spec in specs:
         rows = with_hashed(rows, spec)
-    return rows.drop(*specs[0].categoricals).withColumn("label", unfused(F.col("label")))
+    dropped = () if keep_levels else specs[0].categoricals
+    return rows.drop(*dropped).withColumn("label", unfused(F.col("label")))
 
 
 def train(impressions: DataFrame, config: TrainingConfig) -> tuple[Outcome, int]:

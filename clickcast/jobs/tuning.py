@@ -19,7 +19,8 @@ from clickcast.jobs.scoring import run_folder, write_submission
 from clickcast.jobs.training import Outcome, train
 from clickcast.model import ClickModel
 from clickcast.operators.sampling import row_draw
-from clickcast.operators.search import Search, TrialValues
+from clickcast.operators.search import Choice, Search, TrialValues, Uniform
+from clickcast.operators.versions import fingerprint
 from clickcast.schema import SWEEP_TAG, TUNED_SETTINGS
 from clickcast.settings import DEFAULT_SEED, FeatureSpec, FitSettings, TrainingConfig
 from clickcast.sources.files import SharedPath
@@ -103,50 +104,62 @@ class Tuner:
         self._record(trial, sweep_id=None)
         return trial
 
-    def sweep(self, search: Search, n_trials: int) -> dict[int, Trial]:
+    def sweep(self, search: Search, n_trials: int, submit_all: bool = False) -> dict[int, Trial]:
         """Run trials 1 to ``n_trials`` and return them by number, the best first.
 
         All are judged on the same validation rows, whatever their sample fraction. The leaderboard
-        goes to ``<output>/leaderboard``, and the winner's model to ``<output>/model``.
+        goes to ``<output>/leaderboard``, and the winner's model to ``<output>/model``. The winner
+        gets a submission with its metrics; with ``submit_all``, so does each trial as it is run.
 
-        A sweep's id follows from its search and seed. Started again on the same output folder, it
-        finds its finished trials in the run log and runs only the others.
+        A sweep's id follows from its search, its seed and the content of the training log. Started
+        again on the same output folder, it finds its finished trials in the run log and runs only
+        the others.
         """
         if n_trials < 1:
             raise ValueError("A sweep needs at least one trial")
         check_writable(self._spark, self._output_dir)
-        identity = f"{type(search).__name__} {dict(search.space)} {self._seed}"
-        sweep_id = hashlib.sha256(identity.encode()).hexdigest()[:8]
-        trials = self._finished(sweep_id)
+        content = fingerprint(self._impressions)
+        identity = f"{type(search).__name__} {dict(search.space)} {self._seed} {content}"
+        sweep_id = hashlib.sha256(identity.encode()).hexdigest()[:12]
+        trials = {n: trial for n, trial in self._finished(sweep_id).items() if n <= n_trials}
         pending = [number for number in range(1, n_trials + 1) if number not in trials]
-        for numbers in batched(pending, search.wave or n_trials):
-            proposed = search.propose(numbers, self._seed, self._runs_of(sweep_id))
-            wave = dict(zip(numbers, map(TrialSettings.from_values, proposed), strict=True))
-            for number, outcome in self._run_together(wave):
-                trial = Trial(f"{sweep_id}-{number}", wave[number], **outcome.metrics)
-                trials[number] = trial
-                # Only a leader's model is kept, and before its run is logged: after any stop, the
-                # best logged trial has its model.
-                if _leader(trials) is trial:
-                    save_model(self._spark, outcome.fit.model, self._model_dir(trial))
-                self._record(trial, sweep_id)
+        for number, settings, outcome in self._run(search, pending, sweep_id):
+            trials[number] = trial = Trial(f"{sweep_id}-{number}", settings, **outcome.metrics)
+            # Only a trial that beats all before it can win a sweep of any length. Its model is
+            # kept before its run is logged, so after any stop the best logged trial has one.
+            if _leader({n: other for n, other in trials.items() if n <= number}) is trial:
+                save_model(self._spark, outcome.fit.model, self._model_dir(trial))
+            if submit_all and outcome.fit:
+                self._submit(trial, outcome.fit.model)
+            self._record(trial, sweep_id)
         write_leaderboard(read_runs(self._spark, self.run_log), f"{self._output_dir}/leaderboard")
         self._publish(_leader(trials))
         return {number: trials[number] for number in _best_first(trials)}
 
-    def _run_together(self, wave: dict[int, TrialSettings]) -> Iterator[tuple[int, Outcome]]:
-        """Run some trials on one staged copy of the rows that any of them needs."""
+    def _run(
+        self, search: Search, pending: list[int], sweep_id: str
+    ) -> Iterator[tuple[int, TrialSettings, Outcome]]:
+        """Run the trials wave by wave, on one staged copy of the rows that any of them may need."""
+        if not pending:
+            return
         rows, seed = self._impressions, self._seed
-        largest = max(settings.sample_fraction or 1.0 for settings in wave.values())
+        fractions = _extremes(search, "sample_fraction")
+        largest = 1.0 if 0 in fractions else max(fractions)
         validates = in_validation(row_draw(rows, "split", seed))
         needed = rows.where(validates | in_sample(row_draw(rows, "sample", seed), largest))
-        variants = {
-            number: Variant.on_hold_out(settings.spec, settings.fit, settings.sample_fraction)
-            for number, settings in wave.items()
-        }
-        specs = [variant.spec for variant in variants.values()]
-        with shared_examples(needed, specs, seed) as examples:
-            yield from run_variants(examples, variants)
+        # Bins that are drawn from a range are not known yet, so each trial must hash for itself.
+        open_bins = isinstance(search.space.get("hash_bins"), Uniform)
+        specs = [FeatureSpec(int(bins)) for bins in _extremes(search, "hash_bins") if bins >= 1]
+        with shared_examples(needed, specs, seed, keep_levels=open_bins) as examples:
+            for numbers in batched(pending, search.wave or len(pending)):
+                proposed = search.propose(numbers, seed, self._runs_of(sweep_id))
+                wave = dict(zip(numbers, map(TrialSettings.from_values, proposed), strict=True))
+                variants = {
+                    number: Variant.on_hold_out(own.spec, own.fit, own.sample_fraction)
+                    for number, own in wave.items()
+                }
+                for number, outcome in run_variants(examples, variants):
+                    yield number, wave[number], outcome
 
     def _publish(self, winner: Trial | None) -> None:
         if winner is None:
@@ -196,6 +209,12 @@ class Tuner:
         return trials
 
 
+def _extremes(search: Search, name: str) -> tuple[float, ...]:
+    """A setting's listed values, the ends of its range, or its default."""
+    domain = search.space.get(name, Choice((getattr(TrialSettings, name),)))
+    return domain.values if isinstance(domain, Choice) else (domain.low, domain.high)
+
+
 def _leader(trials: dict[int, Trial]) -> Trial | None:
     """The best trial that had both classes to train on."""
     ranking = (trials[number] for number in _best_first(trials))

@@ -1,21 +1,23 @@
-"""The main workflow over a data folder: train and save a model, then score with it."""
+"""The main workflow over a data folder: train and save a model, score with it, and refit it."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from clickcast.jobs.feedback import Refit, refit
 from clickcast.jobs.scoring import timestamped_folder, write_submission
 from clickcast.jobs.training import Outcome, train
 from clickcast.settings import TrainingConfig
 from clickcast.sources.files import SharedPath
 from clickcast.sources.impressions import scoring_log, training_log
-from clickcast.sources.models import load_model, save_model
+from clickcast.sources.models import ModelRegistry, load_model, save_model
+from clickcast.sources.tables import read_table
 from clickcast.sources.workspace import check_writable
 
 
 @dataclass(frozen=True)
 class Workflow:
-    """The two halves share nothing but the saved model, so either can run in its own process."""
+    """The steps share nothing but saved models, so each can run in its own process."""
 
     spark: SparkSession
     data_dir: str
@@ -25,14 +27,45 @@ class Workflow:
     def model_dir(self) -> str:
         return f"{self.output_dir}/model"
 
-    def train(self, config: TrainingConfig) -> tuple[Outcome, int]:
-        """Train, and replace the saved model. Returns the outcome and the unlabelled row count."""
+    @property
+    def registry_dir(self) -> str:
+        """Where new models are registered unless another folder is named."""
+        return f"{self.output_dir}/models"
+
+    def train(
+        self, config: TrainingConfig, registry: ModelRegistry | None = None
+    ) -> tuple[Outcome, int]:
+        """Train, replace the saved model, and add it to the registry if there is one.
+
+        Returns the outcome and the unlabelled row count.
+        """
         check_writable(self.spark, self.output_dir)
         SharedPath(self.spark, self.model_dir).check_replaceable()
         outcome, unlabelled = train(training_log(self.spark, self.data_dir), config)
         save_model(self.spark, outcome.fit.model, self.model_dir)
+        if registry:
+            registry.add(outcome.fit.model)
         return outcome, unlabelled
 
+    def refit(self, registry: ModelRegistry) -> Refit:
+        """Continue the registry's latest model on the reported clicks, and add the result."""
+        result = refit(
+            registry.latest(),
+            training_log(self.spark, self.data_dir),
+            scoring_log(self.spark, self.data_dir),
+            read_table(self.spark, self.data_dir, "click_reports"),
+            f"{self.output_dir}/progress",
+        )
+        registry.add(result.fit.model)
+        return result
+
+    def score_with_latest(self, registry: ModelRegistry) -> str:
+        """Score with the registry's latest model, into a folder named by its id."""
+        model = registry.latest()
+        folder = f"{self.output_dir}/submissions/model_{model.model_id}"
+        write_submission(scoring_log(self.spark, self.data_dir), model, folder)
+        return folder
+
     def score(self, single_file: bool = False) -> str:
         """Score with the saved model, and return the submission's folder."""
         model = load_model(self.spark, self.model_dir)

@@ -1,6 +1,7 @@
 """The click model: a logistic regression over hashed categoricals and plain magnitudes."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -73,6 +74,20 @@ class TableWeights:
 Weights = LocalWeights | TableWeights
 
 
+def in_shippable_groups[Item](
+    sizes: Iterable[tuple[Item, int]], most_items: float = math.inf
+) -> list[list[Item]]:
+    """Group items, each given with its number of weights, so that a group can be sent at once."""
+    groups, room = [], 0
+    for item, size in sizes:
+        if not groups or size > room or len(groups[-1]) >= most_items:
+            groups.append([])
+            room = MAX_SHIPPED_WEIGHTS
+        groups[-1].append(item)
+        room -= size
+    return groups
+
+
 def fetch_if_shippable(weights: DataFrame) -> pa.Table | None:
     """All rows of a table of weights, or None if they are too many to send to the executors."""
     fetched = weights.limit(MAX_SHIPPED_WEIGHTS + 1).toArrow()
@@ -84,17 +99,23 @@ class ClickModel:
     """A fitted model with all that is needed to score with it.
 
     It is fitted with both classes weighted equally, so its scores rank impressions but overstate
-    the click rate. ``train_pos`` and ``train_neg`` allow that to be undone.
+    the click rate. ``train_pos`` and ``train_neg`` allow that to be undone, if they are known.
+
+    ``origin`` is 'given', 'trained' or 'refitted'. A model fitted here keeps the ``objective`` that
+    it reached, and a refitted one the id of the model that it started from.
     """
 
     spec: FeatureSpec
     fit: FitSettings
     intercept: float
     weights: Weights
-    train_pos: int
-    train_neg: int
+    train_pos: int | None
+    train_neg: int | None
     model_id: int | None = None
     saved_at: datetime | None = None
+    origin: str = "given"
+    base_model_id: int | None = None
+    objective: float | None = None
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The weights as (slot, weight) rows, with the intercept in slot -1."""

@@ -131,6 +131,9 @@ def _newton(runs: pa.Table, newton_sums: Callable[[dict[str, np.ndarray]], np.nd
         step = np.where(accepted, proposed / np.where(accepted, determinant, 1.0), step / 2)
         if np.all(np.abs(step) <= 1e-10 * (1 + np.abs(line))):
             break
+    if (moving := np.any(np.abs(step) > 1e-6 * (1 + np.abs(line)), axis=0)).any():
+        run_id = runs["run_id"][int(moving.argmax())]
+        raise ArithmeticError(f"The sigmoid of run {run_id} did not converge")
     tilt, height = line + step
     slope = tilt / fixed["width"]
     fitted = runs.select(["run_id", "positives", "negatives"])

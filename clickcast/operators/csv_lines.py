@@ -8,6 +8,8 @@ file of any size is handled by many tasks. A later line is
 - sound otherwise.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +18,17 @@ from pyspark.sql import functions as F
 from clickcast.functions.codegen import unfused
 from clickcast.functions.csv_text import (
     CSV_TYPES,
-    count_fields,
+    bound_fields,
+    field_places,
     header_names,
+    line_status,
     narrowest_type,
     split_fields,
 )
 from clickcast.functions.hour_codes import code_date
 from clickcast.operators.joins import sized_join
 from clickcast.schema import FIELDS, REQUIRED_FIELDS, text_columns
-from clickcast.sources.workspace import materialize
+from clickcast.sources.workspace import cached, materialize
 
 STAGED_SCHEMA = f"file_name string, line_no bigint, {text_columns(FIELDS)}, day date"
 _STATUSES = ("sound", "malformed", "skipped")
@@ -46,26 +50,31 @@ class CsvDelivery:
         headers = first_lines.select("file_name", F.col("line_text").alias("header"))
         return materialize(headers.withColumn("names", header_names(F.col("header"))))
 
-    @cached_property
-    def _classified(self) -> DataFrame:
-        """Every line with its status, and where each field is in the lines of its file."""
-        names, line = F.col("names"), F.col("line_text")
-        places = F.transform(F.lit(list(FIELDS)), lambda name: F.array_position(names, name) - 1)
+    def _with_layouts(self, lines: DataFrame) -> DataFrame:
+        """Add each line's header, and where each field is in the lines of its file."""
+        names = F.col("names")
         layouts = self._headers.select(
             "file_name",
             "header",
             F.array_size(names).alias("n_columns"),
-            places.cast("array<int>").alias("places"),
+            field_places(names, FIELDS).alias("places"),
             (F.array_size(_missing(names)) == 0).alias("accepted"),
         )
-        status = (
-            F.when(F.col("line_no") == 1, "header")
-            .when((line == "") | (line == F.col("header")), "skipped")
-            .when(count_fields(line) == F.col("n_columns"), "sound")
-            .otherwise("malformed")
-        )
-        joined = sized_join(self._lines, layouts, ["file_name"], F.octet_length("header"))
-        return joined.withColumn("status", status)
+        return sized_join(lines, layouts, ["file_name"], F.octet_length("header"))
+
+    @cached_property
+    def _classified(self) -> DataFrame:
+        later = line_status(*map(F.col, ("line_text", "header", "n_columns")))
+        status = F.when(F.col("line_no") == 1, "header").otherwise(later)
+        return self._with_layouts(self._lines).withColumn("status", status)
+
+    @contextmanager
+    def classified_once(self) -> Iterator["CsvDelivery"]:
+        """The same delivery, for several uses: its lines are read and classified a single time."""
+        with cached(self._classified.select(*self._lines.columns, "status")) as lines:
+            held = CsvDelivery(lines)
+            held._headers, held._classified = self._headers, self._with_layouts(lines)
+            yield held
 
     def report(self) -> DataFrame:
         """For each file: the columns that it lacks or has, and its lines by status."""
@@ -95,11 +104,8 @@ class CsvDelivery:
     def impressions(self) -> DataFrame:
         """The sound lines of the accepted files as rows of ``STAGED_SCHEMA``; empty is null."""
         split = self._accepted("sound").withColumn("fields", split_fields(F.col("line_text")))
-        values = (
-            F.expr(f"nullif(get(fields, places[{at}]), '') AS {name}")
-            for at, name in enumerate(FIELDS)
-        )
-        rows = split.select("file_name", unfused(F.col("line_no")).alias("line_no"), *values)
+        line_no = unfused(F.col("line_no")).alias("line_no")
+        rows = split.select("file_name", line_no, *bound_fields(FIELDS))
         return rows.withColumn("day", code_date(F.col("hour")))
 
     def _accepted(self, status: str) -> DataFrame:

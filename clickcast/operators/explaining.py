@@ -13,6 +13,7 @@ from clickcast.model import ClickModel
 from clickcast.operators.features import with_token_slot
 from clickcast.operators.prepare import has_column, level_counts, prepare
 from clickcast.operators.scoring import magnitude_terms, with_margin, with_weights
+from clickcast.sources.tables import small_frame
 from clickcast.sources.workspace import materialize
 
 
@@ -103,7 +104,7 @@ def mismatch_shifts(rows: DataFrame, model: ClickModel) -> DataFrame:
         scored = with_margin(scored.drop(spec.hashed_column).withColumns(inputs), model, variant)
     intended, actual = sigmoid(F.col("intended")), sigmoid(F.col("margin"))
     shift = F.abs(actual - intended)
-    return (
+    shifts = (
         scored.unpivot("intended", list(MISMATCHES), "variant", "margin")
         .groupBy("variant")
         .agg(
@@ -113,3 +114,6 @@ def mismatch_shifts(rows: DataFrame, model: ClickModel) -> DataFrame:
             F.count_if((actual > 0.5) != (intended > 0.5)).alias("flipped_rows"),
         )
     )
+    names = ({"variant": name} for name in MISMATCHES)
+    listed = small_frame(rows.sparkSession, names, "variant string")
+    return listed.join(shifts, "variant", "left").fillna(0, ["n_rows", "flipped_rows"])

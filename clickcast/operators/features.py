@@ -46,6 +46,16 @@ def sparse_values(vector: str) -> Column:
     return F.unwrap_udt(vector)["values"]
 
 
+def non_zero_entries(vector: str) -> tuple[Column, Column]:
+    """A sparse or dense vector as ``slots`` and ``slot_values``."""
+    values = sparse_values(vector)
+    listed = F.coalesce(sparse_slots(vector), F.transform(values, lambda _, place: place))
+    return (
+        F.array_compact(F.zip_with(listed, values, lambda s, v: F.when(v != 0, s))).alias("slots"),
+        F.array_remove(values, 0.0).alias("slot_values"),
+    )
+
+
 def magnitude(name: str) -> Column:
     """A prepared numeric or time feature as the model takes it: null counts as 0."""
     return F.expr(f"coalesce(double({quoted(name)}), 0D)")

@@ -17,9 +17,6 @@ from clickcast.operators.blocks import SparseBlock, task_limit
 from clickcast.operators.features import vector_columns, vector_entries, with_hashed
 from clickcast.settings import FeatureSpec, FitSettings
 
-# The optimiser keeps some twenty dense vectors of this many slots in one process.
-MAX_FITTED_SLOTS = 2**24
-
 # How many tasks' gradients are added up in one place.
 GRADIENT_FAN_IN = 32
 
@@ -76,33 +73,35 @@ class Fit:
     """A fitted model, the penalised loss that it reached and the iterations that took."""
 
     model: ClickModel
-    objective: float
     iterations: int
 
+    @property
+    def objective(self) -> float:
+        return self.model.objective
+
 
-def labelled_vectors(examples: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return with_hashed(examples, spec).select("label", *vector_columns(spec))
+def labelled_vectors(examples: DataFrame, spec: FeatureSpec, *keep: str) -> DataFrame:
+    return with_hashed(examples, spec).select("label", *vector_columns(spec), *keep)
 
 
 def with_intercept(vectors: DataFrame) -> DataFrame:
     """Labelled vectors with one more entry, a 1 in the intercept's slot."""
-    return vectors.select(
-        "label",
-        F.array_append("slots", INTERCEPT_SLOT).alias("slots"),
-        F.array_append("slot_values", 1.0).alias("slot_values"),
-    )
+    slots, values = F.array_append("slots", INTERCEPT_SLOT), F.array_append("slot_values", 1.0)
+    return vectors.withColumns({"slots": slots, "slot_values": values})
 
 
-def take_census(vectors: DataFrame) -> SlotCensus:
+def take_census(vectors: DataFrame, max_slots: int) -> SlotCensus:
     """Count classes and slots in one pass; fails unless both classes occur."""
     by_slot = (
         vector_entries(with_intercept(vectors), "label")
         .groupBy("slot")
         .agg(F.count("*"), F.sum("label"), F.min("value"), F.max("value"))
     )
-    table = by_slot.limit(MAX_FITTED_SLOTS + 1).toArrow().sort_by("slot")
-    if table.num_rows > MAX_FITTED_SLOTS:
-        raise ValueError(f"More than {MAX_FITTED_SLOTS} slots are in use; lower hash_bins")
+    table = by_slot.limit(max_slots + 1).toArrow().sort_by("slot")
+    if table.num_rows > max_slots:
+        raise ValueError(
+            f"More than {max_slots} slots are in use; lower hash_bins or raise max_slots"
+        )
     slots, counts, clicks, least, greatest = (column.to_numpy() for column in table.columns)
     n_rows, positives = (int(counts[0]), int(clicks[0])) if len(slots) else (0, 0)
     has_zeros = counts < n_rows
@@ -125,7 +124,7 @@ def fit_model(examples: DataFrame, spec: FeatureSpec, settings: FitSettings) ->
     """
     settings.check()
     vectors = labelled_vectors(examples, spec)
-    census = take_census(vectors)
+    census = take_census(vectors, settings.max_slots)
     if census.varies.any():
         tasks = task_limit(examples.sparkSession, census.n_rows)
         fitted = LogisticRegression(
@@ -141,9 +140,16 @@ def fit_model(examples: DataFrame, spec: FeatureSpec, settings: FitSettings) ->
     else:
         intercept, weights, objectives = 0.0, np.zeros(0), [math.log(2)]
     model = ClickModel(
-        spec, settings, intercept, census.unscaled(weights), census.positives, census.negatives
+        spec,
+        settings,
+        intercept,
+        census.unscaled(weights),
+        census.positives,
+        census.negatives,
+        origin="trained",
+        objective=objectives[-1],
     )
-    return Fit(model, objectives[-1], len(objectives) - 1)
+    return Fit(model, len(objectives) - 1)
 
 
 def _mllib_input(vectors: DataFrame, census: SlotCensus) -> DataFrame:

@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 200
 
-# A key is hot if it has at least this share of the rows, and this many.
-_MAX_HOT_KEYS = 256
-HOT_SHARE = 1 / _MAX_HOT_KEYS
+# A key is hot if it alone would fill half of a fair task, and has at least this many rows.
 MIN_HOT_ROWS = 1000
 
+# The sketch has this many counters for each key that can be hot, and Spark allows it a million.
+_COUNTERS_PER_KEY = 8
+_MOST_HOT_KEYS = 10**6 // _COUNTERS_PER_KEY
+
 _SALT = "_salt"
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys, from one pass of a fixed-size sketch over the key columns."""
-    sketch = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {8 * _MAX_HOT_KEYS})")
+    most = min(2 * _shuffle_tasks(rows), _MOST_HOT_KEYS)
+    sketch = F.expr(f"approx_top_k(key, {most}, {_COUNTERS_PER_KEY * most})")
     n_rows, top = rows.select(F.xxhash64(*keys).alias("key")).agg(F.count("*"), sketch).first()
-    return [key for key, count in top if count >= max(n_rows * HOT_SHARE, MIN_HOT_ROWS)]
+    return [key for key, count in top if count >= max(n_rows / most, MIN_HOT_ROWS)]
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def salted_join(
@@ -39,8 +46,7 @@ def salted_join(
     hot = hot_key_hashes(rows if probe is None else probe, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.xxhash64(*keys).isin(hot), tasks).otherwise(1)
+    copies = F.when(F.xxhash64(*keys).isin(hot), _shuffle_tasks(rows)).otherwise(1)
     # Salting by input partition also parts identical rows, and a retried task salts alike.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % copies)
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))

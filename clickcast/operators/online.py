@@ -1,51 +1,42 @@
 """Learning a click model from one pass over each batch of labelled rows.
 
-Every task runs AdaGrad (Duchi et al., 2011) over its own rows, starting from the same model.
-Their weights are then averaged slot by slot, each task counting as much as it learnt about that
-slot (Agarwal et al., "A Reliable Effective Terascale Linear Learning System", 2014).
+A batch is cut into steps by a hash of each row. In a step, all tasks add up the gradient and the
+curvature of their rows at the same weights, and one diagonal Newton update follows (as in Chapelle
+et al., "Simple and Scalable Response Prediction for Display Advertising", 2014). Sums do not
+depend on how rows are split, so every cluster learns the same model.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickcast.model import INTERCEPT_SLOT, ClickModel, LocalWeights
-from clickcast.operators.blocks import SparseBlock, expit, task_limit
+from clickcast.operators.blocks import SparseBlock, expit
 from clickcast.operators.features import magnitude
-from clickcast.operators.fitting import MAX_FITTED_SLOTS, labelled_vectors, with_intercept
+from clickcast.operators.fitting import labelled_vectors, with_intercept
+from clickcast.operators.ranking_quality import exact_auc, score_counts
+from clickcast.operators.scoring import with_margin
 from clickcast.settings import FeatureSpec, FitSettings
 
-LEARNING_RATE = 0.1
-_ROWS_PER_UPDATE = 128
+STEPS = 4
+ONLINE_FIT = FitSettings(reg_param=0.0, max_iter=1)
 
-# For judging, rows are counted in at most 40,001 bands of their margin.
-_BAND_WIDTH = 0.001
-_MARGIN_RANGE = 20
-
-# A task reports what it learnt by slot, and how the rows were predicted by band.
-_SUMS = ("gained", "pull", "positives", "negatives", "loss")
-_TASK_RESULT = pa.schema({"slot": "int64", "band": "int64"} | dict.fromkeys(_SUMS, "float64"))
-
-
-class Quality(NamedTuple):
-    """How well some rows were predicted. ``auc`` is None unless they have both classes."""
-
-    auc: float | None
-    log_loss: float
+# A weight starts with the curvature of about a hundred rows, so a rare level moves little.
+_PRIOR_CURVATURE = 15.0
+_LARGEST_MOVE = 1.0
 
 
 @dataclass(frozen=True, eq=False)
 class OnlineLearner:
     """A model in training.
 
-    ``weights`` and ``squares``, the sums of squared gradients, have one entry for each slot and a
+    ``weights`` and ``curvatures``, summed over all rows so far, have one entry for each slot and a
     last one for the intercept. Magnitudes are standardised by ``centres`` and ``spreads``.
     """
 
@@ -53,15 +44,17 @@ class OnlineLearner:
     centres: list[float]
     spreads: list[float]
     weights: np.ndarray
-    squares: np.ndarray
+    curvatures: np.ndarray
     positives: int = 0
     negatives: int = 0
 
     @classmethod
-    def untrained(cls, first_rows: DataFrame, spec: FeatureSpec) -> "OnlineLearner":
+    def untrained(
+        cls, first_rows: DataFrame, spec: FeatureSpec, max_slots: int = ONLINE_FIT.max_slots
+    ) -> "OnlineLearner":
         """A learner without weights, which takes the magnitudes' scales from the first rows."""
-        if spec.size > MAX_FITTED_SLOTS:
-            raise ValueError(f"Online training takes at most {MAX_FITTED_SLOTS} slots")
+        if spec.size > max_slots:
+            raise ValueError(f"The model has over {max_slots} slots; raise max_slots")
         values = [magnitude(name) for name in spec.magnitudes]
         centres, spreads = first_rows.agg(
             F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))
@@ -70,56 +63,38 @@ class OnlineLearner:
         # A magnitude that is still constant, such as the weekday, must not be blown up later.
         return cls(spec, centres, [max(spread, 1.0) for spread in spreads], zeros, zeros)
 
-    def judge_and_learn(
-        self, examples: DataFrame, positives: int, negatives: int
-    ) -> tuple[Quality, "OnlineLearner"]:
-        """How well this learner predicts some rows, and the learner that has learnt them.
-
-        Both come from one pass. The rows are prepared and labelled, with the given class counts.
-        """
+    def learn(self, examples: DataFrame, positives: int, negatives: int) -> "OnlineLearner":
+        """The learner that has learnt some encoded rows, which have the given class counts."""
         scales = zip(self.spec.magnitudes, self.centres, self.spreads, strict=True)
         scaled = {name: (magnitude(name) - centre) / spread for name, centre, spread in scales}
-        totals = (
-            with_intercept(labelled_vectors(examples.withColumns(scaled), self.spec))
-            .coalesce(task_limit(examples.sparkSession, positives + negatives))
-            .mapInArrow(self._pass_over, from_arrow_schema(_TASK_RESULT))
-            .groupBy("slot", "band")
-            .agg(*(F.sum(name).alias(name) for name in _SUMS))
-            .toArrow()
-        )
-        learnt = totals.select(["slot", "gained", "pull"]).drop_null()
-        slots, gained, pull = (column.to_numpy() for column in learnt.columns)
-        weights, squares = self.weights.copy(), self.squares.copy()
-        weights[slots] = pull / gained
-        squares[slots] += gained
+        step = F.pmod(F.xxhash64(self.spec.hashed_column, *self.spec.magnitudes), STEPS)
+        stepped = examples.withColumns(scaled | {"step": step})
+        vectors = with_intercept(labelled_vectors(stepped, self.spec, "step"))
+        # All of a row's weights move at once. This much more curvature keeps that from diverging.
+        damping = (len(self.spec.categoricals) + len(self.spec.magnitudes) + 1) / 2
+        weights, curvatures = self.weights.copy(), self.curvatures.copy()
+        for number in range(STEPS):
+            sums = (
+                vectors.where(F.col("step") == number)
+                .mapInArrow(partial(_derivatives, weights), "slot int, slope double, bend double")
+                .groupBy("slot")
+                .agg(F.sum("slope"), F.sum("bend"))
+            )
+            slots, slope, bend = (column.to_numpy() for column in sums.toArrow().columns)
+            move = slope / (_PRIOR_CURVATURE + curvatures[slots] + damping * bend)
+            weights[slots] -= np.clip(move, -_LARGEST_MOVE, _LARGEST_MOVE)
+            curvatures[slots] += bend
         counts = {"positives": self.positives + positives, "negatives": self.negatives + negatives}
-        return _quality(totals), replace(self, weights=weights, squares=squares, **counts)
-
-    def _pass_over(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares = self.weights.copy(), self.squares.copy()
-        for batch in batches:
-            yield self._judged(SparseBlock.from_batch(batch))
-            for start in range(0, batch.num_rows, _ROWS_PER_UPDATE):
-                block = SparseBlock.from_batch(batch.slice(start, _ROWS_PER_UPDATE))
-                errors = expit(block.dot(weights)) - block.labels
-                slots, places = np.unique(block.slots, return_inverse=True)
-                gradient = block._replace(slots=places).weighted_sum(errors, len(slots))
-                squares[slots] += gradient**2
-                weights[slots] -= LEARNING_RATE * gradient / (1 + np.sqrt(squares[slots]))
-        slots = np.flatnonzero(squares != self.squares)
-        gained = squares[slots] - self.squares[slots]
-        yield _task_result(slot=slots, gained=gained, pull=gained * weights[slots])
-
-    def _judged(self, block: SparseBlock) -> pa.RecordBatch:
-        margins = block.dot(self.weights)
-        banded = np.floor(np.clip(margins, -_MARGIN_RANGE, _MARGIN_RANGE) / _BAND_WIDTH)
-        bands, places = np.unique(banded.astype(np.int64), return_inverse=True)
-        return _task_result(
-            band=bands,
-            positives=np.bincount(places, block.labels),
-            negatives=np.bincount(places, 1 - block.labels),
-            loss=np.bincount(places, np.logaddexp(0, margins) - block.labels * margins),
-        )
+        return replace(self, weights=weights, curvatures=curvatures, **counts)
+
+    def with_margin(self, examples: DataFrame) -> DataFrame:
+        """Add the log odds of a click, at the true click rate."""
+        model = self.model()
+        return with_margin(examples, replace(model, intercept=model.intercept - self._balance))
+
+    @property
+    def _balance(self) -> float:
+        return math.log(max(self.negatives, 1) / max(self.positives, 1))
 
     def model(self) -> ClickModel:
         """The model so far, which can stand in for one that was fitted in a batch.
@@ -128,26 +103,39 @@ class OnlineLearner:
         """
         weights, bins = self.weights[:INTERCEPT_SLOT].copy(), self.spec.hash_bins
         weights[bins:] /= self.spreads
-        balance = math.log(max(self.negatives, 1) / max(self.positives, 1))
+        centred = self.weights[INTERCEPT_SLOT] - weights[bins:] @ self.centres
         return ClickModel(
             spec=self.spec,
-            fit=FitSettings(reg_param=0.0, max_iter=1),
-            intercept=float(self.weights[INTERCEPT_SLOT] - weights[bins:] @ self.centres + balance),
+            fit=ONLINE_FIT,
+            intercept=float(centred + self._balance),
             weights=LocalWeights.from_dense(weights),
             train_pos=self.positives,
             train_neg=self.negatives,
+            origin="trained",
         )
 
 
-def _task_result(**columns: np.ndarray) -> pa.RecordBatch:
-    nulls = pa.nulls(len(next(iter(columns.values()))))
-    filled = {name: columns.get(name, nulls) for name in _TASK_RESULT.names}
-    return pa.record_batch(filled).cast(_TASK_RESULT)
+def judge(margins: DataFrame, by: list[str]) -> DataFrame:
+    """The exact ``auc`` and the ``log_loss`` of each group of labelled margins."""
+
+    def softplus(value: Column) -> Column:
+        return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
+
+    margin, positives, negatives = map(F.col, ("score", "positives", "negatives"))
+    loss = positives * softplus(-margin) + negatives * softplus(margin)
+    judged = exact_auc(score_counts(margins, by, "margin").withColumn("loss", loss), by, ["loss"])
+    return judged.select(*by, "auc", (F.col("loss") / (positives + negatives)).alias("log_loss"))
 
 
-def _quality(totals: pa.Table) -> Quality:
-    bands = totals.select(["band", "positives", "negatives", "loss"]).drop_null().sort_by("band")
-    _, positives, negatives, loss = (column.to_numpy() for column in bands.columns)
-    pairs = positives.sum() * negatives.sum()
-    wins = np.sum(positives * (np.cumsum(negatives) - negatives / 2))
-    return Quality(wins / pairs if pairs else None, loss.sum() / np.sum(positives + negatives))
+def _derivatives(
+    weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The log loss's first and second derivative by each slot that a batch uses."""
+    for batch in batches:
+        block = SparseBlock.from_batch(batch)
+        rates = expit(block.dot(weights))
+        slots, places = np.unique(block.slots, return_inverse=True)
+        plain = block._replace(slots=places)
+        slope = plain.weighted_sum(rates - block.labels, len(slots))
+        bend = plain._replace(values=block.values**2).weighted_sum(rates * (1 - rates), len(slots))
+        yield pa.record_batch({"slot": slots, "slope": slope, "bend": bend})

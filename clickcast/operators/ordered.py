@@ -92,6 +92,18 @@ def _carried_over(
 def with_position(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:
-    """Number the rows of each group from 1; with no group, the rows of the whole table."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), by, order, ["_one"])
-    return counted.select(F.col("running__one").alias(name), *rows.columns)
+    """Number the rows of each group from 1; with no group, the rows of the whole table.
+
+    The slices are numbered where they are sorted, so the rows are shuffled once.
+    """
+    in_order = sliced(rows, by, order).sortWithinPartitions(*by, *order)
+    slices = materialize(in_order.withColumn("_serial", F.monotonically_increasing_id()))
+    pieces = slices.groupBy(*by, SLICE).agg(
+        F.count("*").alias("_n"), F.max("_serial").alias("_last")
+    )
+    reached = F.sum("_n").over(Window.partitionBy(*by).orderBy(SLICE))
+    piece = F.struct(*by, SLICE)
+    shifts = pieces.select(piece.alias("_piece"), (reached - F.col("_last")).alias("_shift"))
+    # Without groups there is one row for each slice. With them, Spark decides from their size.
+    joined = slices.join(shifts if by else F.broadcast(shifts), piece == F.col("_piece"))
+    return joined.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)

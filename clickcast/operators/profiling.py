@@ -66,17 +66,24 @@ def profile_fields(impressions: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, n_rows).otherwise(0))
 
-    return counts.groupBy("column_name").agg(
+    profiles = counts.groupBy("column_name").agg(
         rows_where(value.isNull()).alias("n_null"),
         rows_where(value == "").alias("n_empty"),
         F.count_if(filled).alias("n_distinct"),
         F.min(F.when(filled, F.struct(-n_rows, value)))["value"].alias("top_value"),
         F.max(F.when(filled, n_rows).otherwise(0)).alias("top_rows"),
-        F.when(is_numeric, rows_where(filled & ~readable)).alias("n_unreadable"),
+        rows_where(filled & ~readable).alias("n_unreadable"),
         F.min("number").alias("min_number"),
         F.max("number").alias("max_number"),
         F.try_divide(F.sum(F.col("number") * n_rows), rows_where(readable)).alias("mean_number"),
     )
+    names = ({"column_name": name} for name in FIELDS)
+    return (
+        small_frame(impressions.sparkSession, names, "column_name string")
+        .join(profiles, "column_name", "left")
+        .fillna(0, ["n_null", "n_empty", "n_distinct", "top_rows", "n_unreadable"])
+        .withColumn("n_unreadable", F.when(is_numeric, F.col("n_unreadable")))
+    )
 
 
 def click_rate_by_level(impressions: DataFrame) -> DataFrame:

@@ -74,15 +74,25 @@ def sketched_auc(rows: DataFrame, by: Sequence[str], score: str) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.percentile_approx(score, F.expr(f"array({grid})"), _QUANTILE_ACCURACY).alias("edges"),
     )
-    points = sketches.select(*by, "label", "n_rows", F.posexplode("edges").alias("at", "score"))
+    # Equal edges become one point, so a small group gives no more points than it has rows.
+    edges = F.col("edges")
+    merged = F.transform(
+        F.array_distinct(edges),
+        lambda edge: F.struct(
+            edge.alias("score"),
+            (F.size(edges) - F.size(F.array_remove(edges, edge))).alias("n_edges"),
+            F.when(edge == edges[0], F.col("n_rows")).otherwise(0).alias("n_once"),
+        ),
+    )
 
-    def class_size(label: int) -> Column:
-        once = (F.col("label") == label) & (F.col("at") == 0)
-        return F.sum(F.when(once, F.col("n_rows")).otherwise(0))
+    def of_class(label: int, name: str) -> Column:
+        return F.sum(F.when(F.col("label") == label, F.col(name)).otherwise(0))
 
-    sizes = {"all_positives": class_size(1), "all_negatives": class_size(0)}
+    counts = {"positives": of_class(1, "n_edges"), "negatives": of_class(0, "n_edges")}
+    sizes = {"all_positives": of_class(1, "n_once"), "all_negatives": of_class(0, "n_once")}
+    points = sketches.select(*by, "label", F.inline(merged))
     bins = points.groupBy(*by, "score").agg(
-        *class_counts(), *(size.alias(name) for name, size in sizes.items())
+        *(n.alias(name) for name, n in (counts | sizes).items())
     )
     return _merge_ascending(_with_tied_pairs(bins), by, "score", list(sizes)).select(
         *by, *(F.col(f"all_{name}").alias(name) for name in CLASSES), _share_won().alias("auc")

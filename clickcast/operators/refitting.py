@@ -63,18 +63,29 @@ class RidgeProblem:
     def model_at(self, position: Position) -> ClickModel:
         census = self.census
         scaled, intercept = self._unstandardised(position.point)
-        weights = census.unscaled(scaled)
         return ClickModel(
-            self._spec, self._fit, intercept, weights, census.positives, census.negatives
+            self._spec,
+            self._fit,
+            intercept,
+            census.unscaled(scaled),
+            census.positives,
+            census.negatives,
+            origin="refitted",
+            objective=position.objective,
         )
 
-    def descend(self, here: Position) -> Iterator[Position]:
-        """Yield ever better positions until the objective is within the tolerance of its minimum.
+    def has_converged(self, position: Position) -> bool:
+        """Whether the objective is within the tolerance of its minimum.
 
         The penalty makes the objective strongly convex, so the gradient bounds the remaining gap.
         """
+        slope = _dot(position.gradient, position.gradient)
+        return slope <= 2 * self._fit.reg_param * self._fit.tolerance
+
+    def descend(self, here: Position) -> Iterator[Position]:
+        """Yield ever better positions until the fit has converged or no step helps."""
         steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
-        while _dot(here.gradient, here.gradient) > 2 * self._fit.reg_param * self._fit.tolerance:
+        while not self.has_converged(here):
             there = self._line_search(here, _direction(here.gradient, steps))
             if there is None:
                 return
@@ -137,7 +148,7 @@ def ridge_problem(
     if fit.elastic_net_param != 0 or not fit.reg_param > 0:
         raise ValueError("A fit can only be continued under a pure, positive L2 penalty")
     vectors = labelled_vectors(examples, spec)
-    census = take_census(vectors)
+    census = take_census(vectors, fit.max_slots)
     slots, scales = census.varying_slots, census.scales
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

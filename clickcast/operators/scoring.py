@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import batched, pairwise
+from itertools import pairwise
 
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import SparseVector
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.probabilities import sigmoid, unweighted_rate
-from clickcast.model import ClickModel, Weights
+from clickcast.model import ClickModel, Weights, in_shippable_groups
 from clickcast.operators.features import magnitude, sparse_slots, sparse_values, with_hashed
 from clickcast.operators.joins import salted_join
 from clickcast.operators.prepare import prepare
@@ -93,7 +93,8 @@ def with_weights(rows: DataFrame, weights: Weights, names: dict[str, str]) -> Da
 def margins_by_model(rows: DataFrame, models: Sequence[ClickModel], *keep: str) -> DataFrame:
     """One row for each raw row and model: the ``keep`` columns, model_id and margin.
 
-    Models that prepare rows alike share one scan, and those of equal size also share the hashing.
+    Models that prepare rows alike share a scan as far as their weights can be sent together, and
+    those of equal size also share the hashing.
     """
     alike: dict[tuple, list[ClickModel]] = {}
     for model in models:
@@ -101,13 +102,23 @@ def margins_by_model(rows: DataFrame, models: Sequence[ClickModel], *keep: str)
     scans = [
         _side_by_side(rows, together, keep)
         for group in alike.values()
-        for together in batched(group, _MODELS_PER_SCAN)
+        for together in in_shippable_groups(zip(group, map(_n_shipped, group)), _MODELS_PER_SCAN)
     ]
     if not scans:
         return _unscored(rows, keep, "margin").limit(0)
     return reduce(DataFrame.unionByName, scans)
 
 
+def mean_scores(rows: DataFrame, models: Sequence[ClickModel]) -> DataFrame:
+    """Each model's ``mean_score`` over the raw rows; no rows if there are none."""
+    mean = F.avg(sigmoid(F.col("margin"))).alias("mean_score")
+    return margins_by_model(rows, models).groupBy("model_id").agg(mean)
+
+
+def _n_shipped(model: ClickModel) -> int:
+    return len(model.weights.slots) if model.weights.shippable else 0
+
+
 def _side_by_side(rows: DataFrame, models: Sequence[ClickModel], keep: Sequence[str]) -> DataFrame:
     scored = prepare(rows, models[0].spec, *keep)
     results = []
@@ -152,6 +163,8 @@ def score_as_of_arrival(rows: DataFrame, history: Sequence[ClickModel], *keep: s
 
 def expected_clicks(rows: DataFrame, model: ClickModel, by: str) -> DataFrame:
     """Forecast the clicks of each level of a categorical, with the class weighting undone."""
+    if not (model.train_pos and model.train_neg):
+        raise ValueError("The model's class counts are unknown; give them when it is loaded")
     scored = with_margin(prepare(rows, model.spec), model)
     scores = scored.select(by, sigmoid(F.col("margin")).alias("score"))
     rate = unweighted_rate(F.col("score"), model.train_neg / model.train_pos)

@@ -1,10 +1,12 @@
-"""Choosing among rows that were delivered more than once."""
+"""Recognising rows that were delivered more than once, and choosing among them."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickcast.functions.fields import quoted
 from clickcast.schema import FIELDS
 
 
@@ -31,3 +33,20 @@ def row_digest() -> Column:
     """
     parts = (F.coalesce(F.concat(F.octet_length(f), F.lit(":"), f), F.lit("-")) for f in FIELDS)
     return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A text that changes with the rows' content, but not with their order or partitioning."""
+    return rows.agg(_fingerprint(rows)).first()[0]
+
+
+def fingerprints_by_day(rows: DataFrame) -> dict[date, str]:
+    """The fingerprint of each day's arrivals."""
+    days = rows.groupBy(F.col("received_at").cast("date"))
+    return dict(days.agg(_fingerprint(rows)).collect())
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    # The hash skips nulls, so without the flags a value could move to a neighbouring column.
+    values = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
+    return F.expr(f"concat_ws('_', count(*), sum(cast(xxhash64({values}) AS decimal(28))))")

@@ -1,5 +1,7 @@
 """Writing tables and models out for other systems. Each query returns what can be read back."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,21 +9,25 @@ from clickcast.functions.hour_codes import code_date
 from clickcast.jobs.publishing import write_leaderboard
 from clickcast.operators import runs
 from clickcast.operators.evaluation import describe_models
+from clickcast.operators.features import non_zero_entries
 from clickcast.operators.scoring import score
 from clickcast.operators.submissions import predictions
 from clickcast.sources.csv_files import read_written_csv, write_csv
 from clickcast.sources.impressions import scoring_log
 from clickcast.sources.models import ModelRegistry, load_model, save_model
+from clickcast.sources.portable_models import feature_pipeline, save_pipeline, scoring_pipeline
 from clickcast.sources.run_log import append_runs, read_runs
 from clickcast.sources.tables import read_stored, read_table, write_table
 from clickcast.sources.workspace import new_folder
 
 
-def parquet_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def parquet_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rebalance: bool = False
+) -> DataFrame:
     """Copy the training log to a Parquet table divided by day, so that readers can skip days."""
     folder = output_dir or new_folder(spark, "impressions_by_day")
     rows = read_table(spark, data_dir, "impressions").withColumn("day", code_date(F.col("hour")))
-    write_table(rows, folder, "day")
+    write_table(rows, folder, "day", rebalance)
     return read_stored(spark, folder, rows.schema.toDDL())
 
 
@@ -66,6 +72,26 @@ def model_load(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return score(scoring_log(spark, data_dir), load_model(spark, folder), "id")
 
 
+def export_portable_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+) -> DataFrame:
+    """Export the latest model as a Spark ML pipeline; its vector and score for each row."""
+    folder = output_dir or new_folder(spark, "portable")
+    model = ModelRegistry.open(spark, data_dir, registry_dir).latest()
+    save_pipeline(spark, feature_pipeline(model.spec), f"{folder}/features")
+    save_pipeline(spark, scoring_pipeline(model), f"{folder}/model")
+    scored = PipelineModel.load(f"{folder}/model").transform(scoring_log(spark, data_dir))
+    return scored.select(
+        "id",
+        *non_zero_entries("features"),
+        vector_to_array("probability")[1].alias("probability"),
+        F.col("prediction").cast("int"),
+    )
+
+
 def _logged_runs(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     run_log = output_dir or new_folder(spark, "runs")
     append_runs(read_table(spark, data_dir, "trial_runs"), run_log)

@@ -1,13 +1,19 @@
-"""Scoring with the models of the registry, and looking into them."""
+"""Scoring with the models of the registry, and looking into them.
+
+The registry is the data folder's given models, and those added to ``registry_dir`` if one is named.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickcast.functions.probabilities import sigmoid
 from clickcast.jobs import scoring as scoring_jobs
 from clickcast.operators import explaining
 from clickcast.operators.evaluation import describe_models, evaluate_models
-from clickcast.operators.scoring import expected_clicks, margins_by_model, with_prediction
+from clickcast.operators.scoring import (
+    expected_clicks,
+    margins_by_model,
+    mean_scores,
+    with_prediction,
+)
 from clickcast.sources.impressions import scoring_log, training_log
 from clickcast.sources.models import ModelRegistry, load_model
 from clickcast.sources.tables import read_table
@@ -15,63 +21,89 @@ from clickcast.sources.workspace import new_folder
 
 
 def batch_inference(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    single_file: bool = False,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Score the unlabelled log with the latest model, write the submission and return it."""
-    model = ModelRegistry.open(spark, data_dir).latest()
+    model = ModelRegistry.open(spark, data_dir, registry_dir).latest()
     folder = scoring_jobs.timestamped_folder(output_dir or new_folder(spark, "scoring"))
     scoring_jobs.write_submission(scoring_log(spark, data_dir), model, folder, single_file)
     return scoring_jobs.read_submission(spark, folder)
 
 
-def score_with_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_all_models(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Every model's margin, probability and predicted class for every unlabelled row."""
-    models = ModelRegistry.open(spark, data_dir).history()
+    models = ModelRegistry.open(spark, data_dir, registry_dir).history()
     return with_prediction(margins_by_model(scoring_log(spark, data_dir), models, "id"))
 
 
-def backfill_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_scores(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+) -> DataFrame:
     """Rebuild the history of scores, each from the model in use when its row arrived."""
     table_dir = output_dir or new_folder(spark, "score_history")
-    history = ModelRegistry.open(spark, data_dir).history()
+    history = ModelRegistry.open(spark, data_dir, registry_dir).history()
     scoring_jobs.backfill(read_table(spark, data_dir, "scoring_impressions"), history, table_dir)
     return scoring_jobs.read_score_history(spark, table_dir)
 
 
-def model_save_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_save_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+) -> DataFrame:
     """Export each model to a folder; describe the copy loaded from there and its mean score."""
-    folders = ModelRegistry.open(spark, data_dir).export(output_dir or new_folder(spark, "models"))
+    registry = ModelRegistry.open(spark, data_dir, registry_dir)
+    folders = registry.export(output_dir or new_folder(spark, "models"))
     loaded = [load_model(spark, folder) for folder in folders]
-    margins = margins_by_model(scoring_log(spark, data_dir), loaded)
-    means = margins.groupBy("model_id").agg(F.avg(sigmoid(F.col("margin"))).alias("mean_score"))
+    means = mean_scores(scoring_log(spark, data_dir), loaded)
     return describe_models(spark, loaded).join(means, "model_id", "left")
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """Every model's AUC and log loss on the training log, for choosing among them."""
-    models = ModelRegistry.open(spark, data_dir).history()
+    models = ModelRegistry.open(spark, data_dir, registry_dir).history()
     return evaluate_models(training_log(spark, data_dir), models)
 
 
-def expected_clicks_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_clicks_by_site(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """The clicks that the latest model expects each site's unlabelled rows to get."""
-    model = ModelRegistry.open(spark, data_dir).latest()
+    model = ModelRegistry.open(spark, data_dir, registry_dir).latest()
     return expected_clicks(scoring_log(spark, data_dir), model, "site_id")
 
 
-def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_scores(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """The three inputs that move each unlabelled row's score the most."""
-    model = ModelRegistry.open(spark, data_dir).latest()
+    model = ModelRegistry.open(spark, data_dir, registry_dir).latest()
     return explaining.top_contributions(scoring_log(spark, data_dir), model)
 
 
-def top_weighted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_weighted_levels(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """The sites, apps and devices behind the latest model's largest weights."""
-    model = ModelRegistry.open(spark, data_dir).latest()
+    model = ModelRegistry.open(spark, data_dir, registry_dir).latest()
     return explaining.heaviest_levels(training_log(spark, data_dir), model)
 
 
-def scoring_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_mismatch_audit(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None
+) -> DataFrame:
     """How far scores would be off if scoring prepared rows differently from training."""
-    model = ModelRegistry.open(spark, data_dir).latest()
+    model = ModelRegistry.open(spark, data_dir, registry_dir).latest()
     return explaining.mismatch_shifts(scoring_log(spark, data_dir), model)

@@ -42,21 +42,27 @@ def stream_online_training(
 
 
 def stream_score_impressions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """The latest model's prediction for every unlabelled row."""
     impressions = stream_table(spark, data_dir, "scoring_impressions")
-    model = ModelRegistry.open(spark, data_dir).latest()
+    model = ModelRegistry.open(spark, data_dir, registry_dir).latest()
     return score_arrivals(impressions, model, _folder(spark, output_dir)).drain()
 
 
 def stream_live_accuracy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """The latest model's scores against the reported clicks, hour by hour."""
     impressions = stream_table(spark, data_dir, "scoring_impressions")
     reports = stream_table(spark, data_dir, "click_reports")
-    model = ModelRegistry.open(spark, data_dir).latest()
+    model = ModelRegistry.open(spark, data_dir, registry_dir).latest()
     return live_accuracy(impressions, reports, model, _folder(spark, output_dir)).drain()
 
 

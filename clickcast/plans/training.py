@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcast.jobs.feedback import refit
 from clickcast.jobs.scoring import read_submission, run_folder
 from clickcast.jobs.training import fit_on_all
 from clickcast.jobs.tuning import Trial, TrialSettings, Tuner
 from clickcast.jobs.workflow import Workflow
 from clickcast.operators.runs import tagged
+from clickcast.operators.scoring import mean_scores
 from clickcast.operators.search import (
     DEFAULT_SPACE,
     AdaptiveSearch,
@@ -77,21 +77,17 @@ def fit_elastic_net(
 
 
 def refit_with_feedback(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
     """Continue the latest model on the log and the reported clicks; one row on what it gained."""
-    registry = ModelRegistry.open(spark, data_dir)
-    base = registry.latest()
-    result = refit(
-        base,
-        training_log(spark, data_dir),
-        scoring_log(spark, data_dir),
-        read_table(spark, data_dir, "click_reports"),
-        output_dir or new_folder(spark, "refit"),
-        registry.next_id(),
-    )
+    workflow = Workflow(spark, data_dir, output_dir or new_folder(spark, "refit"))
+    registry = ModelRegistry.open(spark, data_dir, registry_dir or workflow.registry_dir)
+    result = workflow.refit(registry)
     row = {
-        "base_model_id": base.model_id,
+        "base_model_id": result.fit.model.base_model_id,
         "train_pos": result.fit.model.train_pos,
         "train_neg": result.fit.model.train_neg,
         "start_loss": result.start_loss,
@@ -105,6 +101,32 @@ def refit_with_feedback(
     return small_frame(spark, [row], schema)
 
 
+def train_register_refit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+) -> DataFrame:
+    """Train and then refit, registering and scoring with each new model; one row for each model."""
+    workflow = Workflow(spark, data_dir, output_dir or new_folder(spark, "life_cycle"))
+    registry_dir = registry_dir or workflow.registry_dir
+    registry = ModelRegistry.open(spark, data_dir, registry_dir)
+    registry.export(registry_dir, only_missing=True)
+    workflow.train(ALL_ROWS, registry)
+    workflow.score_with_latest(registry)
+    workflow.refit(registry)
+    workflow.score_with_latest(registry)
+
+    models = registry.history()
+    rows = (vars(m) | {"is_latest": m is models[-1], "hash_bins": m.spec.hash_bins} for m in models)
+    schema = (
+        "model_id bigint, origin string, base_model_id bigint, is_latest boolean, hash_bins int, "
+        "train_pos bigint, train_neg bigint, objective double"
+    )
+    means = mean_scores(scoring_log(spark, data_dir), models)
+    return small_frame(spark, rows, schema).join(means, "model_id", "left")
+
+
 def sweep_trial(
     spark: SparkSession,
     data_dir: str,

@@ -70,12 +70,17 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class FitSettings:
-    """Penalty strength, its L1 share, and when the optimiser stops."""
+    """Penalty strength, its L1 share, and when the optimiser stops.
+
+    The optimiser keeps some twenty dense vectors in one process, so a fit fails rather than use
+    more than ``max_slots`` slots.
+    """
 
     reg_param: float = 0.001
     elastic_net_param: float = 0.0
     max_iter: int = 50
     tolerance: float = 1e-6
+    max_slots: int = 2**24
 
     def check(self) -> None:
         """Fail unless a fit can use these settings. A stored model's are kept as they are."""

@@ -1,21 +1,28 @@
 """Header CSV files, plain or gzip: impression logs coming in, submissions and reports going out."""
 
-import re
 from collections.abc import Collection
-from functools import partial, reduce
-from urllib.parse import unquote
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickcast.functions.csv_text import without_byte_order_mark
+from clickcast.functions.csv_text import (
+    CSV_TYPES,
+    bound_fields,
+    field_places,
+    header_names,
+    line_status,
+    narrowest_type,
+    split_fields,
+    without_byte_order_mark,
+)
+from clickcast.functions.fields import quoted
 from clickcast.operators.joins import sized_join
 from clickcast.sources.files import SharedPath
+from clickcast.sources.tables import spread
 from clickcast.sources.workspace import materialize
 
-_MAX_LAYOUTS = 100
-_GLOB_SIGN = re.compile(r"[][{}*?\\]")
-
 # Quoting as in RFC 4180, with white space kept.
 _DIALECT = {
     "header": True,
@@ -30,66 +37,104 @@ def read_csv(
 ) -> DataFrame:
     """Read a file or a folder of files, binding each file's columns by its own header.
 
+    Lines are judged as in staging: empty ones and repeated headers are skipped, damaged ones are
+    left out, and of a repeated column name the first counts. Only staging keeps a quarantine.
+
     Names come out in lower case. Every column is text unless ``infer_types`` is set, since
-    inference turns long ids and codes like ``12e00045`` into numbers. A folder is read twice,
-    first to find its layouts, so logs that are used again should be staged as Parquet.
+    inference turns long ids and codes like ``12e00045`` into numbers. The files are read once
+    more to find their headers, so logs that are used again should be staged as Parquet.
 
     A column that some files lack is null in their rows. If it is ``required``, it is left out
     altogether, so that the job which needs it reports it as missing.
     """
-    reader = spark.read.options(**_DIALECT, inferSchema=infer_types)
-    layouts = [_lower_names(reader.csv(files)) for files in _files_by_header(spark, path)]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
-    return rows.drop(*{name for table in layouts for name in set(required) - set(table.columns)})
+    lines = _scan_lines(spark, path)
+    headers = materialize(
+        lines.where(F.col("part_start") == 0)
+        .groupBy("file_path")
+        .agg(F.min_by("line_text", "read_order").alias("header"))
+        .withColumn("names", header_names(F.col("header")))
+    )
+    names = _column_names(headers, required)
+    layouts = headers.select(
+        "file_path",
+        "header",
+        F.array_size("names").alias("n_columns"),
+        field_places(F.col("names"), names).alias("places"),
+    )
+    size = F.octet_length("file_path") + F.octet_length("header") + 4 * len(names)
+    joined = sized_join(
+        spread(lines.select("file_path", "line_text")), layouts, ["file_path"], size
+    )
+    sound = joined.where(line_status(*map(F.col, ("line_text", "header", "n_columns"))) == "sound")
+    rows = sound.withColumn("fields", split_fields(F.col("line_text"))).select(*bound_fields(names))
+    return _with_inferred_types(rows) if infer_types and names else rows
+
 
+def _column_names(headers: DataFrame, required: Collection[str]) -> list[str]:
+    """The headers' distinct names, in the order of the first file that has each."""
+    n_files = headers.count()
+    listed = headers.select(
+        "file_path", F.posexplode(F.array_distinct("names")).alias("at", "name")
+    )
+    uses = listed.groupBy("name").agg(
+        F.min(F.struct("file_path", "at")).alias("first"), F.count("*")
+    )
+    ordered = sorted(uses.where(F.col("name") != "").collect(), key=lambda use: use.first)
+    return [name for name, _, count in ordered if count == n_files or name not in required]
 
-def _lower_names(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name.lower() for name in rows.columns))
 
+def _with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Give each column the narrowest type that holds all its values."""
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    if not SharedPath(spark, path).is_folder():
-        return [[path]]
-    headers = (
-        spark.read.text(path)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(F.first(F.xxhash64("value")).alias("header"))
+    def evidence(name: str) -> Column:
+        digits = F.length(F.regexp_extract(quoted(name), "[1-9][0-9]*", 0))
+        return F.struct(F.max(narrowest_type(name)), F.max(digits))
+
+    def typed(name: str, kind: int | None, digits: int | None) -> Column:
+        data_type = "string" if kind is None else CSV_TYPES[kind]
+        data_type = f"decimal({digits},0)" if data_type == "decimal" else data_type
+        return F.col(quoted(name)).cast(data_type).alias(name)
+
+    found = rows.agg(*map(evidence, rows.columns)).first()
+    return rows.select(*(typed(name, *own) for name, own in zip(rows.columns, found)))
+
+
+def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("part_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        # Spark drops the mark from line 1; a repeated header must lose it too, to stay equal.
+        without_byte_order_mark(F.col("value")).alias("line_text"),
     )
-    layouts: dict[int, list[str]] = {}
-    # One row per file, which is no more than Spark's own listing of the folder holds.
-    for file, header in sorted(headers.collect()):
-        layouts.setdefault(header, []).append(_GLOB_SIGN.sub(r"\\\g<0>", unquote(file)))
-    if len(layouts) > _MAX_LAYOUTS:
-        raise ValueError(f"{path} has {len(layouts)} different headers; stage it as a table first")
-    return list(layouts.values()) or [[path]]
+
+
+def _relative_name(spark: SparkSession, path: str) -> Column:
+    """A scanned file's path below the folder that was read; for a pattern, its fixed part."""
+    root = SharedPath(spark, path)
+    while not root.is_folder():
+        root = root.parent()
+    depth = len(PurePosixPath(urlsplit(root.uri()).path).parts) - 1
+    below = F.regexp_replace("file_path", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files' raw lines as (file_name, line_no, line_text), numbered from 1 in each file.
 
-    A large plain file is read by many tasks. A line's number follows from the offset of its
-    task's part of the file and its order within that part.
+    A file's name is its path within the folder. A large plain file is read by many tasks. A line's
+    number follows from the offset of its task's part of the file and its order within that part.
     """
     part = ["file_path", "part_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("part_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-            # Spark drops the mark from line 1; a repeated header must lose it too, to stay equal.
-            without_byte_order_mark(F.col("value")).alias("line_text"),
-        )
-    )
+    lines = materialize(_scan_lines(spark, path))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("part_start"))
     shifts = materialize(
         lines.groupBy(*part)
         .agg(F.count("*").alias("n_lines"), F.max("read_order").alias("last_read"))
         .select(*part, (lines_so_far - F.col("last_read")).alias("shift"))
     )
-    escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     return sized_join(lines, shifts, part, F.octet_length("file_path")).select(
-        F.url_decode(escaped_name).alias("file_name"),
+        _relative_name(spark, path).alias("file_name"),
         (F.col("read_order") + F.col("shift")).alias("line_no"),
         "line_text",
     )

@@ -16,7 +16,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod
@@ -34,6 +34,9 @@ class SharedPath:
         """The path in full, with its file system, percent-encoded as Spark reports input files."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def parent(self) -> "SharedPath":
+        return SharedPath(self._spark, self._files.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -77,14 +80,45 @@ class SharedPath:
         """Create the file under a hidden name and rename it, so nobody reads half of it."""
         if self.exists():
             raise FileExistsError(f"{self} exists already")
-        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
+        draft = self._sibling(f".{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(json.dumps(content, indent=indent, allow_nan=False).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft._path, self._path):
-            raise OSError(f"Could not write {self}")
+        draft._move_to(self)
+
+    @contextmanager
+    def next_version(self) -> Iterator["SharedPath"]:
+        """A new folder to fill, which takes this path's place if the block ends well.
+
+        What the path held is kept beside it, in ``.<name>.versions``. Should the job die between
+        the two renames, ``current_version`` finds it there.
+        """
+        versions = self._versions()
+        draft = self._sibling(f"{self._path.getName()}.draft-{uuid.uuid4().hex}")
+        try:
+            yield draft
+            if self.exists():
+                self._files.mkdirs(versions._path)
+                self._move_to(versions / f"{max(map(int, versions.names()), default=0) + 1:08d}")
+            draft._move_to(self)
+        finally:
+            self._files.delete(draft._path, True)
+
+    def current_version(self) -> "SharedPath":
+        earlier = [] if self.exists() else self._versions().names()
+        return self._versions() / earlier[-1] if earlier else self
+
+    def _versions(self) -> "SharedPath":
+        return self._sibling(f".{self._path.getName()}.versions")
+
+    def _sibling(self, name: str) -> "SharedPath":
+        return self.parent() / name
+
+    def _move_to(self, target: "SharedPath") -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not write {target}")
 
     @contextmanager
     def temporary_child(self, purpose: str) -> Iterator[str]:
@@ -96,5 +130,20 @@ class SharedPath:
             self._files.delete(child._path, True)
 
 
+class Journal:
+    """A small state kept as numbered JSON files, of which the last one counts."""
+
+    def __init__(self, folder: SharedPath):
+        self._folder = folder
+        entries = [name for name in folder.names() if name.endswith(".json")]
+        self.version = int(entries[-1].removesuffix(".json")) if entries else 0
+        self.state: dict[str, Any] = (folder / entries[-1]).read_json() if entries else {}
+
+    def commit(self, state: dict[str, Any]) -> None:
+        """Record the next state; fails if another writer has done so first."""
+        (self._folder / f"{self.version + 1:08d}.json").write_json(state)
+        self.version, self.state = self.version + 1, state
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith((".", "_"))

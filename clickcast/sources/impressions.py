@@ -25,16 +25,16 @@ def scoring_log(spark: SparkSession, data_dir: str, light_work: bool = False) ->
 def read_impressions(spark: SparkSession, path: str, light_work: bool = False) -> DataFrame:
     """Read a Parquet table or CSV log with whatever columns it has.
 
-    A log that cannot be split is spread over the cores, unless only ``light_work`` is to follow.
+    A log that cannot be split is spread over the cores. A Parquet one is left as it is if only
+    ``light_work`` is to follow.
     """
     location = SharedPath(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"There is no impression log at {path}")
     names = (str(location), location.first_file_name() or "")
-    if any(name.endswith(".parquet") for name in names):
-        rows = spark.read.parquet(path)
-    else:
-        rows = read_csv(spark, path, required=REQUIRED_FIELDS)
+    if not any(name.endswith(".parquet") for name in names):
+        return read_csv(spark, path, required=REQUIRED_FIELDS)
+    rows = spark.read.parquet(path)
     return rows if light_work else spread(rows)
 
 

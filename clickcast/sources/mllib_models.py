@@ -11,11 +11,11 @@ from clickcast.settings import FeatureSpec, FitSettings
 _STAGES = [FeatureHasher, VectorAssembler, LogisticRegressionModel]
 
 
-def from_mllib(fitted: PipelineModel) -> ClickModel:
+def from_mllib(fitted: PipelineModel, class_counts: tuple[int, int] | None = None) -> ClickModel:
     """The click model that gives the same scores as a hasher, assembler and regression in turn.
 
-    The hasher must have been given text columns. MLlib does not keep class counts, so the model
-    is taken to have been fitted on even classes.
+    The hasher must have been given text columns. MLlib does not keep the counts of positives and
+    negatives. Without ``class_counts`` the model scores, but cannot forecast click rates.
     """
     if [type(stage) for stage in fitted.stages] != _STAGES:
         raise ValueError(f"The stages must be {', '.join(stage.__name__ for stage in _STAGES)}")
@@ -36,4 +36,4 @@ def from_mllib(fitted: PipelineModel) -> ClickModel:
         regression.getMaxIter(),
         regression.getTol(),
     )
-    return ClickModel(spec, fit, regression.intercept, weights, train_pos=1, train_neg=1)
+    return ClickModel(spec, fit, regression.intercept, weights, *(class_counts or (None, None)))

@@ -1,9 +1,10 @@
-"""Stored models: self-contained folders, and the registry tables of earlier fits."""
+"""Stored models: self-contained folders, and the registry that jobs choose from."""
 
-from dataclasses import asdict
-from datetime import datetime
+import re
+from dataclasses import asdict, replace
+from datetime import UTC, datetime
+from functools import reduce
 
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,17 +15,29 @@ from clickcast.model import (
     ClickModel,
     LocalWeights,
     TableWeights,
-    Weights,
     fetch_if_shippable,
 )
+from clickcast.schema import TABLE_SCHEMAS
 from clickcast.settings import FeatureSpec, FitSettings
 from clickcast.sources.files import SharedPath
 from clickcast.sources.mllib_models import from_mllib
-from clickcast.sources.tables import read_table, write_table
-from clickcast.sources.workspace import materialize
+from clickcast.sources.tables import read_stored, read_table, table_path
 
-# Written last, so a folder without it is an unfinished save. Parquet readers skip the name.
+# Parquet readers skip a file of this name.
 _DESCRIPTION = "_model.json"
+_PLAIN_FIELDS = (
+    "intercept",
+    "train_pos",
+    "train_neg",
+    "model_id",
+    "origin",
+    "base_model_id",
+    "objective",
+)
+_MODEL_FOLDER = re.compile(r"model_-?[0-9]+")
+
+# Of all models together, about this many weights (400 MB) are held in memory.
+_MAX_HELD_WEIGHTS = 2**25
 
 
 class ModelNotFound(FileNotFoundError):
@@ -32,114 +45,165 @@ class ModelNotFound(FileNotFoundError):
 
 
 def save_model(spark: SparkSession, model: ClickModel, folder: str) -> None:
-    """Replace the folder with the model's non-zero weights and a description of the rest."""
+    """Replace the folder with the model's non-zero weights and a description of the rest.
+
+    The new model is written in full before it takes the old one's place, so a failed save leaves
+    the old one to be loaded.
+    """
     if not isinstance(model, ClickModel):
         raise TypeError(f"Only a ClickModel can be saved, not a {type(model).__name__}")
     weights = model.weights.frame(spark).where(F.col("weight") != 0)
-    # Weights in a table may be read from the very folder that is about to be replaced.
-    write_table(weights.coalesce(1) if model.weights.shippable else materialize(weights), folder)
     description = {
         "features": asdict(model.spec),
         "fit": asdict(model.fit),
-        "intercept": model.intercept,
-        "train_pos": model.train_pos,
-        "train_neg": model.train_neg,
-        "model_id": model.model_id,
         "saved_at": model.saved_at and model.saved_at.isoformat(),
+        **{name: getattr(model, name) for name in _PLAIN_FIELDS},
     }
-    SharedPath(spark, f"{folder}/{_DESCRIPTION}").write_json(description)
+    target = SharedPath(spark, folder)
+    target.check_replaceable()
+    with target.next_version() as draft:
+        (weights.coalesce(1) if model.weights.shippable else weights).write.parquet(str(draft))
+        (draft / _DESCRIPTION).write_json(description)
 
 
 def has_model(spark: SparkSession, folder: str) -> bool:
     return SharedPath(spark, f"{folder}/{_DESCRIPTION}").exists()
 
 
-def load_model(spark: SparkSession, folder: str) -> ClickModel:
-    """Load what ``save_model`` wrote, or a saved MLlib pipeline that computes the same."""
+def load_model(
+    spark: SparkSession, folder: str, class_counts: tuple[int, int] | None = None
+) -> ClickModel:
+    """Load what ``save_model`` wrote, or a saved MLlib pipeline that computes the same.
+
+    ``class_counts`` gives such a pipeline the positives and negatives that it was fitted on.
+    """
+    folder = str(SharedPath(spark, folder).current_version())
     if not has_model(spark, folder):
         if SharedPath(spark, f"{folder}/stages").exists():
-            return from_mllib(PipelineModel.load(folder))
+            return from_mllib(PipelineModel.load(folder), class_counts)
         raise ModelNotFound(f"There is no saved model in {folder}; train one first")
+    return _fetched([_described_model(spark, folder)])[0]
+
+
+def _described_model(spark: SparkSession, folder: str) -> ClickModel:
+    """The model of a folder, its weights not yet read."""
     description = SharedPath(spark, f"{folder}/{_DESCRIPTION}").read_json()
     features = {
         name: tuple(value) if isinstance(value, list) else value
         for name, value in description["features"].items()
     }
-    table = spark.read.schema(WEIGHTS_SCHEMA).parquet(folder)
-    fetched = fetch_if_shippable(table)
     return ClickModel(
         spec=FeatureSpec(**features),
         fit=FitSettings(**description["fit"]),
-        intercept=description["intercept"],
-        weights=TableWeights(table) if fetched is None else LocalWeights.from_arrow(fetched),
-        train_pos=description["train_pos"],
-        train_neg=description["train_neg"],
-        model_id=description["model_id"],
+        weights=TableWeights(spark.read.schema(WEIGHTS_SCHEMA).parquet(folder)),
         saved_at=description["saved_at"] and datetime.fromisoformat(description["saved_at"]),
+        **{name: description[name] for name in _PLAIN_FIELDS if name in description},
     )
 
 
 class ModelRegistry:
-    """Models kept in two tables: a short list of fits, and their non-zero weights."""
+    """The models that the scoring, evaluation and refit jobs choose from.
 
-    def __init__(self, saved_models: DataFrame, model_weights: DataFrame):
-        self._saved_models = saved_models
-        self._model_weights = model_weights
+    Given models come as two tables: a short list of fits, and their non-zero weights. New ones are
+    added to ``folder``, each in a self-contained folder of its own that never changes again.
+    """
+
+    def __init__(
+        self, saved_models: DataFrame, model_weights: DataFrame, folder: str | None = None
+    ):
+        self._spark = saved_models.sparkSession
+        self._saved_models, self._model_weights = saved_models, model_weights
+        self._folder = folder
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "ModelRegistry":
-        return cls(
-            read_table(spark, data_dir, "saved_models"),
-            read_table(spark, data_dir, "model_weights"),
-        )
+    def open(cls, spark: SparkSession, data_dir: str, folder: str | None = None) -> "ModelRegistry":
+        """With a ``folder``, the data folder need not have the two tables."""
+
+        def table(name: str) -> DataFrame:
+            if folder is None:
+                return read_table(spark, data_dir, name)
+            return read_stored(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+        return cls(table("saved_models"), table("model_weights"), folder)
 
     def latest(self) -> ClickModel:
         """The model saved last; among ties, the one with the greatest id."""
-        newest = self._saved_models.orderBy(F.desc("saved_at"), F.desc("model_id")).take(1)
+        newest = self._listed(
+            self._saved_models.orderBy(F.desc("saved_at"), F.desc("model_id")).limit(1)
+        )
         if not newest:
             raise ModelNotFound("The model registry is empty; train a model first")
-        return self._with_weights(newest)[0]
+        return _fetched(newest[-1:])[0]
 
     def history(self) -> list[ClickModel]:
         """Every model, from the oldest to the latest."""
-        entries = self._saved_models.collect()
-        return self._with_weights(sorted(entries, key=lambda row: (row.saved_at, row.model_id)))
+        return _fetched(self._listed(self._saved_models))
+
+    def add(self, model: ClickModel) -> ClickModel:
+        """Store a model under the next id, as the latest, and return it as stored."""
+        if self._folder is None:
+            raise ValueError("The registry has no folder to add models to")
+        earlier, now = self._listed(self._saved_models), datetime.now(UTC).replace(tzinfo=None)
+        added = replace(
+            model,
+            model_id=max((other.model_id for other in earlier), default=0) + 1,
+            saved_at=max([now, *(other.saved_at for other in earlier)]),
+        )
+        save_model(self._spark, added, _model_folder(self._folder, added))
+        return added
+
+    def export(self, output_dir: str, only_missing: bool = False) -> list[str]:
+        """Save every model to a self-contained folder named by its id, and return the folders.
 
-    def export(self, output_dir: str) -> list[str]:
-        """Save every model to a self-contained folder named by its id, and return the folders."""
-        folders = {f"{output_dir}/model_{model.model_id}": model for model in self.history()}
+        ``output_dir`` can then serve as a registry's folder without the two tables.
+        """
+        folders = {_model_folder(output_dir, model): model for model in self.history()}
         for folder, model in folders.items():
-            save_model(self._saved_models.sparkSession, model, folder)
+            if not (only_missing and has_model(self._spark, folder)):
+                save_model(self._spark, model, folder)
         return list(folders)
 
-    def next_id(self) -> int:
-        return (self._saved_models.agg(F.max("model_id")).first()[0] or 0) + 1
-
-    def _with_weights(self, entries: list[Row]) -> list[ClickModel]:
-        wanted = F.col("model_id").isin([entry.model_id for entry in entries])
-        fetched = fetch_if_shippable(self._model_weights.where(wanted))
-        models = []
-        for entry in entries:
-            spec = FeatureSpec(entry.hash_bins)
-            models.append(
-                ClickModel(
-                    spec=spec,
-                    fit=FitSettings(entry.reg_param, entry.elastic_net_param, entry.max_iter),
-                    intercept=entry.intercept,
-                    weights=self._weights_of(entry.model_id, spec.size, fetched),
-                    train_pos=entry.train_pos,
-                    train_neg=entry.train_neg,
-                    model_id=entry.model_id,
-                    saved_at=entry.saved_at,
-                )
-            )
-        return models
+    def _listed(self, given: DataFrame) -> list[ClickModel]:
+        """These given models and all stored ones, oldest first, their weights not yet read."""
+        names = SharedPath(self._spark, self._folder).names() if self._folder else []
+        folders = (f"{self._folder}/{name}" for name in names if _MODEL_FOLDER.fullmatch(name))
+        stored = (_described_model(self._spark, folder) for folder in folders)
+        by_id = {model.model_id: model for model in (*map(self._given, given.collect()), *stored)}
+        return sorted(by_id.values(), key=lambda model: (model.saved_at, model.model_id))
+
+    def _given(self, entry: Row) -> ClickModel:
+        """A listed model, without those weights whose slot lies outside its vector."""
+        spec = FeatureSpec(entry.hash_bins)
+        own = f"model_id = {entry.model_id} AND slot BETWEEN 0 AND {spec.size - 1}"
+        return ClickModel(
+            spec=spec,
+            fit=FitSettings(entry.reg_param, entry.elastic_net_param, entry.max_iter),
+            intercept=entry.intercept,
+            weights=TableWeights(self._model_weights.where(own).select("slot", "weight")),
+            train_pos=entry.train_pos,
+            train_neg=entry.train_neg,
+            model_id=entry.model_id,
+            saved_at=entry.saved_at,
+        )
+
 
-    def _weights_of(self, model_id: int, size: int, fetched: pa.Table | None) -> Weights:
-        """One model's weights, without those whose slot lies outside its vector."""
-        if fetched is None:
-            own = (F.col("model_id") == model_id) & F.col("slot").between(0, size - 1)
-            return TableWeights(self._model_weights.where(own).select("slot", "weight"))
-        slot = pc.field("slot")
-        own = (pc.field("model_id") == model_id) & (slot >= 0) & (slot < size)
-        return LocalWeights.from_arrow(fetched.filter(own))
+def _model_folder(parent: str, model: ClickModel) -> str:
+    return f"{parent}/model_{model.model_id}"
+
+
+def _fetched(models: list[ClickModel], room: int = _MAX_HELD_WEIGHTS) -> list[ClickModel]:
+    """The models with their weights in memory, for each one that is small enough to send.
+
+    Small models are fetched together. Once ``room`` is used up, the rest stay in their tables.
+    """
+    if not models or room <= 0:
+        return models
+    numbered = (model.weights.table.withColumn("at", F.lit(at)) for at, model in enumerate(models))
+    if (table := fetch_if_shippable(reduce(DataFrame.union, numbered))) is not None:
+        own = (table.filter(pc.field("at") == at) for at in range(len(models)))
+        return [replace(m, weights=LocalWeights.from_arrow(w)) for m, w in zip(models, own)]
+    if len(models) == 1:
+        return models
+    first = _fetched(models[: len(models) // 2], room)
+    held = sum(len(model.weights.slots) for model in first if model.weights.shippable)
+    return first + _fetched(models[len(first) :], room - held)

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.sources.files import SharedPath
+from clickcast.sources.files import Journal, SharedPath
 from clickcast.sources.tables import small_frame
 
 
@@ -23,13 +23,19 @@ class SnapshotTable:
         self._spark = spark
         self._root = SharedPath(spark, folder)
         self._schema = schema
-        commits = (self._root / "commits").names()
-        self._adopt((self._root / f"commits/{commits[-1]}").read_json() if commits else {})
+        self._journal = Journal(self._root / "commits")
 
-    def _adopt(self, state: dict[str, Any]) -> None:
-        self.version: int = state.get("version", 0)
-        self.notes: dict[str, Any] = state.get("notes", {})
-        self._folders: dict[str, str] = state.get("partitions", {})
+    @property
+    def version(self) -> int:
+        return self._journal.version
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        return self._journal.state.get("notes", {})
+
+    @property
+    def _folders(self) -> dict[str, str]:
+        return self._journal.state.get("partitions", {})
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the named partitions, or of all."""
@@ -63,10 +69,4 @@ class SnapshotTable:
         }
         if clash := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Rows fall in partitions that are not being replaced: {clash}")
-        state = {
-            "version": self.version + 1,
-            "partitions": kept | written,
-            "notes": self.notes | (notes or {}),
-        }
-        (self._root / f"commits/{state['version']:08d}.json").write_json(state)
-        self._adopt(state)
+        self._journal.commit({"partitions": kept | written, "notes": self.notes | (notes or {})})

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickcast.sources.snapshots import SnapshotTable
 from clickcast.sources.tables import distinct_days, read_days, read_stored, replace_partitions
 from clickcast.sources.workspace import cached
 
@@ -44,7 +45,16 @@ class StreamJob:
         return self.result()
 
     def result(self) -> DataFrame:
-        return read_stored(self.stream.sparkSession, result_path(self.folder), self.result_schema)
+        spark, path = self.stream.sparkSession, result_path(self.folder)
+        published = SnapshotTable(spark, path, self.result_schema)
+        return published.read() if published.version else read_stored(
+            spark, path, self.result_schema
+        )
+
+
+def publish(rows: DataFrame, folder: str) -> None:
+    """Replace a job's whole table in one commit, so that readers always find one."""
+    SnapshotTable(rows.sparkSession, result_path(folder), rows.schema.toDDL()).replace_all(rows)
 
 
 @dataclass(frozen=True)
@@ -52,7 +62,7 @@ class DailyLog:
     """What each batch has contributed, divided by day.
 
     A job that must count rows however late they come cannot let a watermark expire its state. It
-    keeps its rows here instead, and works out again only the days that a batch touches.
+    keeps its rows here instead, and looks only at the days that a batch touches.
     """
 
     spark: SparkSession
@@ -66,4 +76,5 @@ class DailyLog:
             return distinct_days(rows)
 
     def read(self, days: Iterable[date]) -> DataFrame:
-        return read_days(self.spark, self.path, self.schema, days)
+        """The rows of these days, each with its ``batch``."""
+        return read_days(self.spark, self.path, f"{self.schema}, day date, batch int", days)

@@ -10,21 +10,21 @@ from clickcast.operators.joins import sized_join
 from clickcast.operators.prepare import level_rows
 from clickcast.operators.ranking_quality import class_counts
 from clickcast.operators.runs import best, flatten
-from clickcast.sources.tables import replace_partitions, write_table
-from clickcast.sources.workspace import cached, materialize
-from clickcast.streaming.base import DailyLog, StreamJob, result_path
+from clickcast.sources.snapshots import SnapshotTable
+from clickcast.sources.tables import distinct_days, replace_partitions
+from clickcast.sources.workspace import cached
+from clickcast.streaming.base import DailyLog, StreamJob, publish, result_path
 
 _BALANCE = (
     "hour_start timestamp_ntz, positives bigint, negatives bigint, unlabelled bigint, "
     "ctr double, balance_ratio double"
 )
-_LEVEL_COUNTS = (
-    "hour_start timestamp_ntz, column_name string, unseen_level string, n_rows bigint, day date"
-)
+_UNSEEN_LEVELS = "hour_start timestamp_ntz, column_name string, level string"
 _UNSEEN = (
     "hour_start timestamp_ntz, column_name string, n_rows bigint, "
     "unseen_rows bigint, unseen_levels bigint"
 )
+_STANDINGS = "run_id string, name string, created_at string, val_auc double, step int"
 _LEADERBOARD = "rank bigint, run_id string, name string, val_auc double, step int"
 
 
@@ -41,37 +41,46 @@ def hourly_balance(impressions: DataFrame, folder: str) -> StreamJob:
         .withColumn("ctr", F.try_divide(positives, positives + negatives))
         .withColumn("balance_ratio", balance_ratio(positives, negatives))
     )
-
-    def publish(all_hours: DataFrame, batch_id: int) -> None:
-        write_table(all_hours, result_path(folder))
-
-    return StreamJob(hours, publish, folder, _BALANCE, "complete")
+    return StreamJob(hours, lambda rows, _: publish(rows, folder), folder, _BALANCE, "complete")
 
 
 def unseen_levels(impressions: DataFrame, training: DataFrame, folder: str) -> StreamJob:
-    """Keep, by hour of arrival, the rows and distinct levels that the training log never had."""
-    pair = ["column_name", "level"]
-    known = materialize(level_rows(training).distinct())
-    log = DailyLog(impressions.sparkSession, f"{folder}/levels", _LEVEL_COUNTS)
-    keys = ["day", "hour_start", "column_name"]
+    """Keep, by hour of arrival, the rows and distinct levels that the training log never had.
+
+    The training log is read once, when the job first runs in its folder. A batch looks up its own
+    levels, and stores only what it adds to each hour's sums.
+    """
+    spark, pair = impressions.sparkSession, ["column_name", "level"]
+    known = SnapshotTable(spark, f"{folder}/known", "column_name string, level string")
+    if not known.version:
+        known.replace_all(level_rows(training).distinct())
+    noted = DailyLog(spark, f"{folder}/unseen", _UNSEEN_LEVELS)
+    sums = DailyLog(spark, f"{folder}/sums", _UNSEEN)
+    hour = ["day", "hour_start", "column_name"]
+
+    def marked(counts: DataFrame, stored: DataFrame, keys: list[str], name: str) -> DataFrame:
+        # The stored levels far outnumber a batch's, so they are filtered rather than shuffled.
+        arriving = counts.select(*keys).distinct()
+        found = sized_join(stored, arriving, keys, F.octet_length("level"), "left_semi")
+        return found.select(*keys, F.lit(True).alias(name))
 
     def update_hours(batch: DataFrame, batch_id: int) -> None:
-        counts = level_rows(batch, "day", "hour_start").groupBy(*keys, "level").count()
-        with cached(counts):
-            # The known levels far outnumber a batch's, so they are filtered rather than shuffled.
-            arriving = counts.select(*pair).distinct()
-            seen = sized_join(known, arriving, pair, F.octet_length("level"), "left_semi")
-            marked = counts.join(seen.withColumn("seen", F.lit(True)), pair, "left")
-            unseen_level = F.when(F.isnull("seen"), F.col("level")).alias("unseen_level")
-            merged = marked.groupBy(*keys, unseen_level).agg(F.sum("count").alias("n_rows"))
-            days = log.add(merged, batch_id)
-        unseen_rows = F.when(F.isnull("unseen_level"), 0).otherwise(F.col("n_rows"))
-        hours = log.read(days).groupBy(*keys).agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(unseen_rows).alias("unseen_rows"),
-            F.count_distinct("unseen_level").alias("unseen_levels"),
-        )
-        replace_partitions(hours, result_path(folder), "day")
+        keys = [*hour, "level"]
+        with cached(level_rows(batch, "day", "hour_start").groupBy(*keys).count()) as counts:
+            earlier = noted.read(distinct_days(counts)).where(F.col("batch") < batch_id)
+            levels = counts.join(marked(counts, known.read(), pair, "known"), pair, "left")
+            levels = levels.join(marked(counts, earlier, keys, "noted"), keys, "left")
+            is_first = F.isnull("known") & F.isnull("noted")
+            added = levels.groupBy(*hour).agg(
+                F.sum("count").alias("n_rows"),
+                F.sum(F.when(F.isnull("known"), F.col("count")).otherwise(0)).alias("unseen_rows"),
+                F.count_if(is_first).alias("unseen_levels"),
+            )
+            with cached(levels):
+                days = sums.add(added, batch_id)
+                noted.add(levels.where(is_first).select(*keys), batch_id)
+        totals = (F.sum(name).alias(name) for name in added.columns if name not in hour)
+        replace_partitions(sums.read(days).groupBy(*hour).agg(*totals), result_path(folder), "day")
 
     arrived = F.col("received_at")
     timed = impressions.withColumns(
@@ -80,24 +89,43 @@ def unseen_levels(impressions: DataFrame, training: DataFrame, folder: str) -> S
     return StreamJob(timed, update_hours, folder, _UNSEEN)
 
 
-def live_leaderboard(logs: DataFrame, runs: DataFrame, folder: str, places: int = 10) -> StreamJob:
+def live_leaderboard(
+    logs: DataFrame, runs: DataFrame, folder: str, places: int = 10, bucket_runs: int = 2**16
+) -> StreamJob:
     """Keep the best runs by the AUC of their latest step, or by their summary's until they log one.
 
-    The state is one step and value for each run.
+    The runs are read once, into a table of standings in hash buckets. A batch rewrites only the
+    buckets of the runs that it reports on. A step that is not later than the stored one changes
+    nothing, so neither does a batch that is delivered again.
     """
-    latest = (
-        logs.where(F.col("metric") == "val_auc")
-        .groupBy("run_id")
-        .agg(F.max("step").alias("step"), F.max_by("metric_value", "step").alias("logged_auc"))
-    )
-
-    def publish(logged: DataFrame, batch_id: int) -> None:
-        auc = F.when(F.isnull("step"), F.col("val_auc")).otherwise(finite(F.col("logged_auc")))
-        with cached(logged):
-            # Spark commits the state only if the batch is read in full, which a join may skip.
-            logged.count()
-            entries = flatten(runs).join(logged, "run_id", "left").withColumn("val_auc", auc)
-            top = best(entries, places).select("rank", "run_id", "name", "val_auc", "step")
-            write_table(top, result_path(folder))
-
-    return StreamJob(latest, publish, folder, _LEADERBOARD, "complete")
+    standings = SnapshotTable(logs.sparkSession, f"{folder}/standings", _STANDINGS)
+    n_buckets = standings.notes.get("n_buckets") or runs.count() // bucket_runs + 1
+    bucket = F.pmod(F.xxhash64("run_id"), n_buckets).cast("string")
+
+    def publish_best() -> None:
+        top = best(standings.read(), places)
+        publish(top.select("rank", "run_id", "name", "val_auc", "step"), folder)
+
+    if not standings.version:
+        listed = flatten(runs).select("run_id", "name", "created_at", "val_auc")
+        unlogged = listed.withColumn("step", F.lit(None).cast("int")).repartition(bucket)
+        standings.replace([], unlogged, bucket, {"n_buckets": n_buckets})
+    publish_best()
+
+    def update_standings(batch: DataFrame, batch_id: int) -> None:
+        last = F.max(F.struct("step", "metric_value")).alias("last")
+        with cached(batch.groupBy("run_id").agg(last)) as reported:
+            touched = [name for (name,) in reported.select(bucket).distinct().collect()]
+            if not touched:
+                return
+            rows = sized_join(
+                standings.read(touched), reported, ["run_id"], F.octet_length("run_id")
+            )
+            step = F.greatest("step", "last.step")
+            auc = F.when(step.eqNullSafe(F.col("step")), F.col("val_auc"))
+            changes = {"step": step, "val_auc": auc.otherwise(finite(F.col("last.metric_value")))}
+            standings.replace(touched, rows.withColumns(changes).drop("last"), bucket)
+        publish_best()
+
+    aucs = logs.where(F.col("metric") == "val_auc")
+    return StreamJob(aucs, update_standings, folder, _LEADERBOARD)

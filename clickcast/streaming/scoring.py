@@ -3,18 +3,22 @@
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.hour_codes import floor_to_hour
 from clickcast.model import ClickModel
-from clickcast.operators.joins import salted_join
+from clickcast.operators.joins import salted_join, sized_join
 from clickcast.operators.scoring import model_id, score
 from clickcast.sources.tables import replace_partitions
+from clickcast.sources.workspace import cached
 from clickcast.streaming.base import DailyLog, StreamJob, result_path
 
 _PREDICTIONS = "id string, received_at timestamp_ntz, model_id bigint, click double"
-_EVENTS = "id string, received_at timestamp_ntz, is_report boolean, click double, day date"
+_EVENTS = "id string, received_at timestamp_ntz, is_report boolean, click double"
+_SUMS = (
+    "hour_start timestamp_ntz, n_rows bigint, clicks bigint, scores double, squared_errors double"
+)
 _ACCURACY = (
     "hour_start timestamp_ntz, n_rows bigint, clicks bigint, mean_score double, brier double"
 )
@@ -39,8 +43,13 @@ def live_accuracy(
     An impression is clicked if its id is reported within 24 hours before or after it. Scores and
     reports both wait in a log by day, so either stream may run ahead, and an hour is published at
     once and corrected as its clicks come in.
+
+    A batch stores only what it adds to each hour's sums. Of the log it takes just the events that
+    share an id with it, picked out during the scan.
     """
-    log = DailyLog(impressions.sparkSession, f"{folder}/events", _EVENTS)
+    spark = impressions.sparkSession
+    log = DailyLog(spark, f"{folder}/events", _EVENTS)
+    sums = DailyLog(spark, f"{folder}/sums", _SUMS)
     is_report = F.col("is_report")
 
     def update_hours(batch: DataFrame, batch_id: int) -> None:
@@ -48,11 +57,18 @@ def live_accuracy(
         events = score(batch.where(~is_report), model, *kept).unionByName(
             batch.where(is_report).select(*kept), allowMissingColumns=True
         )
-        arrived = log.add(events.withColumn("day", F.col("received_at").cast("date")), batch_id)
-        affected = _with_neighbours(arrived)
-        hours = _hourly_accuracy(
-            log.read(affected).where(~is_report),
-            log.read(_with_neighbours(affected)).where(is_report),
+        days = log.add(events.withColumn("day", F.col("received_at").cast("date")), batch_id)
+        nearby = log.read(_with_neighbours(days)).withColumn("is_new", F.col("batch") == batch_id)
+        new, earlier = nearby.where("is_new"), nearby.where("NOT is_new")
+        with cached(new.select("id").distinct()) as ids:
+            related = sized_join(earlier, ids, ["id"], F.octet_length("id"), "left_semi")
+            changed = sums.add(_added_to_hours(new.unionByName(related)), batch_id)
+        n_rows = F.sum("n_rows")
+        hours = sums.read(changed).groupBy("day", "hour_start").agg(
+            n_rows.alias("n_rows"),
+            F.sum("clicks").alias("clicks"),
+            (F.sum("scores") / n_rows).alias("mean_score"),
+            (F.sum("squared_errors") / n_rows).alias("brier"),
         )
         replace_partitions(hours, result_path(folder), "day")
 
@@ -66,30 +82,42 @@ def _with_neighbours(days: Iterable[date]) -> set[date]:
     return {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
 
 
-def _hourly_accuracy(scores: DataFrame, reports: DataFrame) -> DataFrame:
-    """Match scores with reports without pairing them.
+def _added_to_hours(events: DataFrame) -> DataFrame:
+    """What the new events add to each hour: new rows, and earlier rows that they make clicked.
 
-    Within one day, the times that an id's reports cover are a stretch from the day's start, due
-    to reports on or before that day, and a stretch to its end, due to reports on the next. So one
-    row for each id and day decides the matter, however many reports there are.
+    Scores and reports are not paired. Within one day, the times that an id's reports cover are a
+    stretch from the day's start, due to reports on or before that day, and a stretch to its end,
+    due to reports on the next. So one row for each id and day decides the matter.
     """
     arrived, shift, reach = F.col("received_at"), F.col("shift"), F.expr("INTERVAL 24 HOURS")
+    is_new, click = F.col("is_new"), F.col("click")
+
+    def cover(counts: Column) -> Column:
+        until = F.max(F.when(counts & (shift >= 0), arrived + reach))
+        since = F.min(F.when(counts & (shift < 0), arrived - reach))
+        return F.struct(until.alias("until"), since.alias("since"))
+
+    def clicked(by: str) -> Column:
+        inside = (arrived <= F.col(by)["until"]) | (arrived >= F.col(by)["since"])
+        return F.when(inside, 1).otherwise(0)
+
+    def gain(now: Column, before: Column) -> Column:
+        return F.sum(F.when(is_new, now).otherwise(now - before))
+
     covered = (
-        reports.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        events.where("is_report")
+        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
         .groupBy("id", F.date_add("day", shift).alias("day"))
-        .agg(
-            F.max(F.when(shift >= 0, arrived + reach)).alias("until"),
-            F.min(F.when(shift < 0, arrived - reach)).alias("since"),
-        )
+        .agg(cover(F.lit(True)).alias("now"), cover(~is_new).alias("before"))
     )
-    clicked = F.when((arrived <= F.col("until")) | (arrived >= F.col("since")), 1).otherwise(0)
+    now, before = clicked("now"), clicked("before")
     return (
-        salted_join(scores, covered, ["id", "day"])
+        salted_join(events.where("NOT is_report"), covered, ["id", "day"])
         .groupBy("day", floor_to_hour(arrived).alias("hour_start"))
         .agg(
-            F.count("*").alias("n_rows"),
-            F.sum(clicked).alias("clicks"),
-            F.avg("click").alias("mean_score"),
-            F.avg((F.col("click") - clicked) ** 2).alias("brier"),
+            F.count_if(is_new).alias("n_rows"),
+            gain(now, before).alias("clicks"),
+            gain(click, click).alias("scores"),
+            gain((click - now) ** 2, (click - before) ** 2).alias("squared_errors"),
         )
     )

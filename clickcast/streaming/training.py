@@ -1,6 +1,8 @@
 """Keeping a click model learning from labelled impressions as they stream in."""
 
 from datetime import date
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.jobs.training import encode
-from clickcast.operators.online import OnlineLearner
+from clickcast.operators.online import ONLINE_FIT, OnlineLearner, judge
 from clickcast.operators.ranking_quality import class_counts
 from clickcast.settings import FeatureSpec
 from clickcast.sources.files import SharedPath
@@ -22,15 +24,19 @@ _PROGRESS = (
     "auc double, log_loss double"
 )
 _DESCRIPTION = "_learner.json"
+_DAYS_JUDGED_TOGETHER = 8
 
 
 def online_training(
-    impressions: DataFrame, folder: str, spec: FeatureSpec = FeatureSpec()
+    impressions: DataFrame,
+    folder: str,
+    spec: FeatureSpec = FeatureSpec(),
+    max_slots: int = ONLINE_FIT.max_slots,
 ) -> StreamJob:
     """Learn from every batch, after judging the model on it (progressive validation).
 
     A batch that spans several arrival days, such as a backlog, is taken a day at a time. The job's
-    table has each step's AUC and log loss, and ``<folder>/model`` is the current model.
+    table has each day's exact AUC and log loss, and ``<folder>/model`` is the current model.
 
     The learner is stored after each batch under the batch's number, and a batch starts from the
     last one before it. So a batch that is delivered again is not learnt twice.
@@ -42,17 +48,22 @@ def online_training(
         arrival_day = F.col("received_at").cast("date").alias("day")
         encoded = encode(batch, [spec], arrival_day).dropna(subset="label")
         with staged(encoded, partition_by="day") as examples:
-            steps = sorted(examples.groupBy("day").agg(*class_counts()).collect())
-            if not steps:
+            days = sorted(examples.groupBy("day").agg(*class_counts()).collect())
+            if not days:
                 return
-            learner = _load_before(spark, states, batch_id, spec)
-            learner = learner or OnlineLearner.untrained(_of_day(examples, steps[0].day), spec)
+            learner = _load_before(spark, states, batch_id, spec) or OnlineLearner.untrained(
+                _of_day(examples, days[0].day), spec, max_slots
+            )
             report = []
-            for step in steps:
-                before = {"batch": batch_id, "trained_rows": learner.positives + learner.negatives}
-                rows = _of_day(examples, step.day)
-                quality, learner = learner.judge_and_learn(rows, step.positives, step.negatives)
-                report.append(before | step.asDict() | quality._asdict())
+            for some_days in batched(days, _DAYS_JUDGED_TOGETHER):
+                margins, facts = [], {}
+                for day in some_days:
+                    rows, seen = _of_day(examples, day.day), learner.positives + learner.negatives
+                    facts[day.day] = day.asDict() | {"batch": batch_id, "trained_rows": seen}
+                    margins.append(learner.with_margin(rows).select("day", "label", "margin"))
+                    learner = learner.learn(rows, day.positives, day.negatives)
+                judged = judge(reduce(DataFrame.union, margins), ["day"]).collect()
+                report += [facts[row.day] | row.asDict() for row in judged]
         progress = small_frame(spark, report, _PROGRESS).coalesce(1)
         replace_partitions(progress, result_path(folder), "batch")
         _save(spark, learner, f"{states}/{batch_id}")
@@ -66,8 +77,9 @@ def _of_day(examples: DataFrame, day: date) -> DataFrame:
 
 
 def _save(spark: SparkSession, learner: OnlineLearner, folder: str) -> None:
-    slots = np.flatnonzero(learner.squares)
-    table = {"slot": slots, "weight": learner.weights[slots], "squares": learner.squares[slots]}
+    weights, curvatures = learner.weights, learner.curvatures
+    slots = np.flatnonzero((weights != 0) | (curvatures != 0))
+    table = {"slot": slots, "weight": weights[slots], "curvature": curvatures[slots]}
     write_table(spark.createDataFrame(pa.table(table)).coalesce(1), folder)
     names = ("centres", "spreads", "positives", "negatives")
     description = {"features": repr(learner.spec)} | {n: getattr(learner, n) for n in names}
@@ -85,7 +97,7 @@ def _load_before(
     if description.pop("features") != repr(spec):
         raise ValueError(f"The learner in {folder} was trained with other feature settings")
     table = spark.read.parquet(str(folder)).toArrow()
-    weights, squares = np.zeros((2, spec.size + 1))
+    weights, curvatures = np.zeros((2, spec.size + 1))
     slots = table["slot"].to_numpy()
-    weights[slots], squares[slots] = table["weight"].to_numpy(), table["squares"].to_numpy()
-    return OnlineLearner(spec, weights=weights, squares=squares, **description)
+    weights[slots], curvatures[slots] = table["weight"].to_numpy(), table["curvature"].to_numpy()
+    return OnlineLearner(spec, weights=weights, curvatures=curvatures, **description)

@@ -5,7 +5,8 @@ import gzip
 import io
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -115,6 +116,28 @@ def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object], log_dir: Path) -> int:
+    """How many rows some work writes to shuffles, from an event log of that work alone."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    log_dir.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "work", jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    counts = re.findall(r'"Shuffle Records Written":(\d+)', (log_dir / "work").read_text())
+    return sum(map(int, counts))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"threads": "2"}) as connection:
         connection.execute("SET enable_progress_bar = false")

@@ -1,5 +1,6 @@
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -78,6 +79,19 @@ def test_staged_files_can_be_queried(run, spark, small_dir, gzip_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).first().total_rows == n_rows
 
 
+def test_a_query_keeps_its_files_and_finds_a_registered_model(run, gzip_dir, tmp_path, monkeypatch):
+    folders = ["--data-dir", gzip_dir, "--registry-dir", tmp_path / "registry"]
+    [whole] = run("run", *folders, "--output-dir", tmp_path / "a", "--hash-bins", 64)
+    run("query", "batch_inference", *folders, "--output-dir", tmp_path / "b")
+    [submission] = (tmp_path / "b" / "submissions").iterdir()
+    assert clicks_in(submission) == clicks_in(whole["submission"])
+
+    job = mock.create_autospec(cli._queries()["model_save"])
+    monkeypatch.setattr(cli, "_queries", lambda: {"model_save": job})
+    run("query", "model_save")
+    assert job.call_args.kwargs == {"output_dir": "output/model_save"}
+
+
 def test_bad_input_gives_an_error_line_and_status(spark, gzip_dir, tmp_path, caplog):
     def error_of(data_dir: Path, output_dir: Path, *arguments: str) -> str:
         folders = ["--data-dir", str(data_dir), "--output-dir", str(output_dir)]

@@ -259,11 +259,11 @@ def test_a_stopped_refit_goes_on_from_its_progress(spark, awkward_dir, tmp_path,
 
     def refit(output: str, max_iter: int) -> feedback.Refit:
         limited = replace(feedback.REFIT_SETTINGS, max_iter=max_iter)
-        return feedback.refit(base, *tables, str(tmp_path / output), 99, limited, save_every=2)
+        return feedback.refit(base, *tables, str(tmp_path / output), limited, save_every=2)
 
     with stopping(feedback, "save_model", at_call=2), pytest.raises(Stop):
         refit("stopped", max_iter=50)
     resumed, unbroken = refit("stopped", max_iter=1), refit("unbroken", max_iter=2)
-    assert resumed.fit.iterations == 2
+    assert resumed.fit.iterations == 2 and not resumed.converged
     assert resumed.fit.objective == approx(unbroken.fit.objective)
     assert resumed.start_loss == approx(unbroken.start_loss)

@@ -4,7 +4,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import functions as F
 
 from clickcast.operators.ordered import one_task_per_slice, running_totals, sliced, with_position
-from tests.helpers import assert_same_rows, settings
+from tests.helpers import assert_same_rows, settings, shuffled_rows
 
 
 def test_a_hot_group_is_shared_evenly_among_the_tasks(spark):
@@ -31,6 +31,22 @@ def test_running_totals_across_slices(spark):
     assert_same_rows(result, expected)
 
 
+def test_positions_within_groups(spark):
+    rows = spark.range(1000).withColumn("g", F.when(F.col("id") >= 600, F.col("id") % 2))
+    numbered = with_position(rows, ["g"], [F.col("id")], "place").collect()
+    assert all(
+        row.place == 1 + (row.id if row.g is None else (row.id - 600) // 2) for row in numbered
+    )
+    assert len(numbered) == 1000
+
+
+def test_positions_cost_one_shuffle(spark, tmp_path):
+    def number():
+        with_position(spark.range(1000), [], [F.desc("id")], "place").collect()
+
+    assert 1000 <= shuffled_rows(spark, number, tmp_path / "events") < 1100
+
+
 def test_positions_in_a_whole_table(spark):
     numbered = with_position(spark.range(1000), [], [F.desc("id")], "place")
     assert sorted(numbered.collect()) == [(place, 1000 - place) for place in range(1, 1001)]

@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickcast.operators.joins import hot_key_hashes
+from clickcast.operators.scoring import margins_by_model
 from clickcast.operators.versions import current_impressions
 from clickcast.plans import evaluation, features, profiles, runs, scoring, steps
+from clickcast.sources.models import ModelRegistry
 from clickcast.sources.tables import read_table
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, read_rows, settings, table_of
 
 
 def test_scoring_needs_no_shuffle_and_no_python(spark, small_dir):
@@ -52,3 +56,21 @@ def test_scans_read_only_the_columns_that_are_used(spark, data_dir, query, colum
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, small_dir, query):
     code = physical_plan(query(spark, small_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_more_partitions_make_smaller_keys_hot(spark):
+    rows = spark.range(400_000).select(F.when(F.col("id") >= 1200, F.col("id")).alias("key"))
+    assert hot_key_hashes(rows, ["key"]) == []
+    with settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        assert len(hot_key_hashes(rows, ["key"])) == 1
+
+
+def test_ten_dense_models_score_without_a_join(spark, small_dir):
+    entry = read_rows(small_dir, "saved_models")[0] | {"hash_bins": 2**18}
+    listed = table_of(spark, "saved_models", [entry | {"model_id": n} for n in range(10)])
+    weights = spark.range(10 * 2**18).selectExpr(
+        "id % 10 model_id", "int(id / 10) slot", "1D weight"
+    )
+    rows = read_table(spark, small_dir, "scoring_impressions")
+    plan = physical_plan(margins_by_model(rows, ModelRegistry(listed, weights).history()))
+    assert not any(word in plan for word in ("Exchange", "Join", "ExistingRDD"))

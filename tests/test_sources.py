@@ -1,5 +1,6 @@
 import math
 from dataclasses import replace
+from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,9 +12,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from clickcast import model as limits
+from clickcast.jobs.ingest import stage_folder
 from clickcast.operators.prepare import prepare
 from clickcast.operators.sampling import labelled
-from clickcast.operators.scoring import score
+from clickcast.operators.scoring import expected_clicks, score
+from clickcast.schema import FIELDS
 from clickcast.settings import FeatureSpec
 from clickcast.sources import workspace
 from clickcast.sources.csv_files import read_csv, read_csv_lines, write_csv
@@ -50,6 +53,39 @@ def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
     assert read_csv(spark, str(tmp_path), required=["a", "c"]).columns == ["a", "b"]
 
 
+def test_damaged_lines_and_repeated_names_are_treated_as_in_staging(spark, tmp_path):
+    header, sound = ",".join([*FIELDS, "SITE_ID"]), ",".join(map(str, range(25)))
+    # Lines made up for the test: sound, cut short, overlong, with an open quote, and skipped.
+    lines = [header, sound, "2,1,24031005", f"{sound},more", f'"{sound}', "", header]
+    (tmp_path / "log.csv").write_text("\n".join(lines))
+    [read] = read_csv(spark, str(tmp_path / "log.csv")).collect()
+    [staged] = stage_folder(spark, str(tmp_path / "log.csv"), str(tmp_path / "out")).collect()
+    assert read.asDict() == {name: str(at) for at, name in enumerate(FIELDS)}
+    assert staged[:-1] == ("log.csv", 2, *read)
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    for day, columns in ((1, FIELDS), (2, FIELDS[::-1])):
+        write_csv_file(tmp_path / "in" / f"dt={day}" / "log.csv", [impression(str(day))], columns)
+    staged = stage_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(row[:3] for row in staged.collect()) == [
+        ("dt=1/log.csv", 2, "1"),
+        ("dt=2/log.csv", 2, "2"),
+    ]
+
+
+def test_a_folder_may_have_any_number_of_layouts(spark, tmp_path):
+    for number, columns in enumerate(permutations("abcde")):
+        write_csv_file(tmp_path / f"{number}.csv", [dict(zip("abcde", "12345"))], columns)
+    assert read_csv(spark, str(tmp_path)).select(*"abcde").collect() == [tuple("12345")] * 120
+
+
+def test_rebalancing_writes_few_files_for_each_day(spark, tmp_path):
+    rows = spark.range(300, numPartitions=10).withColumn("day", F.col("id") % 3)
+    write_table(rows, str(tmp_path), "day", rebalance=True)
+    assert len(list(tmp_path.glob("day=*/*.parquet"))) == 3
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = ["" if number % 50 == 0 else f"line {number}" for number in range(1, 3001)]
     (tmp_path / "big 1+1.csv").write_text("\r\n".join(lines) + "\r\n")
@@ -128,6 +164,9 @@ def test_a_saved_mllib_pipeline_loads_and_scores_as_mllib_does(spark, small_dir,
     assert model.spec == spec
     expected = fitted.transform(prepared).select("id", vector_to_array("probability")[1])
     assert_same_rows(score(log, model, "id").collect(), expected.collect())
+    with pytest.raises(ValueError, match="class counts"):
+        expected_clicks(log, model, "site_id")
+    assert load_model(spark, str(tmp_path / "model"), class_counts=(2, 9)).train_neg == 9
 
 
 def test_appending_to_the_run_log_keeps_earlier_records(spark, tmp_path):

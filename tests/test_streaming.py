@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from pytest import approx
 
 from clickcast.jobs.training import encode
-from clickcast.operators.online import OnlineLearner
+from clickcast.operators.online import OnlineLearner, judge
 from clickcast.operators.runs import tagged
 from clickcast.plans import streams, streams_sql
 from clickcast.settings import FeatureSpec
 from clickcast.sources.models import ModelRegistry, load_model
 from clickcast.sources.tables import read_table, stream_table
+from clickcast.sources.workspace import materialize
 from clickcast.streaming import ingest, monitoring, scoring
 from clickcast.streaming.base import StreamJob
 from clickcast.streaming.training import online_training
@@ -125,15 +126,25 @@ def test_online_judging_agrees_with_scoring_the_published_model(spark, small_dir
     rows = encode(read_table(spark, small_dir, "impressions"), [spec]).dropna(subset="label")
     examples = examples_of(small_dir, bins=spec.hash_bins)
     counts = examples.positives, examples.negatives
-    _, learner = OnlineLearner.untrained(rows, spec).judge_and_learn(rows, *counts)
-    quality, _ = learner.judge_and_learn(rows, *counts)
+    learner = OnlineLearner.untrained(rows, spec).learn(rows, *counts)
+    quality = judge(learner.with_margin(rows), []).first()
 
     line = line_of(learner.model().coefficients(spark).collect(), examples.size)
     margins = examples.margins(line) - np.log(examples.negatives / examples.positives)
-    assert quality.auc == approx(examples.auc(line), abs=1e-4)
+    assert quality.auc == approx(examples.auc(line), abs=1e-9)
     assert quality.log_loss == approx(np.mean(np.logaddexp(0, margins) - examples.labels * margins))
 
 
+def test_one_task_and_many_learn_the_same_weights(spark, small_dir):
+    spec = FeatureSpec(1024)
+    rows = encode(read_table(spark, small_dir, "impressions"), [spec]).dropna(subset="label")
+    one, many = (
+        OnlineLearner.untrained(split, spec).learn(split, 1, 1).weights
+        for split in (materialize(rows.repartition(tasks)) for tasks in (1, 32))
+    )
+    assert np.abs(one).max() > 0.05 and many == approx(one, abs=1e-12)
+
+
 def test_online_training_judges_first_and_rivals_a_batch_fit(spark, data_dir, tmp_path):
     steps = sorted(streams.stream_online_training(spark, data_dir, str(tmp_path)).collect())
     examples = examples_of(data_dir)
