@@ -27,10 +27,13 @@ _DIGITS = frozenset(string.digits)
 
 @dataclass(frozen=True)
 class Kind:
+    """One sort of personal data. A ``fallback`` counts only where no earlier span covers it."""
+
     name: str
     anchors: Sequence[str]
-    parse: Callable[[str, int, int, int], parsers.Bounds]
-    is_valid: Callable[[str, int, int], bool] | None = None
+    parse: parsers.Parser
+    is_valid: parsers.Check | None = None
+    fallback: bool = False
 
 
 def _in_any_case(*cues: str) -> list[str]:
@@ -43,6 +46,7 @@ _SCHEMES = (
     "http", "https", "ftp", "ssh", "smtp", "mysql", "postgres", "postgresql", "mongodb", "redis"
 )
 _SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api key", "apikey", "bearer")
+_STREET_CUES = ("Street", "Avenue", "Ave", "Road", "Rd", "Boulevard", "Blvd", "Lane", "Drive")
 
 KINDS = (
     Kind("email", ["@"], parsers.email),
@@ -66,6 +70,10 @@ KINDS = (
     ),
     Kind("ssn", _in_any_case("ssn", "social security"), parsers.cued_social_security),
     Kind("secret", _in_any_case(*_SECRET_CUES), parsers.cued_secret, parsers.is_secret),
+    Kind("address", _in_any_case(*_STREET_CUES), parsers.street_address),
+    # A card or phone number fails its check above if another number runs into it.
+    Kind("run_on_card", string.digits, parsers.bare_number, parsers.is_card, fallback=True),
+    Kind("run_on_phone", ["+"], parsers.dialled_groups, fallback=True),
 )
 
 
@@ -73,7 +81,7 @@ class Scanner:
     """Finds the spans of one text, ordered by start and then as the kinds are.
 
     Each kind takes its leftmost candidates that do not overlap. One that fails its check is
-    dropped whole, and no part of it is tried again. Spans of different kinds may overlap.
+    dropped whole, and that kind tries no part of it again. Spans of different kinds may overlap.
     """
 
     def __init__(self, kinds: Sequence[Kind] = KINDS):
@@ -100,7 +108,12 @@ class Scanner:
                     read_up_to[rank] = bounds[1]
                     if kind.is_valid is None or kind.is_valid(text, *bounds):
                         found.append((bounds[0], rank, bounds[1]))
-        return [(self._kinds[rank].name, start, end) for start, rank, end in sorted(found)]
+        spans, covered = [], 0
+        for start, rank, end in sorted(found):
+            if end > covered or not self._kinds[rank].fallback:
+                spans.append((self._kinds[rank].name, start, end))
+            covered = max(covered, end)
+        return spans
 
     def masked(self, text: str) -> str:
         pieces, done = [], 0

@@ -7,8 +7,11 @@ It returns the start and end of a candidate, or None. It reads only outwards fro
 import ipaddress
 import re
 import string
+from collections.abc import Callable
 
 Bounds = tuple[int, int] | None
+Parser = Callable[[str, int, int, int], Bounds]
+Check = Callable[[str, int, int], bool]
 
 _MAILBOX_CHARS = frozenset(string.ascii_letters + string.digits + "._%+-")
 _IPV6_CHARS = frozenset(string.hexdigits + ":")
@@ -18,6 +21,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DOTTED_QUAD = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_NUMBER = re.compile(r"[0-9]++")
+_DIALLED_GROUPS = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){8,14}(?![0-9]|[.-][0-9])")
+_HOUSE_AND_NAME = re.compile(r"(?<![\w.-])[0-9]{1,5}[A-Za-z]? (?:[A-Z0-9][\w'.-]* ){1,4}\Z")
+_LONGEST_STREET = 80
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*+")
 _LOGIN = re.compile(r"[^\s/?#@<>\"']++(?=@[\w\[])")
 
@@ -46,7 +53,13 @@ def url_login(text: str, start: int, end: int, floor: int) -> Bounds:
     return login.span() if login else None
 
 
-def _from_anchor(shape: re.Pattern):
+def street_address(text: str, start: int, end: int, floor: int) -> Bounds:
+    """From a word like "Street" back over the street's name to the house number."""
+    found = _HOUSE_AND_NAME.search(text, max(floor, start - _LONGEST_STREET), start)
+    return (found.start(), end) if found and not text[end : end + 1].isalpha() else None
+
+
+def _from_anchor(shape: re.Pattern) -> Parser:
     def parse(text: str, start: int, end: int, floor: int) -> Bounds:
         found = shape.match(text, start)
         return found.span() if found else None
@@ -54,7 +67,7 @@ def _from_anchor(shape: re.Pattern):
     return parse
 
 
-def _after_cue(shape: re.Pattern):
+def _after_cue(shape: re.Pattern) -> Parser:
     def parse(text: str, start: int, end: int, floor: int) -> Bounds:
         if text[start - 1 : start].isalpha() or text[end : end + 1].isalpha():
             return None
@@ -67,6 +80,8 @@ def _after_cue(shape: re.Pattern):
 dotted_quad = _from_anchor(_DOTTED_QUAD)
 digit_groups = _from_anchor(_DIGIT_GROUPS)
 dialled_number = _from_anchor(_DIALLED)
+bare_number = _from_anchor(_NUMBER)
+dialled_groups = _from_anchor(_DIALLED_GROUPS)
 cued_digits = _after_cue(_DIGIT_GROUPS)
 cued_phone = _after_cue(_LOCAL_PHONE)
 cued_secret = _after_cue(_SECRET)
@@ -113,7 +128,7 @@ def is_card(text: str, start: int, end: int) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
-def has_digits(fewest: int, most: int):
+def has_digits(fewest: int, most: int) -> Check:
     return lambda text, start, end: fewest <= len(_NOT_DIGITS.sub("", text[start:end])) <= most
 
 

@@ -71,6 +71,9 @@ def test_anchor_expansion_finds_what_the_patterns_find(text):
         ),
         ("Tel: 030 1234567; hotel 1234567", "Tel: [LOCAL_PHONE]; hotel 1234567"),
         ("IBAN GB82 WEST 1234 5698 7654 32 OK", "IBAN [IBAN] OK"),
+        ("at 221B Baker Street, not the Long Road", "at [ADDRESS], not the Long Road"),
+        ("+1 (555) 010-0199 4242424242424242", "[RUN_ON_PHONE] [RUN_ON_CARD]"),
+        ("+1 (555) 010-0199 100.200.30.40", "[RUN_ON_PHONE] [IP]"),
         ("iban: GB83WEST12345698765432", "iban: GB83WEST12345698765432"),
         ("Account no. 00123456, account 12", "Account no. [ACCOUNT], account 12"),
         ("SSN is 123-45-6789, SSN 000-12-3456", "SSN is [SSN], SSN 000-12-3456"),
