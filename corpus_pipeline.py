@@ -5,6 +5,8 @@ the last return the columns that they were given. Nulls, empty texts, repeated r
 tables are treated as each operator's own description says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,11 +58,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written to the shared folder and read from there."""
-    folder, docs = new_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's table.
+
+    Each stage is written to a new table in ``output_dir``, or else in the shared folder.
+    """
+    folder = output_dir or new_folder(spark, "corpus")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, spread(docs), sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="folder for each stage's table")
+    options = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False)
+    run(session.getOrCreate(), options.data_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
