@@ -12,7 +12,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,29 +20,35 @@ from xxhash import xxh3_64_intdigest
 from clickcast.llm.batches import arrow_schema, id_lists, small_slices, values
 from clickcast.llm.chunking import MIN_CHUNK_CHARS, chunk_bounds
 from clickcast.llm.frames import ROW, column, lookup, packed, text_of, unpacked
-from clickcast.llm.word_encoder import WORD_START, WordEncoder, load_tokenizer, ship_tokenizer
+from clickcast.llm.word_encoder import WORD_START, SharedTokenizer, WordEncoder
+from clickcast.sources.workspace import materialize
 
 _CHUNKED = "text_key bigint, chunks array<struct<start: int, end: int, chunk_key: bigint>>"
 _ENCODED = "chunk_key bigint, proof bigint, ids binary"
+_ASSEMBLED = "ids array<int>, n_reused bigint"
 
 # A chunk is grouped by one hash, and a second one is compared before its ids are used.
 _KEY_SEED, _PROOF_SEED = 0, 1
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",), text_col: str = "text"
+    docs: DataFrame,
+    tokenizer_path: str,
+    keep: Sequence[str] = ("doc_id",),
+    decode: bool = False,
+    text_col: str = "text",
 ) -> DataFrame:
     """One row for each row of ``docs``: the ``keep`` columns, ``ids`` and ``n_reused``.
 
     The ids are those that the ``tokenizers`` library gives for the whole text, with no special
-    tokens added, truncation or padding. ``n_reused`` of them came from shared chunks.
+    tokens added, truncation or padding. ``n_reused`` of them came from shared chunks. ``decode``
+    adds what ``decode_documents`` would, without a second Python process for each task.
 
     A null or empty text has no ids. Ids of documents play no part, so null and repeated ones and
     repeated rows are all encoded. Kept columns named like the new ones are replaced, and no rows
     give no rows.
     """
-    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
-    text = text_of(text_col)
+    tokenizer, text = SharedTokenizer(docs.sparkSession, tokenizer_path), text_of(text_col)
     texts = docs.select(packed(keep), F.xxhash64(text).alias("text_key"), text.alias("text"))
     zipped = texts.mapInArrow(_compress, _with_row(texts, "text_key bigint, zipped binary"))
 
@@ -54,38 +59,50 @@ def encode_documents(
         .groupBy("text_key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "proof", "ids"))).alias("stored"))
     )
-    encoded = lookup(zipped, reusable, ["text_key"]).mapInArrow(
-        partial(_assemble, tokenizer=tokenizer), _with_row(texts, "ids array<int>, n_reused bigint")
-    )
-    return encoded.select(*unpacked(keep, "ids", "n_reused"))
+    schema = _with_row(texts, f"{_ASSEMBLED}, decoded string" if decode else _ASSEMBLED)
+    assemble = partial(_assemble, tokenizer=tokenizer, decode=decode)
+    encoded = lookup(zipped, reusable, ["text_key"]).mapInArrow(assemble, schema)
+    return encoded.select(*unpacked(keep, *schema.names[1:]))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
     """Add ``decoded``, the library's text for the ids with special tokens kept; empty for null."""
-    tokenizer = ship_tokenizer(encoded.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(encoded.sparkSession, tokenizer_path)
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode_ids = partial(load_tokenizer(tokenizer.value).decode, skip_special_tokens=False)
-        for lists in batches:
-            texts = (decode_ids([] if ids is None else ids.tolist()) for ids in values(lists))
-            yield pa.array((text.encode() for text in texts), pa.string())
+    def decode(lists: pa.Array) -> pa.Array:
+        return tokenizer.encoder().decode_all(lists)
 
     return encoded.withColumn("decoded", decode(column(ids_col)))
 
 
-def splice(text: str, stored: Iterable[dict], encoder: WordEncoder) -> tuple[bytes, int]:
-    """The packed ids of a text, and how many of their bytes came from its stored chunks."""
-    pieces, reused, done = [], 0, 0
-    for chunk in stored:
+def splice(
+    texts: Sequence[str], stored: Iterable[Sequence[dict] | None], encoder: WordEncoder
+) -> list[tuple[bytes, int]]:
+    """The packed ids of each text, and how many of their bytes came from its stored chunks."""
+    divided = [_divide(text, chunks or (), encoder) for text, chunks in zip(texts, stored)]
+    fresh = iter(encoder.encode_all([gap for gaps, _ in divided for gap in gaps]))
+    return [
+        (b"".join(next(fresh) + ids for ids in (*reused, b"")), sum(map(len, reused)))
+        for _, reused in divided
+    ]
+
+
+def _divide(
+    text: str, chunks: Sequence[dict], encoder: WordEncoder
+) -> tuple[list[str], list[bytes]]:
+    """The stretches of a text that are still to be encoded, and the stored ids between them."""
+    gaps, reused, done = [], [], 0
+    for chunk in chunks:
         start, end = chunk["start"], chunk["end"]
         if start < done or _hash(text[start:end], _PROOF_SEED) != chunk["proof"]:
             continue
         if agreed := _agreeing_part(text[start:end], chunk["ids"], encoder):
             first, last, ids = agreed
-            pieces += [encoder.encode(text[done : start + first]), ids]
-            reused, done = reused + len(ids), start + last
-    return b"".join([*pieces, encoder.encode(text[done:])]), reused
+            gaps.append(text[done : start + first])
+            reused.append(ids)
+            done = start + last
+    return [*gaps, text[done:]], reused
 
 
 def _agreeing_part(chunk: str, ids: bytes, encoder: WordEncoder) -> tuple[int, int, bytes] | None:
@@ -112,10 +129,12 @@ def _chunk_uses(texts: DataFrame) -> DataFrame:
     distinct = chunked.groupBy("text_key").agg(
         F.count("*").alias("copies"), F.min("chunks").alias("chunks")
     )
-    return distinct.select("text_key", "copies", F.inline("chunks"))
+    return materialize(distinct).select("text_key", "copies", F.inline("chunks"))
 
 
-def _encode_shared_chunks(uses: DataFrame, zipped: DataFrame, tokenizer: Broadcast) -> DataFrame:
+def _encode_shared_chunks(
+    uses: DataFrame, zipped: DataFrame, tokenizer: SharedTokenizer
+) -> DataFrame:
     """The ids of each chunk that is used twice or more, cut from one of the texts that have it."""
     duties = (
         uses.groupBy("chunk_key")
@@ -163,26 +182,26 @@ def _chunk(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
 
 
 def _encode_chunks(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer.value)
     for batch in small_slices(batches, "zipped"):
-        texts, rows = _texts(batch), []
-        for text, chunks, keys in zip(texts, _keyed_chunks(texts), batch["chunk_keys"].to_pylist()):
-            found = {key: text[start:end] for start, end, key in chunks}
-            for key in found.keys() & keys:
-                proof, ids = _hash(found[key], _PROOF_SEED), encoder.encode(found[key])
-                rows.append({"chunk_key": key, "proof": proof, "ids": ids})
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _assemble(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer.value)
-    id_type = np.dtype(encoder.typecode)
+        texts, chunks = _texts(batch), {}
+        for text, own, duty in zip(texts, _keyed_chunks(texts), values(batch["chunk_keys"])):
+            keys = set(duty.tolist())
+            chunks |= {key: text[start:end] for start, end, key in own if key in keys}
+        proofs = [_hash(chunk, _PROOF_SEED) for chunk in chunks.values()]
+        ids = tokenizer.encoder().encode_all(chunks.values())
+        yield pa.record_batch([list(chunks), proofs, ids], schema=schema)
+
+
+def _assemble(
+    batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, decode: bool
+) -> Iterator[pa.RecordBatch]:
+    encoder, id_type = tokenizer.encoder(), tokenizer.id_type
     for batch in small_slices(batches, "zipped"):
-        pairs = zip(_texts(batch), batch["stored"].to_pylist())
-        ids, reused = zip(*(splice(text, stored or (), encoder) for text, stored in pairs))
+        ids, reused = zip(*splice(_texts(batch), batch["stored"].to_pylist(), encoder))
         lengths = [len(own) // id_type.itemsize for own in ids]
         lists = id_lists(np.frombuffer(b"".join(ids), id_type), lengths)
         n_reused = np.array(reused, np.int64) // id_type.itemsize
-        yield pa.record_batch({ROW: batch[ROW], "ids": lists, "n_reused": n_reused})
+        decoded = {"decoded": encoder.decode_all(lists)} if decode else {}
+        yield pa.record_batch({ROW: batch[ROW], "ids": lists, "n_reused": n_reused, **decoded})

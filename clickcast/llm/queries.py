@@ -108,8 +108,8 @@ def best_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    encoded = bpe.encode_documents(_documents(spark, sf_dir), WORD_TOKENIZER)
-    return bpe.decode_documents(encoded, WORD_TOKENIZER).select(
+    encoded = bpe.encode_documents(_documents(spark, sf_dir), WORD_TOKENIZER, decode=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -21,7 +21,6 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -29,7 +28,7 @@ from xxhash import xxh64_intdigest
 from clickcast.llm import perfect_hash, task_files
 from clickcast.llm.batches import arrow_schema, id_lists, runs, small_slices, values
 from clickcast.llm.frames import column, quotient, shuffle_partitions, text_of
-from clickcast.llm.word_encoder import WordEncoder, ship_tokenizer
+from clickcast.llm.word_encoder import SharedTokenizer
 from clickcast.sources.files import SharedPath
 
 _SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("offset", "<u8"), ("n_tokens", "<u4")])
@@ -161,9 +160,9 @@ def write_token_store(
     Other columns are ignored, and no rows give an empty store.
     """
     spark = docs.sparkSession
-    folder, tokenizer = task_files.unused_folder(spark, path), ship_tokenizer(spark, tokenizer_path)
-    id_type = np.dtype(WordEncoder(tokenizer.value).typecode).newbyteorder("<")
-    ending = np.array([end_id], id_type).tobytes()
+    folder = task_files.unused_folder(spark, path)
+    tokenizer = SharedTokenizer(spark, tokenizer_path)
+    ending = np.array([end_id], tokenizer.id_type).tobytes()
     texts = docs.select(
         column(id_col).cast("bigint").alias("doc_id"), text_of(text_col).alias("text")
     )
@@ -187,7 +186,7 @@ def write_token_store(
         partial(_write_part, uri=uri), "part bigint, file string, n_keys bigint"
     )
     files = {"shards": _listed(shards, n_shards), "parts": _listed(parts, n_parts)}
-    (folder / _MANIFEST).write_json({"id_type": id_type.str, **files}, indent=None)
+    (folder / _MANIFEST).write_json({"id_type": tokenizer.id_type.str, **files}, indent=None)
     return TokenStore.open(spark, path)
 
 
@@ -229,16 +228,16 @@ def _read_slots(part: pa.NativeFile, n_keys: int, first: int, count: int) -> np.
 def _write_shard(
     batches: Iterator[pa.RecordBatch],
     uri: str,
-    tokenizer: Broadcast,
+    tokenizer: SharedTokenizer,
     ending: bytes,
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     for shard, pieces in _grouped(small_slices(batches, "text"), "shard"):
-        encoder, name = WordEncoder(tokenizer.value), task_files.unique_name(f"{shard:07}", ".bin")
+        encoder, name = tokenizer.encoder(), task_files.unique_name(f"{shard:07}", ".bin")
         offset, copy, previous = 0, -1, None
         with task_files.create(f"{uri}/tokens/{name}") as file:
             for batch in pieces:
-                encoded = [encoder.encode(text) + ending for text in values(batch["text"])]
+                encoded = [ids + ending for ids in encoder.encode_all(values(batch["text"]))]
                 file.write(b"".join(encoded))
                 entries = []
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):

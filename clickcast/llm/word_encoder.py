@@ -3,56 +3,82 @@
 import os
 import re
 from array import array
+from collections.abc import Iterable
+from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
-from pyspark import Broadcast
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# The space that starts a word. No token reaches back across it.
-WORD_START = re.compile(r" (?<=\S )")
+from clickcast.llm.batches import values
 
-_LATIN_LETTERS = [*filter(str.isalpha, map(chr, range(0x250)))]
-_TRAILING_MARKS = ".,;:!?"
-_MAX_REMEMBERED_CHARS = 2**22
-_PROBE = " It's  a café,  naïve Ünï!? x́ ́y 12.5%\n\n ΟΔΟΣ 漢字 end. \tz  "
-
-
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a ``tokenizers`` file, whose size its vocabulary fixes, to the executors.
-
-    A relative path is taken from the folder in ``TOKENIZER_DIR``, if that is set.
-    """
-    definition = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
-    WordEncoder(definition).check()
-    return spark.sparkContext.broadcast(definition)
+# A word starts at a space that follows no other white space. No token reaches back across it.
+WORD_START = re.compile(r"(?= )(?<=\S)")
 
+# In UTF-8, every white space beyond ASCII has one of these as its last byte but one.
+_WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+_LATIN_LETTERS = [*filter(str.isalpha, map(chr, range(0x250)))]
+_MARKS = '\n.,;:!?"()#*$%&'
+_GAP = re.compile(f"([{_MARKS}]+)")
+_MAX_REMEMBERED_CHARS = 2**23
+_PROBE = " It's  a café,  naïve Ünï!? x́ ́y 12.5%\n\n ΟΔΟΣ 漢字 end.\nNew \tz  "
 
 
 class WordEncoder(dict):
     """Gives the library's ids, without special tokens added, as packed ``typecode`` integers.
 
-    As a dictionary it maps a word to the ids of that word with its leading space. It forgets
-    them all when they pass a fixed size.
+    As a dictionary it maps words to their ids. It forgets them all when they pass a fixed size.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = load_tokenizer(definition)
-        self.typecode = "H" if self._tokenizer.get_vocab_size() <= 2**16 else "I"
-        self._model = self._tokenizer.model
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        self.typecode = "H" if n_ids <= 2**16 else "I"
+        self._tokens = pa.array(map(self._tokenizer.id_to_token, range(n_ids)), pa.string())
+        self._merge = self._tokenizer.model.tokenize
+        self._gap_ids = lru_cache(2**12)(self._encode_gap)
         self._remembered_chars = 0
         self._learn_plain_spelling()
 
     def encode(self, text: str) -> bytes:
-        first, *words = WORD_START.split(text)
-        opening = self[first[1:]] if first.startswith(" ") else self._from_library(first)
-        return opening + b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, WORD_START.split(text)))
+
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """``encode`` for many texts, with Python touching only their distinct words."""
+        encoded = [text.encode() for text in texts]
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        text_edges = np.cumsum([0, *map(len, encoded)])
+        spaces = np.flatnonzero(data == ord(" "))
+        before, further = data[spaces - 1], data[np.maximum(spaces - 2, 0)]
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[spaces[(before > ord(" ")) & ~np.isin(further, _WIDE_SPACE_BYTES)]] = True
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge).astype(np.int32)
+
+        words = pa.StringArray.from_buffers(len(edges) - 1, *map(pa.py_buffer, (edges, data)))
+        words = words.dictionary_encode()
+        distinct = pa.array([self[word] for word in values(words.dictionary)], pa.large_binary())
+        _, offsets, ids = distinct.take(words.indices).buffers()
+        id_edges = np.frombuffer(offsets, np.int64)[np.searchsorted(edges, text_edges)]
+        return [ids[start:end].to_pybytes() for start, end in pairwise(id_edges.tolist())]
+
+    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+        """The library's text for each list of ids, special tokens included; empty for null."""
+        ids = lists.flatten()
+        in_range = (pc.max(ids).as_py() or 0) < len(self._tokens) and not self._tokens.null_count
+        if self._tokenizer.decoder is None and in_range:
+            # Without a decoder, the library joins the tokens with spaces.
+            offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).tolist()], dtype=np.int32)
+            return pc.binary_join(pa.ListArray.from_arrays(offsets, self._tokens.take(ids)), " ")
+        each = ([] if own is None else own.tolist() for own in values(lists))
+        return pa.array((self._tokenizer.decode(own, False) for own in each), pa.string())
 
     def check(self) -> None:
         """Refuse a tokenizer whose ids for a word depend on the words around it."""
@@ -63,12 +89,9 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         if self._is_plain(word):
-            tokens = self._model.tokenize(self._space + word.translate(self._spelling))
-            ids = array(self.typecode, [token.id for token in tokens]).tobytes()
-        elif word[-1:] in self._marks and self._is_plain(word[:-1]):
-            ids = self[word[:-1]] + self._marks[word[-1]]
+            ids = self._merged(word.translate(self._spelling))
         else:
-            ids = self._from_library(" " + word)
+            ids = self._from_parts(word) or self._from_library(word)
         self._remembered_chars += len(word)
         if self._remembered_chars > _MAX_REMEMBERED_CHARS:
             self.clear()
@@ -76,12 +99,35 @@ class WordEncoder(dict):
         self[word] = ids
         return ids
 
+    def _merged(self, piece: str) -> bytes:
+        return array(self.typecode, [token.id for token in self._merge(piece)]).tobytes()
+
     def _from_library(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids if text else []
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return array(self.typecode, ids).tobytes()
 
+    def _from_parts(self, word: str) -> bytes | None:
+        """The ids of plain words with marks after them, or None for any other word."""
+        first, *rest = _GAP.split(word)
+        if not self._is_plain(first):
+            return None
+        parts = [self[first]]
+        for gap, letters in zip(rest[::2], rest[1::2]):
+            between = self._gap_ids(gap, bool(letters))
+            if between is None or letters and not (letters.isalpha() and self._is_plain(letters)):
+                return None
+            parts += [between, self[letters]]
+        return b"".join(parts)
+
+    def _encode_gap(self, gap: str, before_letter: bool) -> bytes | None:
+        """The ids of marks after a letter, if the tokenizer sets them apart from the letters."""
+        first, *inner = self._pieces(f"a{gap}a" if before_letter else f"a{gap}")
+        if first != "a" or before_letter and (not inner or inner.pop() != "a"):
+            return None
+        return b"".join(map(self._merged, inner))
+
     def _learn_plain_spelling(self) -> None:
-        """Ask the tokenizer how it hands Latin letters to its model, and which marks it sets apart.
+        """Ask the tokenizer how it hands Latin letters and a leading space to its model.
 
         Words of those letters can then skip its normalizer and splitter, which take three
         quarters of its time.
@@ -89,21 +135,34 @@ class WordEncoder(dict):
         inside = {letter: self._pieces(f"a{letter}a") for letter in _LATIN_LETTERS}
         plain = {letter: found[0][1:-1] for letter, found in inside.items() if len(found) == 1}
         spaced = self._pieces(" a")
-        self._space = "".join(spaced)[:-1]
-        self._spelling = str.maketrans(plain)
-        usable = plain and len(spaced) == 1
-        self._is_plain = re.compile(f"[{''.join(plain)}]+" if usable else "(?!)").fullmatch
-        self._marks = {
-            mark: self._from_library(mark)
-            for mark in _TRAILING_MARKS
-            if self._pieces(f"a{mark}") == ["a", mark]
-        }
-        alphabet = {" ", *plain, *self._marks}
+        self._spelling = str.maketrans(plain | {" ": "".join(spaced)[:-1]})
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(alphabet.issuperset(token.content) for token in added):
-            self._is_plain = re.compile("(?!)").fullmatch
+        hides_token = any({*plain, *_MARKS}.issuperset(token.content) for token in added)
+        usable = plain and len(spaced) == 1 and self._pieces("a") == ["a"] and not hides_token
+        self._is_plain = re.compile(f" ?[{''.join(plain)}]+" if usable else "(?!)").fullmatch
 
     def _pieces(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = normalizer.normalize_str(text) if normalizer else text
         return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
+class SharedTokenizer:
+    """A ``tokenizers`` file, whose size its vocabulary fixes, sent to the executors.
+
+    A relative path is taken from the folder in ``TOKENIZER_DIR``, if that is set.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        definition = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
+        encoder = WordEncoder(definition)
+        encoder.check()
+        self.id_type = np.dtype(encoder.typecode)
+        self._shipped = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder(self) -> WordEncoder:
+        """This process's encoder. It stays with the broadcast, so later tasks find its words."""
+        held = self._shipped.value
+        if "encoder" not in held:
+            held["encoder"] = WordEncoder(held["definition"])
+        return held["encoder"]
