@@ -19,7 +19,7 @@ from xxhash import xxh3_128_digest
 
 from clickcast.llm.batches import small_slices, values
 from clickcast.llm.components import connected_components
-from clickcast.llm.frames import ROW, column, lookup, packed, text_of, unpacked
+from clickcast.llm.frames import ROW, WORD, column, lookup, packed, text_of, unpacked
 from clickcast.llm.group_links import BlockSize, Comparison, link_similar
 from clickcast.llm.shingles import MinHash
 from clickcast.sources.workspace import materialize
@@ -121,7 +121,7 @@ def _confirmed_components(
 ) -> DataFrame:
     their_texts = (
         lookup(texts, suspects.select("id"), ["id"], "left_semi")
-        .where(F.col("text").rlike(r"\S"))
+        .where(F.col("text").rlike(WORD))
         .distinct()
         .select("id", F.col("text").alias("payload"), F.octet_length("text").alias("weight"))
     )

@@ -145,7 +145,7 @@ def _measure(texts: DataFrame, common_words: DataFrame, rules: QualityRules) ->
         sized_join(texts, common_words, ["language"], list_bytes),
         words=words(text),
         char_counts=statistics.character_histogram(text),
-        uses=F.regexp_extract_all(F.lower(text), _any_of(F.col("common")), 0),
+        uses=_uses(text, F.col("common")),
     )
     n_words, n_uses = F.size("words").cast("bigint"), F.array_size("uses")
     each_common = F.transform("common", lambda word: n_uses - F.size(F.array_remove("uses", word)))
@@ -153,27 +153,28 @@ def _measure(texts: DataFrame, common_words: DataFrame, rules: QualityRules) ->
     def n_chars(name: str) -> Column:
         return F.col("char_counts")[statistics.CHARACTER_CLASSES.index(name)]
 
-    counted = with_evaluated(
-        split,
-        n_words=n_words,
-        word_chars=F.length(text) - n_chars("space") - n_chars("line_break"),
-        n_symbols=n_chars("symbol"),
-        n_dup_lines=statistics.duplicate_lines(text),
-        n_repeat_words=statistics.repeated_words(F.col("words"), rules.repeat_window),
-        word_counts=F.concat(F.array(F.greatest(n_words - n_uses, F.lit(0))), each_common),
+    counted = split.select(
+        "id",
+        "content",
+        "language",
+        "char_counts",
+        F.concat(F.array(n_words - n_uses), each_common).alias("word_counts"),
+        n_words.alias("n_words"),
+        (F.length(text) - n_chars("space") - n_chars("line_break")).alias("word_chars"),
+        n_chars("symbol").alias("n_symbols"),
+        statistics.duplicate_lines(text).alias("n_dup_lines"),
+        statistics.repeated_words(F.col("words"), rules.repeat_window).alias("n_repeat_words"),
     )
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    kept = ("id", "content", "language", *_COUNTS, "char_counts", "word_counts")
-    return counted.select(*kept, base_failed.alias("base_failed"))
+    return counted.withColumn("base_failed", base_failed)
 
 
-def _any_of(letter_words: Column) -> Column:
-    """A pattern for any of these words, standing alone."""
-    return F.concat(
-        F.lit(f"(?<!{_LETTER})(?:"), F.array_join(letter_words, "|"), F.lit(f")(?!{_LETTER})")
-    )
+def _uses(text: Column, common: Column) -> Column:
+    """Each word of the text that, in lower case and up to its first non-letter, is a common one."""
+    pattern = F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(f")(?!{_LETTER})"))
+    return F.regexp_extract_all(F.concat(F.lit(" "), F.lower(text)), pattern, 1)
 
 
 def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:

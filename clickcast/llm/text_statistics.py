@@ -1,6 +1,7 @@
 """Counts that describe one text, as column expressions."""
 
 from collections.abc import Callable
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from clickcast.llm.frames import WORD, let
 
 # Small and caseless letters make up most of any prose; these are the classes of what remains.
-_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = {
     "line_break": r"\x09-\x0D",
     "capital": r"\p{Lu}\p{Lt}",
@@ -35,8 +36,9 @@ def character_histogram(text: Column) -> Column:
         letters = F.length(text) - n_rest - known[0]
         return F.concat(F.array(letters), known, F.array(n_rest + known[0] - total(known)))
 
-    # The long runs go first, so that each further pattern reads only a twentieth of the text.
-    return let(F.regexp_replace(text, f"[ {_LETTERS}]+", ""), count)
+    # A listed class is the quickest to match, and leaves the other patterns a tenth of the text.
+    thinned = F.regexp_replace(text, f"[ {ascii_lowercase}]+", "")
+    return let(F.regexp_replace(thinned, f"[{_LETTERS}]+", ""), count)
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -51,21 +53,13 @@ def repeated_words(words: Column, width: int) -> Column:
     ``words`` is read once for each window, so it must be a column that is already evaluated.
     """
     n_windows = F.size(words) - width + 1
+    all_starts = F.sequence(F.lit(0), n_windows - 1)
 
-    def each_window(value: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(0), n_windows - 1), value)
+    def outline(start: Column) -> Column:
+        return F.xxhash64(*(words[start + k] for k in range(0, width, 2)))
 
-    def spelled_out(start: Column) -> Column:
-        text = F.array_join(F.slice(words, start + 1, width), " ")
-        return F.struct(text.alias("text"), start.alias("start"))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(
-                F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"]
-            )
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelling(start: Column) -> Column:
+        return F.concat_ws(" ", *(words[start + k] for k in range(width)))
 
     def covered(starts: Column) -> Column:
         def own_words(start: Column, at: Column) -> Column:
@@ -73,15 +67,29 @@ def repeated_words(words: Column, width: int) -> Column:
 
         return total(F.transform(starts, own_words))
 
-    # Equal windows agree in every second word. Most texts have no two that do, and need no sort.
-    hashes = each_window(lambda start: F.xxhash64(*(words[start + k] for k in range(0, width, 2))))
+    # Equal windows agree in every second word, so only windows that do are spelled out.
+    repeated = _with_a_twin(_with_a_twin(all_starts, outline), spelling)
     return (
         F.when(n_windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(let(let(F.sort_array(each_window(spelled_out)), repeated_starts), covered))
+        .when(F.size(F.array_distinct(F.transform(all_starts, outline))) == n_windows, 0)
+        .otherwise(let(F.sort_array(repeated), covered))
     )
 
 
+def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another item has too."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(pair: Column, at: Column) -> Column:
+            before, after = (F.get(ordered, at + step)["key"] for step in (-1, 1))
+            return (pair["key"] == before) | (pair["key"] == after)
+
+        return F.filter(ordered, has_twin)["item"]
+
+    keyed = F.transform(items, lambda item: F.struct(key(item).alias("key"), item.alias("item")))
+    return let(F.sort_array(keyed), twins)
+
+
 def total(counts: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
