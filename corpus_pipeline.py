@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.llm import bpe, mixing, near_duplicates, pii, quality
-from clickcast.llm.frames import packed, unpacked
+from clickcast.llm.frames import packed, text_of, unpacked
 from clickcast.llm.queries import WORD_TOKENIZER, mix_targets, read_corpus_table, word_count
 from clickcast.sources.tables import spread
 from clickcast.sources.workspace import new_folder
@@ -28,12 +28,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and keep ``n_chars`` true to the new text."""
-    masked = pii.mask_personal_data(docs)
+    """Replace personal data by placeholders. ``n_chars`` changes as much as the text's length."""
     if "n_chars" not in docs.columns:
-        return masked
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return masked.withColumn("n_chars", length)
+        return pii.mask_personal_data(docs)
+    n_chars, length = F.col("n_chars"), F.length(text_of("text"))
+    masked = pii.mask_personal_data(docs.withColumn("n_chars", n_chars - length))
+    return masked.withColumn("n_chars", n_chars + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

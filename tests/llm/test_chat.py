@@ -66,9 +66,8 @@ def test_each_reply_is_trained_once_with_all_before_it(spark):
 def test_odd_conversations_read_back_exactly(spark, task_chars):
     turns = with_clashing_columns(frame(spark, ODD_TURNS, TURNS))
     examples = expand_prefix_targets(turns, keep_unanswered=True, task_chars=task_chars)
-    assert nulls_first(
-        row[:5] for row in audit_examples(examples).collect()
-    ) == expected_digests(ODD_TURNS)
+    audit = audit_examples(examples).collect()
+    assert nulls_first(row[:5] for row in audit) == expected_digests(ODD_TURNS)
     template = ChatTemplate()
     for example in examples.collect():
         assert all(example.text.count(marker) == example.n_turns for marker in template.markers)

@@ -119,9 +119,8 @@ def test_the_mix_meets_its_targets_whatever_the_partitioning(spark):
 
 def test_no_rows_give_an_empty_mix(spark):
     docs = frame(spark, [], SIZED)
-    assert mix_sources(
-        docs, queries.mix_targets(docs, F.col("n_words")), F.col("n_words")
-    ).collect() == []
+    targets = queries.mix_targets(docs, F.col("n_words"))
+    assert mix_sources(docs, targets, F.col("n_words")).collect() == []
 
 
 def test_the_query_reports_every_document_and_meets_the_targets(spark, data_dir):
@@ -134,9 +133,8 @@ def test_the_query_reports_every_document_and_meets_the_targets(spark, data_dir)
     sizes = Counter()
     for source, size in docs.values():
         sizes[source] += size
-    for source, target in reshared(
-        sizes, {name: at % 3 + 1 for at, name in enumerate(sorted(sizes))}
-    ).items():
+    weights = {name: at % 3 + 1 for at, name in enumerate(sorted(sizes))}
+    for source, target in reshared(sizes, weights).items():
         own = [row for row in result if row.source == source]
         assert all((row.source_size, row.target) == (sizes[source], approx(target)) for row in own)
         assert all(row.taken <= 3 * row.size for row in own)

@@ -88,9 +88,8 @@ def test_families_around_the_threshold_match_brute_force(spark, block):
         texts += [" ".join(words), "\n".join(words[:shared]).replace("k", "K")]
     texts += 2 * ODD_TEXTS + ["ONE", "É", "é"]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    assert sorted(
-        find_near_duplicates(frame(spark, rows), block=block).collect()
-    ) == brute_force(rows, 5)
+    found = find_near_duplicates(frame(spark, rows), block=block)
+    assert sorted(found.collect()) == brute_force(rows, 5)
 
 
 def test_a_crowd_of_near_copies_takes_linear_work(spark):
@@ -101,10 +100,8 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark):
 
     members = spark.range(6000).select("id", F.lit(1).alias("group"), F.lit(0).alias("centrality"))
     payloads = members.select("id", F.lit("x").alias("payload"), F.lit(1).alias("weight"))
-    links = link_similar(
-        members, payloads, Comparison(values, all_alike), BlockSize(rows=100)
-    ).collect()
-    assert set(links) == {(member, 0) for member in range(1, 6000)}
+    links = link_similar(members, payloads, Comparison(values, all_alike), BlockSize(rows=100))
+    assert set(links.collect()) == {(member, 0) for member in range(1, 6000)}
     assert compared.value < 2 * 6000
 
 

@@ -101,9 +101,8 @@ def test_odd_rows_stay_and_only_finds_change(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "to ann@example.org"), (None, "to ann@example.org")]
     docs = with_clashing_columns(frame(spark, rows)).withColumn("spans", F.lit("old"))
     found = pii.find_personal_data(docs)
-    assert [row.spans for row in found.collect()] == [[]] * len(ODD_TEXTS) + [
-        [("email", 3, 18)]
-    ] * 2
+    expected = [[]] * len(ODD_TEXTS) + [[("email", 3, 18)]] * 2
+    assert [row.spans for row in found.collect()] == expected
     masked = pii.mask_personal_data(docs)
     assert [row.text for row in masked.collect()] == [*ODD_TEXTS, "to [EMAIL]", "to [EMAIL]"]
     assert masked.columns == found.columns == docs.columns

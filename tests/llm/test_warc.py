@@ -55,9 +55,8 @@ def test_broken_chunk_framing_is_noticed(body):
 
 def test_transfer_codings_are_undone_in_reverse():
     head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: gzip,\r\n chunked\r\n\r\n"
-    assert warc_format.http_payload(
-        head + warc_format.chunked(gzip.compress(PAYLOAD), 3)
-    ) == PAYLOAD
+    body = warc_format.chunked(gzip.compress(PAYLOAD), 3)
+    assert warc_format.http_payload(head + body) == PAYLOAD
     assert warc_format.http_payload(MESSAGE) == PAYLOAD
 
 
