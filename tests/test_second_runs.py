@@ -32,9 +32,8 @@ def test_a_delivery_of_the_same_size_is_still_merged(spark, tmp_path):
         return ingest.merge_deliveries(table_of(spark, "impressions", [row]), str(tmp_path))
 
     corrected = impression("b", click="1")
-    assert [
-        *map(merge, [impression("a"), impression("b"), corrected, corrected])
-    ] == [[DAY]] * 3 + [[]]
+    merged = [merge(row) for row in (impression("a"), impression("b"), corrected, corrected)]
+    assert merged == [[DAY], [DAY], [DAY], []]
     table = ingest.current_table(spark, str(tmp_path)).read()
     assert sorted(row[:2] for row in table.collect()) == [("a", "0"), ("b", "1")]
 
