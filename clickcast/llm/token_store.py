@@ -185,14 +185,15 @@ def write_token_store(
     parts = _in_parts(catalog.drop("file"), n_parts).mapInArrow(
         partial(_write_part, uri=uri), "part bigint, file string, n_keys bigint"
     )
-    files = {"shards": _listed(shards, n_shards), "parts": _listed(parts, n_parts)}
+    files = {"shards": _listed(shards), "parts": _listed(parts, n_parts)}
     (folder / _MANIFEST).write_json({"id_type": tokenizer.id_type.str, **files}, indent=None)
     return TokenStore.open(spark, path)
 
 
-def _listed(files: DataFrame, count: int) -> list[tuple[str | None, int]]:
+def _listed(files: DataFrame, at_least: int = 0) -> list[tuple[str | None, int]]:
     """From one row for each file: its number, name and size."""
     found = {number: (name, size) for number, name, size in files.collect()}
+    count = max(at_least, max(found, default=-1) + 1)
     return [found.get(number, (None, 0)) for number in range(count)]
 
 
@@ -206,8 +207,9 @@ def _in_parts(keyed: DataFrame, n_parts: int) -> DataFrame:
 
 
 def _grouped(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[int, Iterator]]:
-    """A task's batches under their number, which they all share; nothing if there are none."""
-    return groupby(filter(len, batches), key=lambda batch: batch[name][0].as_py())
+    """A task's rows in runs of the same shard or part, each under its number."""
+    pieces = (batch[start:end] for batch in batches for start, end in runs(batch[name].to_numpy()))
+    return groupby(pieces, key=lambda piece: piece[name][0].as_py())
 
 
 def _slot_numbers(keys: np.ndarray, pilots: np.ndarray, n_keys: int) -> np.ndarray:
