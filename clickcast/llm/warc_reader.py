@@ -82,7 +82,8 @@ def page_index(records: DataFrame) -> DataFrame:
     originals = (
         responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.max(facts).alias("full"))
     )
-    revisits = lookup(captures.where(is_revisit), originals.dropna(), ["refers_to"])
+    # Spark takes the records to be as small as the list of their files, and would broadcast them.
+    revisits = lookup(captures.where(is_revisit), originals.dropna().hint("merge"), ["refers_to"])
     return revisits.unionByName(responses.withColumn("full", facts)).select(
         "page_id",
         "full.payload_bytes",
