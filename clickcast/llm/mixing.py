@@ -207,5 +207,7 @@ def _place(draws: DataFrame, stretches: DataFrame, quotas: DataFrame, n_shards:
     binned = lookup(stretches, quotas.select("source_no", "quota"), ["source_no"]).select(
         *stretches.columns, F.explode(F.sequence(bin_of(first), bin_of(end - 1))).alias("bin")
     )
-    near = lookup(draws.withColumn("bin", bin_of(draw)), binned, ["source_no", "bin"], "inner")
+    # Spark takes the leaves to be as small as the tree's root, and would broadcast them.
+    leaves = binned.hint("merge")
+    near = lookup(draws.withColumn("bin", bin_of(draw)), leaves, ["source_no", "bin"], "inner")
     return near.where((first <= draw) & (draw < end)).select(*_DOCUMENT, "epoch", "shard")
