@@ -22,7 +22,8 @@ def text_of(name: str) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # The JVM splits at one plain character without its pattern matcher.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def packed(names: Sequence[str]) -> Column:

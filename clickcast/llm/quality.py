@@ -19,6 +19,8 @@ from clickcast.sources.workspace import materialize
 _SHARE_STEPS = 2000
 
 _LETTER = r"\p{L}"
+# Takes the longest word's length and the words. Longer ones are passed over before any is tried.
+_COMMON_WORD = rf"\s(?={_LETTER}{{1,%d}}+(?!{_LETTER}))(%s)(?!{_LETTER})"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -53,6 +55,10 @@ class QualityRules:
     characters: DistanceLimit = DistanceLimit(0.17, min_length=100, slack=12)
     common_words: DistanceLimit = DistanceLimit(0.30, min_length=50, slack=8)
 
+    def __post_init__(self):
+        if self.repeat_window < 1:
+            raise ValueError(f"A window holds one word or more, not {self.repeat_window}")
+
 
 def assess_quality(
     docs: DataFrame,
@@ -173,8 +179,10 @@ def _measure(texts: DataFrame, common_words: DataFrame, rules: QualityRules) ->
 
 def _uses(text: Column, common: Column) -> Column:
     """Each word of the text that, in lower case and up to its first non-letter, is a common one."""
-    pattern = F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(f")(?!{_LETTER})"))
-    return F.regexp_extract_all(F.concat(F.lit(" "), F.lower(text)), pattern, 1)
+    longest = F.array_max(F.transform(common, F.length))
+    pattern = F.format_string(_COMMON_WORD, longest, F.array_join(common, "|"))
+    found = F.regexp_extract_all(F.concat(F.lit(" "), F.lower(text)), pattern, 1)
+    return F.when(common.isNotNull(), found)
 
 
 def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:

@@ -1,6 +1,7 @@
 """Counts that describe one text, as column expressions."""
 
 from collections.abc import Callable
+from functools import partial
 from string import ascii_lowercase
 
 from pyspark.sql import Column
@@ -50,16 +51,15 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that the text has twice or more.
 
-    ``words`` is read once for each window, so it must be a column that is already evaluated.
+    ``words`` is read several times, so it should be a column that is already evaluated.
     """
     n_windows = F.size(words) - width + 1
-    all_starts = F.sequence(F.lit(0), n_windows - 1)
-
-    def outline(start: Column) -> Column:
-        return F.xxhash64(*(words[start + k] for k in range(0, width, 2)))
-
-    def spelling(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + k] for k in range(width)))
+    hashes = _windows(
+        F.transform(words, lambda word: F.xxhash64(word)),
+        width,
+        lambda first, second, step: first.bitwiseXOR(F.shiftleft(second, step)),
+    )
+    spellings = _windows(words, width, lambda first, second, _: F.concat_ws(" ", first, second))
 
     def covered(starts: Column) -> Column:
         def own_words(start: Column, at: Column) -> Column:
@@ -67,27 +67,43 @@ def repeated_words(words: Column, width: int) -> Column:
 
         return total(F.transform(starts, own_words))
 
-    # Equal windows agree in every second word, so only windows that do are spelled out.
-    repeated = _with_a_twin(_with_a_twin(all_starts, outline), spelling)
+    # Equal windows have equal hashes, so most texts need no window spelled out.
+    repeated = _places_with_a_twin(F.slice(spellings, 1, n_windows))
     return (
         F.when(n_windows < 2, 0)
-        .when(F.size(F.array_distinct(F.transform(all_starts, outline))) == n_windows, 0)
+        .when(F.size(F.array_distinct(F.slice(hashes, 1, n_windows))) == n_windows, 0)
         .otherwise(let(F.sort_array(repeated), covered))
     )
 
 
-def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose key another item has too."""
+def _windows(items: Column, width: int, join: Callable[[Column, Column, int], Column]) -> Column:
+    """For each item, a value for the ``width`` items from there on. The last ones fall short.
+
+    The windows double in each pass: ``join`` gets two of them and how far apart they start.
+    """
+
+    def widened(windows: Column, step: int) -> Column:
+        later = F.slice(windows, step + 1, F.size(windows))
+        return F.zip_with(windows, later, lambda first, second: join(first, second, step))
+
+    reached = 1
+    while step := min(reached, width - reached):
+        items, reached = let(items, partial(widened, step=step)), reached + step
+    return items
+
+
+def _places_with_a_twin(keys: Column) -> Column:
+    """The places, from 0, of the keys that occur twice or more."""
 
     def twins(ordered: Column) -> Column:
         def has_twin(pair: Column, at: Column) -> Column:
             before, after = (F.get(ordered, at + step)["key"] for step in (-1, 1))
             return (pair["key"] == before) | (pair["key"] == after)
 
-        return F.filter(ordered, has_twin)["item"]
+        return F.filter(ordered, has_twin)["place"]
 
-    keyed = F.transform(items, lambda item: F.struct(key(item).alias("key"), item.alias("item")))
-    return let(F.sort_array(keyed), twins)
+    placed = F.transform(keys, lambda key, at: F.struct(key.alias("key"), at.alias("place")))
+    return let(F.sort_array(placed), twins)
 
 
 def total(counts: Column) -> Column:

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from clickcast.llm import queries
 from clickcast.llm.quality import assess_quality, keep_good_documents
-from clickcast.llm.text_statistics import character_histogram, jensen_shannon_distance
+from clickcast.llm.text_statistics import (
+    character_histogram,
+    jensen_shannon_distance,
+    repeated_words,
+)
 from tests.helpers import read_rows
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -65,6 +69,21 @@ def test_counts_of_odd_texts(spark):
     assert not any(row.kept for row in result if row.base_failed)
 
 
+@pytest.mark.parametrize("width", [1, 3, 5, 8, 13])
+def test_repeats_in_windows_of_any_width(spark, width):
+    rng = random.Random(width)
+    texts = [rng.choices(["a", "b", "ab"], [9, 3, 1], k=n) for n in range(80)]
+
+    def plain(words: list[str]) -> int:
+        windows = [words[at : at + width] for at in range(len(words) - width + 1)]
+        starts = (at for at, window in enumerate(windows) if windows.count(window) > 1)
+        return len({at + k for at in starts for k in range(width)})
+
+    rows = frame(spark, zip(texts), "words array<string>")
+    counted = rows.select("words", repeated_words(F.col("words"), width)).collect()
+    assert sorted(counted) == sorted((words, plain(words)) for words in texts)
+
+
 def test_junk_goes_and_prose_stays_even_beside_a_crowd_of_spam(spark):
     rng, french = random.Random(2), ("le", "la", "et", "de")
     clean = [(prose(rng, rng.randint(25, 400)), "en") for _ in range(60)]
