@@ -55,7 +55,8 @@ def find_near_duplicates(
         )
     )
     suspects = _neighbourhoods(distinct, minhash, block)
-    components = _confirmed_components(suspects, texts, minhash, block)
+    links = _confirmed_links(suspects, texts, minhash, block)
+    components = connected_components(links.union(_id_links(sketches.where(takes_part), distinct)))
 
     classes = lookup(distinct.select("content", "id"), components, ["id"]).select(
         "content", F.coalesce("component", "id").alias("component")
@@ -116,7 +117,7 @@ def _neighbourhoods(distinct: DataFrame, minhash: MinHash, block: BlockSize) ->
     return materialize(groups.join(centrality, "id"))
 
 
-def _confirmed_components(
+def _confirmed_links(
     suspects: DataFrame, texts: DataFrame, minhash: MinHash, block: BlockSize
 ) -> DataFrame:
     their_texts = (
@@ -126,9 +127,16 @@ def _confirmed_components(
         .select("id", F.col("text").alias("payload"), F.octet_length("text").alias("weight"))
     )
     on_full_sets = Comparison(minhash.shingle_sets, minhash.confirm)
-    return connected_components(
-        link_similar(suspects, materialize(their_texts), on_full_sets, block)
-    )
+    return link_similar(suspects, materialize(their_texts), on_full_sets, block)
+
+
+def _id_links(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Links from each id that has several different texts to the representatives of them all."""
+    version = F.xxhash64("content")
+    ids = sketches.groupBy("id").agg((F.min(version) != F.max(version)).alias("has_several"))
+    theirs = lookup(sketches.select("id", "content"), ids.where("has_several"), ["id"], "left_semi")
+    representatives = distinct.select("content", F.col("id").alias("label"))
+    return lookup(theirs, representatives, ["content"], "inner").select("id", "label")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:

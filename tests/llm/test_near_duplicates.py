@@ -117,6 +117,15 @@ def test_dropping_keeps_one_of_each_group_and_rows_that_cannot_link(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_an_id_with_several_texts_joins_the_groups_of_them_all(spark):
+    rng = random.Random(4)
+    a, b, c, d, lone = (prose(rng, 60) for _ in range(5))
+    rows = [(2, a), (5, a), (5, b), (9, b), (3, c), (7, c), (7, d), (4, d), (8, lone)]
+    found = find_near_duplicates(frame(spark, rows)).select("doc_id", "component_id").collect()
+    component = {2: 2, 5: 2, 9: 2, 3: 3, 4: 3, 7: 3, 8: 8}
+    assert sorted(found) == sorted((doc_id, component[doc_id]) for doc_id, _ in rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
 
