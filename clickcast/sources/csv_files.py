@@ -150,16 +150,16 @@ def write_csv(
     """Replace the folder's content with header CSV files, ordered across files if asked.
 
     ``single_file`` is for consumers that take only one. The rows are still computed in parallel,
-    but a single task writes them.
+    but a single task writes them. A failed write leaves the earlier files as they were.
     """
-    SharedPath(rows.sparkSession, folder).check_replaceable()
     if single_file:
         rows = rows.repartition(1)
         rows = rows.sortWithinPartitions(order_by) if order_by else rows
     elif order_by:
         rows = rows.orderBy(order_by)
-    writer = rows.write.options(**_DIALECT, lineSep="\n", partitionOverwriteMode="static")
-    writer.save(folder, format="csv", mode="overwrite", partitionBy=partition_by)
+    writer = rows.write.options(**_DIALECT, lineSep="\n")
+    with SharedPath(rows.sparkSession, folder).replacement() as target:
+        writer.save(target, format="csv", partitionBy=partition_by)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Any
 from urllib.parse import unquote
 
@@ -63,7 +63,7 @@ class SharedPath:
         return None
 
     def check_replaceable(self) -> None:
-        """Fail unless the path is unused or is Spark's output, so a wrong path wipes nothing."""
+        """Fail unless the path is unused or is Spark's output, so a wrong path moves nothing."""
         if (self / "_SUCCESS").exists():
             return
         if any(not name.startswith("part-") and "=" not in name for name in self.names()):
@@ -106,6 +106,17 @@ class SharedPath:
         finally:
             self._files.delete(draft._path, True)
 
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """Where to write output that is to end up at this path.
+
+        An unused path is written directly, which spares an object store the copy behind a rename.
+        Earlier output stays until the new one is whole, and is then kept as by ``next_version``.
+        """
+        self.check_replaceable()
+        with self.next_version() if self.exists() else nullcontext(self) as target:
+            yield str(target)
+
     def current_version(self) -> "SharedPath":
         earlier = [] if self.exists() else self._versions().names()
         return self._versions() / earlier[-1] if earlier else self

@@ -80,16 +80,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 def write_table(
     rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = False
 ) -> None:
-    """Replace the whole table at the path.
+    """Replace the whole table at the path, once the new one is written in full.
 
     Each task writes a file for every partition that it has rows of. For rows in no order,
     ``rebalance`` spends a shuffle on getting few files of even size instead.
     """
-    SharedPath(rows.sparkSession, path).check_replaceable()
     if rebalance:
         rows = rows.hint("rebalance", *filter(None, [partition_by]))
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    with SharedPath(rows.sparkSession, path).replacement() as target:
+        rows.write.parquet(target, partitionBy=partition_by)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:

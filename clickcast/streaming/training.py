@@ -89,7 +89,8 @@ def _save(spark: SparkSession, learner: OnlineLearner, folder: str) -> None:
 def _load_before(
     spark: SparkSession, states: SharedPath, batch_id: int, spec: FeatureSpec
 ) -> OnlineLearner | None:
-    earlier = [number for number in map(int, states.names()) if number < batch_id]
+    # A process that was killed while saving leaves a draft beside the numbered states.
+    earlier = [int(name) for name in states.names() if name.isdigit() and int(name) < batch_id]
     if not earlier:
         return None
     folder = states / str(max(earlier))
