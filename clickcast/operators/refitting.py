@@ -25,6 +25,9 @@ _BLOCK_TYPES = {"labels": np.float64, "lengths": np.int32, "slots": np.int32, "v
 _REMEMBERED_STEPS = 10
 _MAX_HALVINGS = 30
 
+# The tasks' sums are added up on executors until they hold no more slots than this in all.
+_MAX_COLLECTED_SLOTS = 2**19
+
 
 class Position(NamedTuple):
     """Standardised weights followed by the intercept, and how the objective stands there."""
@@ -38,9 +41,11 @@ class Position(NamedTuple):
 class RidgeProblem:
     """The class-weighted mean log loss of some rows, plus an L2 penalty on standardised weights."""
 
-    def __init__(self, blocks: DataFrame, census: SlotCensus, spec: FeatureSpec, fit: FitSettings):
+    def __init__(
+        self, blocks: DataFrame, tasks: int, census: SlotCensus, spec: FeatureSpec, fit: FitSettings
+    ):
         self.census = census
-        self._blocks, self._spec, self._fit = blocks, spec, fit
+        self._blocks, self._tasks, self._spec, self._fit = blocks, tasks, spec, fit
         size, ratio = len(census.varying_slots), census.ratio
 
         def moments(block: SparseBlock) -> np.ndarray:
@@ -133,8 +138,8 @@ class RidgeProblem:
             return _total(np.frombuffer(v.as_buffer()) for batch in batches for v in batch["total"])
 
         sums = self._blocks.mapInArrow(of_blocks, "total binary")
-        tasks = task_limit(sums.sparkSession, self.census.n_rows)
-        while tasks > GRADIENT_FAN_IN:
+        tasks, affordable = self._tasks, _MAX_COLLECTED_SLOTS // len(self.census.slots)
+        while tasks > max(1, min(GRADIENT_FAN_IN, affordable)):
             tasks = math.ceil(tasks / GRADIENT_FAN_IN)
             sums = sums.repartition(tasks).mapInArrow(of_sums, "total binary")
         return sum(np.frombuffer(row.total) for row in sums.collect()) / (2 * self.census.negatives)
@@ -157,9 +162,9 @@ def ridge_problem(
             yield pa.record_batch([[part.tobytes()] for part in block], names=block._fields)
 
     schema = ", ".join(f"`{name}` binary" for name in _BLOCK_TYPES)
-    tasks = task_limit(examples.sparkSession, census.n_rows)
+    tasks = task_limit(vectors, census.n_rows)
     with cached(vectors.coalesce(tasks).mapInArrow(pack, schema)) as blocks:
-        yield RidgeProblem(blocks, census, spec, fit)
+        yield RidgeProblem(blocks, tasks, census, spec, fit)
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:
