@@ -41,6 +41,20 @@ def fullest_task(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+@pytest.fixture
+def fits(monkeypatch) -> list[dict]:
+    """Of each call of MLlib: the rows of its fullest task, and the width of its gradients."""
+    seen, fit = [], fitting.LogisticRegression.fit
+
+    def watched(regression, rows):
+        model = fit(regression, rows)
+        seen.append({"rows": fullest_task(rows), "width": model.numFeatures})
+        return model
+
+    monkeypatch.setattr(fitting.LogisticRegression, "fit", watched)
+    return seen
+
+
 def test_staged_rows_come_in_bounded_tasks_under_the_callers_settings(spark, small_tasks):
     packing = {"spark.sql.files.openCostInBytes": "1", "spark.sql.session.timeZone": "Asia/Tokyo"}
     with settings(spark, packing), staged(spark.range(20_000, numPartitions=1)) as rows:
@@ -64,3 +78,22 @@ def test_a_refit_keeps_bounded_tasks_and_collects_one_sum(log, small_tasks, monk
         monkeypatch.setattr(type(log), "collect", lambda df: fetched.extend(collect(df)) or fetched)
         assert problem.position_of(model).objective == approx(model.objective, abs=1e-6)
         assert len(fetched) == 1
+
+
+def test_a_wide_sparse_fit_reaches_the_same_model_with_narrow_gradients(log, fits, monkeypatch):
+    def fitted():
+        return fit_on_all(log, SPEC, FitSettings(0.1, 0.7, tolerance=1e-10)).model
+
+    whole = fitted()
+    monkeypatch.setattr(fitting, "_MAX_UNSCREENED_SLOTS", 100)
+    monkeypatch.setattr(fitting, "_COMMON_SHARE", 0.1)
+    screened = fitted()
+    assert len(fits) == 2 and fits[1]["width"] < fits[0]["width"] / 2
+    # A guess that misses every hashed slot must be put right by the check.
+    monkeypatch.setattr(fitting, "_promising", lambda census, *_: census.varying_slots >= 1024)
+    corrected = fitted()
+    assert len(fits) > 3 and np.count_nonzero(whole.weights.values) > 5
+    for model in (screened, corrected):
+        assert model.objective == approx(whole.objective, abs=1e-8)
+        assert model.weights.slots.tolist() == whole.weights.slots.tolist()
+        assert model.weights.values == approx(whole.weights.values, abs=1e-3)
