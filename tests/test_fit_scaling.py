@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from clickcast.jobs import experiments
 from clickcast.jobs.training import encode, fit_on_all
 from clickcast.operators import fitting, refitting
 from clickcast.settings import FeatureSpec, FitSettings
@@ -97,3 +98,12 @@ def test_a_wide_sparse_fit_reaches_the_same_model_with_narrow_gradients(log, fit
         assert model.objective == approx(whole.objective, abs=1e-8)
         assert model.weights.slots.tolist() == whole.weights.slots.tolist()
         assert model.weights.values == approx(whole.weights.values, abs=1e-3)
+
+
+@pytest.mark.parametrize(("share_of_room", "at_once"), [(0.1, 8), (0.5, 2), (0.75, 1)])
+def test_fits_run_together_only_while_there_is_room(spark, small_tasks, share_of_room, at_once):
+    rows = spark.range(int(share_of_room * TASK_ROWS * spark.sparkContext.defaultParallelism))
+    pools = mock.Mock(wraps=experiments.ThreadPoolExecutor)
+    with mock.patch.object(experiments, "ThreadPoolExecutor", pools):
+        assert not list(experiments.run_variants(rows, {}))
+    pools.assert_called_once_with(at_once)
