@@ -10,6 +10,7 @@ from pytest import approx
 from clickcast.jobs import experiments
 from clickcast.jobs.training import encode, fit_on_all
 from clickcast.operators import fitting, refitting
+from clickcast.operators.blocks import SparseBlock
 from clickcast.settings import FeatureSpec, FitSettings
 from clickcast.sources.workspace import staged
 from tests.helpers import settings
@@ -107,3 +108,13 @@ def test_fits_run_together_only_while_there_is_room(spark, small_tasks, share_of
     with mock.patch.object(experiments, "ThreadPoolExecutor", pools):
         assert not list(experiments.run_variants(rows, {}))
     pools.assert_called_once_with(at_once)
+
+
+@pytest.mark.parametrize(("last", "searches"), [(9, 0), (2**31 - 1, 1)])
+def test_slots_are_searched_for_only_where_a_table_would_be_too_large(last, searches):
+    slots, values = np.array([1, 4, last, 2, 4, 7], np.int32), np.array([2.0, 0, 8, 1, 6, 3])
+    block = SparseBlock(np.zeros(4), np.array([3, 0, 2, 1]), slots, values)
+    with mock.patch.object(np, "searchsorted", wraps=np.searchsorted) as search:
+        kept = block.restricted_to(np.array([1, 4, last]), np.array([2.0, 3, 2]))
+    assert search.call_count == searches and kept.slots.dtype == kept.lengths.dtype == np.int32
+    assert [part.tolist() for part in kept[1:]] == [[2, 0, 1, 0], [0, 2, 1], [1, 4, 2]]
