@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from clickcast.jobs import experiments
-from clickcast.jobs.training import encode, fit_on_all
+from clickcast.jobs.training import encode, fit_on_all, train
 from clickcast.operators import fitting, refitting
 from clickcast.operators.blocks import SparseBlock
-from clickcast.settings import FeatureSpec, FitSettings
+from clickcast.settings import FeatureSpec, FitSettings, TrainingConfig
 from clickcast.sources.workspace import staged
 from tests.helpers import settings
 
 SPEC = FeatureSpec(1024, ("site_id", "app_id"), numerics=("c14",), time_features=())
+ONE_STEP = FitSettings(max_iter=1)
 TASK_ROWS = 500
 
 
@@ -67,7 +68,7 @@ def test_staged_rows_come_in_bounded_tasks_under_the_callers_settings(spark, sma
 
 def test_a_refit_keeps_bounded_tasks_and_collects_one_sum(log, small_tasks, monkeypatch):
     monkeypatch.setattr(refitting, "_MAX_COLLECTED_SLOTS", 400)
-    model = fit_on_all(log, SPEC, FitSettings(max_iter=1)).model
+    model = fit_on_all(log, SPEC, ONE_STEP).model
     with (
         mock.patch.object(refitting, "cached", wraps=refitting.cached) as caching,
         staged(encode(log, [SPEC])) as examples,
@@ -118,3 +119,13 @@ def test_slots_are_searched_for_only_where_a_table_would_be_too_large(last, sear
         kept = block.restricted_to(np.array([1, 4, last]), np.array([2.0, 3, 2]))
     assert search.call_count == searches and kept.slots.dtype == kept.lengths.dtype == np.int32
     assert [part.tolist() for part in kept[1:]] == [[2, 0, 1, 0], [0, 2, 1], [1, 4, 2]]
+
+
+def assert_bounded(fits: list[dict], n_fits: int) -> None:
+    assert len(fits) == n_fits and max(fit["rows"] for fit in fits) <= TASK_ROWS
+
+
+def test_training_on_a_split_keeps_bounded_tasks(log, small_tasks, fits):
+    outcome, _ = train(log, TrainingConfig(SPEC, ONE_STEP, sample_fraction=1.0))
+    assert outcome.train_pos + outcome.train_neg + outcome.val_rows == 2000
+    assert_bounded(fits, 1)
