@@ -129,3 +129,8 @@ def test_training_on_a_split_keeps_bounded_tasks(log, small_tasks, fits):
     outcome, _ = train(log, TrainingConfig(SPEC, ONE_STEP, sample_fraction=1.0))
     assert outcome.train_pos + outcome.train_neg + outcome.val_rows == 2000
     assert_bounded(fits, 1)
+
+
+def test_an_ablation_keeps_bounded_tasks(log, small_tasks, fits):
+    experiments.Study(log, SPEC, ONE_STEP).ablation({"app": ["app_id"]})
+    assert_bounded(fits, 1)
