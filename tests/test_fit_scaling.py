@@ -134,3 +134,8 @@ def test_training_on_a_split_keeps_bounded_tasks(log, small_tasks, fits):
 def test_an_ablation_keeps_bounded_tasks(log, small_tasks, fits):
     experiments.Study(log, SPEC, ONE_STEP).ablation({"app": ["app_id"]})
     assert_bounded(fits, 1)
+
+
+def test_a_comparison_of_hash_sizes_keeps_bounded_tasks(log, small_tasks, fits):
+    experiments.Study(log, SPEC, ONE_STEP).hash_sizes([64, 128])
+    assert_bounded(fits, 2)
