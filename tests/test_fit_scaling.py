@@ -139,3 +139,13 @@ def test_an_ablation_keeps_bounded_tasks(log, small_tasks, fits):
 def test_a_comparison_of_hash_sizes_keeps_bounded_tasks(log, small_tasks, fits):
     experiments.Study(log, SPEC, ONE_STEP).hash_sizes([64, 128])
     assert_bounded(fits, 2)
+
+
+@pytest.mark.parametrize("l1_share", [0.5])
+def test_bounded_tasks_give_the_same_final_model(request, log, fits, l1_share):
+    penalty = FitSettings(0.01, l1_share, max_iter=3)
+    in_one_task = fit_on_all(log, SPEC, penalty).model
+    request.getfixturevalue("small_tasks")
+    in_many = fit_on_all(log, SPEC, penalty).model
+    assert [fit["rows"] for fit in fits] == [2000, TASK_ROWS]
+    assert in_many.weights.values == approx(in_one_task.weights.values)
