@@ -141,7 +141,7 @@ def test_a_comparison_of_hash_sizes_keeps_bounded_tasks(log, small_tasks, fits):
     assert_bounded(fits, 2)
 
 
-@pytest.mark.parametrize("l1_share", [0.5])
+@pytest.mark.parametrize("l1_share", [0.5, 0.0])
 def test_bounded_tasks_give_the_same_final_model(request, log, fits, l1_share):
     penalty = FitSettings(0.01, l1_share, max_iter=3)
     in_one_task = fit_on_all(log, SPEC, penalty).model
