@@ -143,9 +143,19 @@ def test_a_comparison_of_hash_sizes_keeps_bounded_tasks(log, small_tasks, fits):
 
 @pytest.mark.parametrize("l1_share", [0.5, 0.0])
 def test_bounded_tasks_give_the_same_final_model(request, log, fits, l1_share):
+    # An L1 fit's path follows the sign of the intercept's first slope, which is 0 but for rounding.
+    # With exactly three negatives to a positive, it is 0 in whatever order the tasks add it up.
+    log = log.withColumn("click", F.expr("string(int(int(id) % 16 < 4))"))
     penalty = FitSettings(0.01, l1_share, max_iter=3)
     in_one_task = fit_on_all(log, SPEC, penalty).model
     request.getfixturevalue("small_tasks")
     in_many = fit_on_all(log, SPEC, penalty).model
     assert [fit["rows"] for fit in fits] == [2000, TASK_ROWS]
     assert in_many.weights.values == approx(in_one_task.weights.values)
+
+
+def test_a_backtest_does_not_merge_the_partitions_of_its_early_days(log, small_tasks, fits):
+    in_time_order = log.withColumn("hour", F.expr("if(int(id) < 1000, '24030105', '24030205')"))
+    [outcome] = experiments.Study(in_time_order, SPEC, ONE_STEP).backtest(1).values()
+    assert outcome.train_pos + outcome.train_neg == outcome.val_rows == 1000
+    assert_bounded(fits, 1)
