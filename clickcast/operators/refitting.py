@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickcast.model import ClickModel
-from clickcast.operators.blocks import SparseBlock, expit, task_limit
+from clickcast.operators.blocks import PACKED_SCHEMA, SparseBlock, expit, task_limit, unpack
 from clickcast.operators.fitting import GRADIENT_FAN_IN, SlotCensus, labelled_vectors, take_census
 from clickcast.settings import FeatureSpec, FitSettings
 from clickcast.sources.workspace import cached
 
-_BLOCK_TYPES = {"labels": np.float64, "lengths": np.int32, "slots": np.int32, "values": np.float64}
 _REMEMBERED_STEPS = 10
 _MAX_HALVINGS = 30
 
@@ -132,7 +131,7 @@ class RidgeProblem:
         """Add up a vector over all blocks, in a tree of tasks, and divide by the rows' weight."""
 
         def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _total(block_sum(block) for batch in batches for block in _unpack(batch))
+            return _total(map(block_sum, unpack(batches)))
 
         def of_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _total(np.frombuffer(v.as_buffer()) for batch in batches for v in batch["total"])
@@ -158,12 +157,10 @@ def ridge_problem(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = SparseBlock.from_batch(batch).restricted_to(slots, scales)
-            yield pa.record_batch([[part.tobytes()] for part in block], names=block._fields)
+            yield SparseBlock.from_batch(batch).restricted_to(slots, scales).pack()
 
-    schema = ", ".join(f"`{name}` binary" for name in _BLOCK_TYPES)
     tasks = task_limit(vectors, census.n_rows)
-    with cached(vectors.coalesce(tasks).mapInArrow(pack, schema)) as blocks:
+    with cached(vectors.coalesce(tasks).mapInArrow(pack, PACKED_SCHEMA)) as blocks:
         yield RidgeProblem(blocks, tasks, census, spec, fit)
 
 
@@ -172,12 +169,6 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
     return float(np.einsum("i,i", left, right))
 
 
-def _unpack(batch: pa.RecordBatch) -> Iterator[SparseBlock]:
-    for at in range(batch.num_rows):
-        parts = (np.frombuffer(batch[name][at].as_buffer(), t) for name, t in _BLOCK_TYPES.items())
-        yield SparseBlock(*parts)
-
-
 def _total(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     if (first := next(vectors, None)) is not None:
         yield pa.record_batch({"total": [sum(vectors, first).astype(np.float64).tobytes()]})

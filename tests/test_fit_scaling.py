@@ -10,7 +10,7 @@ from pytest import approx
 from clickcast.jobs import experiments
 from clickcast.jobs.training import encode, fit_on_all, train
 from clickcast.operators import fitting, refitting
-from clickcast.operators.blocks import SparseBlock
+from clickcast.operators.blocks import SparseBlock, unpack
 from clickcast.settings import FeatureSpec, FitSettings, TrainingConfig
 from clickcast.sources.workspace import staged
 from tests.helpers import settings
@@ -83,6 +83,24 @@ def test_a_refit_keeps_bounded_tasks_and_collects_one_sum(log, small_tasks, monk
         assert len(fetched) == 1
 
 
+def test_a_refit_reads_under_half_the_size_of_its_vectors_in_each_pass(log):
+    with (
+        mock.patch.object(refitting, "cached", wraps=refitting.cached) as caching,
+        refitting.ridge_problem(encode(log, [SPEC]), SPEC, FitSettings()) as problem,
+    ):
+        held = sum(len(part) for block in caching.call_args.args[0].collect() for part in block)
+    assert held < (4 + 8) * problem.census.counts.sum() / 2
+
+
+@pytest.mark.parametrize("values", [[], [5e-324, -1e308, 0.1]])
+def test_packing_keeps_every_bit_of_a_block(values):
+    lengths = np.array([0, len(values)], np.int32)
+    slots = np.array([0, 7, 2**31 - 1][: len(values)], np.int32)
+    block = SparseBlock(np.array([1.0, 0]), lengths, slots, np.array(values))
+    [again] = unpack([block.pack()])
+    assert [(p.dtype, p.tobytes()) for p in again] == [(p.dtype, p.tobytes()) for p in block]
+
+
 def test_a_wide_sparse_fit_reaches_the_same_model_with_narrow_gradients(log, fits, monkeypatch):
     def fitted():
         return fit_on_all(log, SPEC, FitSettings(0.1, 0.7, tolerance=1e-10)).model
