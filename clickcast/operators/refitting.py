@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickcast.model import ClickModel
-from clickcast.operators.blocks import PACKED_SCHEMA, SparseBlock, expit, task_limit, unpack
+from clickcast.operators.blocks import PACKED_SCHEMA, SparseBlock, expit, packed, unpack
 from clickcast.operators.fitting import GRADIENT_FAN_IN, SlotCensus, labelled_vectors, take_census
 from clickcast.settings import FeatureSpec, FitSettings
 from clickcast.sources.workspace import cached
@@ -151,17 +151,19 @@ def ridge_problem(
     """Cache prepared, labelled rows for the length of a fit. A lost block is rebuilt from them."""
     if fit.elastic_net_param != 0 or not fit.reg_param > 0:
         raise ValueError("A fit can only be continued under a pure, positive L2 penalty")
-    vectors = labelled_vectors(examples, spec)
-    census = take_census(vectors, fit.max_slots)
+    with packed(labelled_vectors(examples, spec)) as (blocks, tasks):
+        census = take_census(blocks, spec.size, fit.max_slots)
+        with cached(_renumbered(blocks, census)) as renumbered:
+            yield RidgeProblem(renumbered, tasks, census, spec, fit)
+
+
+def _renumbered(blocks: DataFrame, census: SlotCensus) -> DataFrame:
     slots, scales = census.varying_slots, census.scales
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield SparseBlock.from_batch(batch).restricted_to(slots, scales).pack()
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (block.restricted_to(slots, scales).pack() for block in unpack(batches))
 
-    tasks = task_limit(vectors, census.n_rows)
-    with cached(vectors.coalesce(tasks).mapInArrow(pack, PACKED_SCHEMA)) as blocks:
-        yield RidgeProblem(blocks, tasks, census, spec, fit)
+    return blocks.mapInArrow(renumber, PACKED_SCHEMA)
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:

@@ -10,7 +10,8 @@ from pytest import approx
 from clickcast.jobs import experiments
 from clickcast.jobs.training import encode, fit_on_all, train
 from clickcast.operators import fitting, refitting
-from clickcast.operators.blocks import SparseBlock, unpack
+from clickcast.operators.blocks import SparseBlock, packed, unpack
+from clickcast.operators.features import vector_columns
 from clickcast.settings import FeatureSpec, FitSettings, TrainingConfig
 from clickcast.sources.workspace import staged
 from tests.helpers import settings
@@ -177,3 +178,40 @@ def test_a_backtest_does_not_merge_the_partitions_of_its_early_days(log, small_t
     [outcome] = experiments.Study(in_time_order, SPEC, ONE_STEP).backtest(1).values()
     assert outcome.train_pos + outcome.train_neg == outcome.val_rows == 1000
     assert_bounded(fits, 1)
+
+
+def test_a_backtest_builds_each_vector_once_for_all_its_fits(spark, log, small_tasks):
+    # Nine days of 200 rows, in time order, and then 200 rows without a date.
+    code = "if(int(id) < 1800, concat('24030', int(id) div 200 + 1, '05'), NULL)"
+    dated = log.withColumn("hour", F.expr(code))
+    built = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda slots: built.add(1) or slots, "array<int>")
+    slots, values = vector_columns(SPEC)
+    columns = counted(slots).alias("slots"), values
+    with mock.patch.object(fitting, "vector_columns", return_value=columns):
+        outcomes = experiments.Study(dated, SPEC, ONE_STEP).backtest(2)
+    assert built.value == 1600 and len(outcomes) == 2
+    for day, outcome in outcomes.items():
+        alone = fit_on_all(dated.where(f"hour < '{day:%y%m%d}'"), SPEC, ONE_STEP).model
+        assert (outcome.train_pos, outcome.train_neg) == (alone.train_pos, alone.train_neg)
+        assert outcome.fit.model.weights.values == approx(alone.weights.values)
+
+
+@pytest.mark.parametrize("size", [10, 2**31 - 1])
+def test_a_census_counts_alike_in_small_and_huge_hash_spaces(spark, size):
+    last = size - 1
+    rows = [(1, [0, 3, last], [2.0, 0.0, 5.0]), (0, [0, last], [-1.0, 5.0]), (1, [last], [5.0])]
+    vectors = spark.createDataFrame(rows, "label int, slots array<int>, slot_values array<double>")
+    with packed(vectors) as (blocks, _):
+        census = fitting.take_census(blocks, size, max_slots=10)
+    assert (census.positives, census.negatives) == (2, 1)
+    found = census.slots, census.counts, census.clicks, census.least, census.greatest
+    assert [part.tolist() for part in found] == [[0, last], [2, 3], [1, 2], [-1, 5], [2, 5]]
+
+
+def test_a_fit_that_ends_releases_its_own_blocks_and_no_others(log):
+    vectors = fitting.labelled_vectors(encode(log, [SPEC]), SPEC)
+    with packed(vectors) as running:
+        with packed(vectors) as ended:
+            assert ended.blocks.storageLevel.useDisk
+        assert running.blocks.storageLevel.useDisk and not ended.blocks.storageLevel.useDisk
